@@ -95,7 +95,8 @@ def _combine(kind: str, carry: Column, local: Column) -> Column:
 
 def prefix_aggregate(df: DataFrame, order: list[str], aggs: list[Agg], keys: list[str] | None = None,
                      strict: bool = False, bucket_on: str | None = None,
-                     rows_per_bucket: int = ROWS_PER_BUCKET, grid: BucketGrid | None = None) -> DataFrame:
+                     rows_per_bucket: int = ROWS_PER_BUCKET, grid: BucketGrid | None = None,
+                     dedup: bool = False) -> DataFrame:
     """Add one column per ``Agg`` holding the aggregate over the rows of the same
     ``keys`` that come before this row in ``order`` (and the row itself unless
     ``strict``).
@@ -106,6 +107,10 @@ def prefix_aggregate(df: DataFrame, order: list[str], aggs: list[Agg], keys: lis
     columns, the order must be total (unique) within a key. ``bucket_on`` names the
     column the buckets are cut on (default the first order column); it must never
     decrease along the order.
+
+    With ``dedup`` (single order column only), rows sharing an order value are
+    redelivered copies and only one is returned. The copies meet in the same
+    window partition, so this costs no extra shuffle.
     """
     keys = list(keys or [])
     bucket_col = bucket_on or order[0]
@@ -145,6 +150,11 @@ def prefix_aggregate(df: DataFrame, order: list[str], aggs: list[Agg], keys: lis
         a.name: _combine(a.kind, F.col(f"_pc{i}"), _LOCAL[a.kind](F.col(f"_pa{i}")).over(frame))
         for i, a in enumerate(aggs)
     })
+    if dedup:
+        if len(order) != 1:
+            raise ValueError("dedup needs a single order column")
+        copies = Window.partitionBy(*keys, "_pb", order[0]).orderBy(order[0])
+        out = out.withColumn("_pr", F.row_number().over(copies)).where(F.col("_pr") == 1).drop("_pr")
     return out.drop("_pb", *inputs.keys(), *[f"_pc{i}" for i in range(len(aggs))])
 
 
