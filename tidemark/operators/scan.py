@@ -146,16 +146,17 @@ def prefix_aggregate(df: DataFrame, order: list[str], aggs: list[Agg], keys: lis
     else:
         frame = inner.rowsBetween(Window.unboundedPreceding, -1 if strict else 0)
 
-    out = joined.withColumns({
-        a.name: _combine(a.kind, F.col(f"_pc{i}"), _LOCAL[a.kind](F.col(f"_pa{i}")).over(frame))
-        for i, a in enumerate(aggs)
-    })
+    local = joined.withColumns({
+        f"_pl{i}": _LOCAL[a.kind](F.col(f"_pa{i}")).over(frame) for i, a in enumerate(aggs)})
+    out = local.withColumns({
+        a.name: _combine(a.kind, F.col(f"_pc{i}"), F.col(f"_pl{i}")) for i, a in enumerate(aggs)})
     if dedup:
         if len(order) != 1:
             raise ValueError("dedup needs a single order column")
         copies = Window.partitionBy(*keys, "_pb", order[0]).orderBy(order[0])
         out = out.withColumn("_pr", F.row_number().over(copies)).where(F.col("_pr") == 1).drop("_pr")
-    return out.drop("_pb", *inputs.keys(), *[f"_pc{i}" for i in range(len(aggs))])
+    return out.drop("_pb", *inputs.keys(), *[f"_pc{i}" for i in range(len(aggs))],
+                    *[f"_pl{i}" for i in range(len(aggs))])
 
 
 def prior_max(df: DataFrame, value: str, order: str = "seq", name: str = "max_prior",
