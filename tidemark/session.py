@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -16,6 +17,10 @@ def shared_dir(spark: SparkSession) -> str:
     every executor can read them back and a lost executor loses nothing.
     """
     root = spark.conf.get(CHECKPOINT_KEY, None)
+    if not root and spark.sparkContext.master.startswith("local"):
+        # A single-machine session may use a fresh local folder; a cluster may not.
+        root = tempfile.mkdtemp(prefix="tidemark-")
+        spark.conf.set(CHECKPOINT_KEY, root)
     if not root:
         raise RuntimeError(
             f"{CHECKPOINT_KEY} is not set; point it at a folder every executor can reach"
