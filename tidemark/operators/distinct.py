@@ -44,16 +44,17 @@ def bloom_distinct(df: DataFrame, group: list[str], value: str, order: list[str]
     """
     bits, k = bloom_parameters(capacity, fpp)
     v = F.col(value).cast("string")
-    first = (df.where(F.col(value).isNotNull())
-             .groupBy(*group, value).agg(F.min(F.struct(*order)).alias("_first")))
+    # First offer per (group, value); null values only mark that the group exists.
+    first = df.groupBy(*group, value).agg(F.min(F.struct(*order)).alias("_first"))
     # Both hashes are reduced first so the arithmetic stays far from 64-bit overflow.
     h1 = F.pmod(F.xxhash64(v), F.lit(bits))
     h2 = F.pmod(F.xxhash64(F.concat(v, F.lit("#2"))), F.lit(bits))
     positions = F.transform(F.sequence(F.lit(0), F.lit(k - 1)),
                             lambda i: F.pmod(h1 + i.cast("bigint") * h2, F.lit(bits)))
-    per_bit = (first.withColumn("_bit", F.explode(F.array_distinct(positions)))
+    per_bit = (first.where(F.col(value).isNotNull())
+               .withColumn("_bit", F.explode(F.array_distinct(positions)))
                .groupBy(*group, "_bit").agg(F.min_by(F.col(value), F.col("_first")).alias("_winner")))
     winners = per_bit.groupBy(*group).agg(F.count_distinct("_winner").alias(name))
-    groups = df.select(*group).distinct()
+    groups = first.select(*group).distinct()
     return (groups.join(winners, on=group, how="left")
             .withColumn(name, F.coalesce(F.col(name), F.lit(0)).cast("bigint")))

@@ -72,7 +72,8 @@ def plan_buckets(df: DataFrame, bucket_value: Column, rows_per_bucket: int = ROW
     if lo is None:
         return BucketGrid(0, 1, 1)
     if min_buckets is None:
-        min_buckets = df.sparkSession.sparkContext.defaultParallelism
+        # A few buckets per core keeps the hash placement of buckets balanced.
+        min_buckets = 2 * df.sparkSession.sparkContext.defaultParallelism
     buckets = max(min_buckets, math.ceil(n / rows_per_bucket))
     buckets = max(1, min(buckets, MAX_BUCKETS, hi - lo + 1))
     width = (hi - lo) // buckets + 1

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.scan import Agg, prefix_aggregate
+from tidemark.operators.scan import Agg, BucketGrid, plan_buckets, prefix_aggregate
 
 
 def followups(df: DataFrame, keys: list[str], ts: str, delay_ms: int, name: str = "fire_ts") -> DataFrame:
@@ -26,20 +26,26 @@ def followups(df: DataFrame, keys: list[str], ts: str, delay_ms: int, name: str
     return df.where(F.col(ts).isNotNull()).select(*keys, fire.alias(name)).distinct()
 
 
-def _previous(df: DataFrame, key: str, ts: str, order: str, value: str | None = None) -> DataFrame:
+def _time_grid(df: DataFrame, ts: str) -> BucketGrid:
+    """One bucket grid on event time, shared by the chained scans of a job."""
+    return plan_buckets(df, F.unix_micros(F.col(ts)))
+
+
+def _previous(df: DataFrame, key: str, ts: str, order: str, grid: BucketGrid,
+              value: str | None = None) -> DataFrame:
     """Add ``_prev``: (ts micros, order, value) of the key's previous row in (ts, order)."""
     parts = [F.unix_micros(F.col(ts)).alias("t"), F.col(order).alias("s")]
     if value:
         parts.append(F.col(value).alias("v"))
     data = df.withColumn("_tus", F.unix_micros(F.col(ts)))
     return prefix_aggregate(data, ["_tus", order], [Agg("_prev", "max", F.struct(*parts))],
-                            keys=[key], strict=True, bucket_on="_tus")
+                            keys=[key], strict=True, bucket_on="_tus", grid=grid)
 
 
-def _segments(df: DataFrame, key: str, order: str, cut: F.Column) -> DataFrame:
+def _segments(df: DataFrame, key: str, order: str, cut: F.Column, grid: BucketGrid) -> DataFrame:
     """Add ``_seg``: the number of cut rows up to and including each row."""
     return prefix_aggregate(df, ["_tus", order], [Agg("_seg", "count", F.when(cut, F.lit(1)))],
-                            keys=[key], bucket_on="_tus")
+                            keys=[key], bucket_on="_tus", grid=grid)
 
 
 def _chain(times: F.Column, gap_us: int) -> F.Column:
@@ -65,12 +71,14 @@ def rising_alerts(readings: DataFrame, key: str, ts: str, order: str, value: str
     alert_ts. Null values must be removed by the caller.
     """
     gap = horizon_ms * 1000
-    prev = _previous(readings.select(key, ts, order, value), key, ts, order, value)
+    data = readings.select(key, ts, order, value)
+    grid = _time_grid(data, ts)
+    prev = _previous(data, key, ts, order, grid, value)
     prev = prev.withColumns({
         "_rise": F.col(value) > F.col("_prev.v"),
         "_fall": F.col(value) < F.col("_prev.v"),
     })
-    seg = _segments(prev, key, order, F.col("_fall"))
+    seg = _segments(prev, key, order, F.col("_fall"), grid)
     # Each segment starts with a fall (or the key's first reading), then only rises
     # and equal values. It ends where the next segment starts.
     per_seg = seg.groupBy(key, "_seg").agg(
@@ -93,9 +101,10 @@ def throttled_mean(rows: DataFrame, key: str, ts: str, order: str, value: str, p
     """
     gap = period_ms * 1000
     data = rows.select(key, ts, order, value)
-    prev = _previous(data, key, ts, order)
+    grid = _time_grid(data, ts)
+    prev = _previous(data, key, ts, order, grid)
     cut = F.col("_prev").isNull() | (F.col("_tus") - F.col("_prev.t") > F.lit(gap))
-    seg = _segments(prev, key, order, cut)
+    seg = _segments(prev, key, order, cut, grid)
     per_seg = seg.groupBy(key, "_seg").agg(F.sort_array(F.collect_list("_tus")).alias("_times"))
     fires = per_seg.select(key, F.explode(_chain(F.col("_times"), gap)).alias("_arm")).select(
         key, (F.col("_arm") + F.lit(gap)).alias("_tus"))
@@ -108,7 +117,7 @@ def throttled_mean(rows: DataFrame, key: str, ts: str, order: str, value: str, p
     both = facts.unionByName(probes)
     scanned = prefix_aggregate(both, ["_tus", "_probe", "_o"], [
         Agg("_sum", "sum", F.col("_v").cast("bigint")), Agg("_n", "count", F.col("_v"))],
-        keys=[key], bucket_on="_tus")
+        keys=[key], bucket_on="_tus", grid=grid)
     return scanned.where(F.col("_probe") == 1).select(
         key, F.timestamp_micros("_tus").alias("fire_ts"),
         (F.col("_sum").cast("double") / F.col("_n")).alias("mean"))
