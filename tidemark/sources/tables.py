@@ -20,14 +20,29 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming read of a Parquet folder, with the schema taken from the files."""
-    schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
+    """Streaming read of a Parquet dataset, with the schema taken from its files.
+
+    A folder is watched for new files. A table stored as one file is streamed by
+    watching its folder for that file name only.
+    """
+    batch = spark.read.parquet(path)
+    reader = spark.readStream.schema(batch.schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    files = batch.inputFiles()
+    target = path.rstrip("/")
+    if len(files) == 1 and files[0].rstrip("/").endswith(target.split("/")[-1]) and \
+            files[0].rstrip("/").endswith(target.removeprefix("file:")):
+        folder, name = target.rsplit("/", 1)
+        return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
 
 
+def stream_source(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Table ``name`` below ``root`` as a stream."""
+    return stream_table(spark, table_path(root, name), max_files_per_trigger)
+
+
 def distinct_rows(df: DataFrame, key: str = "seq") -> DataFrame:
     """Collapse redelivered copies: rows that share ``key`` are one row."""
     return df.dropDuplicates([key])
