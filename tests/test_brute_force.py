@@ -12,6 +12,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from tests.compare import assert_same, duck, rows_of_spark
+from tidemark.operators.timers import greedy_chain, rising_alerts, throttled_mean
 from tidemark.plans import numbers, orders, sensors
 
 US = dt.timedelta(microseconds=1)
@@ -161,3 +162,44 @@ def test_running_aggregates(spark, data_root, scale, name):
 def test_sensor_window_stats(spark, data_root, scale):
     root = f"{data_root}/{scale}"
     assert_same(sensors.sensor_window_stats(spark, root), duck(root), sensors.SENSOR_WINDOW_STATS_SQL)
+
+
+def chain_model(times, gap_us):
+    """Per group, the first time arms; each next arm is the first time > arm + gap."""
+    out = []
+    by_key = defaultdict(list)
+    for k, t in times:
+        by_key[k].append(t)
+    for k, ts in by_key.items():
+        deadline = None
+        for t in sorted(set(ts)):
+            if deadline is None or t > deadline:
+                out.append((k, t))
+                deadline = t + gap_us
+    return Counter(out)
+
+
+@pytest.mark.parametrize("max_group_rows", [0, 3, 1 << 16])
+def test_greedy_chain_paths_agree_with_model(spark, max_group_rows):
+    # Made-up times: a dense key, a sparse one, repeated times and a null key.
+    rows = [("a", t) for t in range(0, 400, 7)] + [("a", 21), ("a", 21), ("b", 5), ("b", 100), ("b", 111),
+                                                   (None, 3), (None, 50), ("c", 9)]
+    df = spark.createDataFrame(rows, "k string, t bigint")
+    got = Counter((r["k"], r["_arm"]) for r in greedy_chain(df, ["k"], "t", 20, max_group_rows).collect())
+    assert got == chain_model(rows, 20)
+
+
+@pytest.mark.parametrize("max_group_rows", [0, 40])
+def test_timers_by_pointer_doubling(spark, data_root, max_group_rows):
+    """Large segments (forced by a small limit) give the same alerts and reports."""
+    root = f"{data_root}/odd"
+    readings = sensors.readings(spark, root).where("temperature IS NOT NULL")
+    got = rows_of_spark(rising_alerts(readings, "sensor_id", "ts", "seq", "temperature", 1000, max_group_rows))
+    rows = duck(root).execute(
+        "SELECT DISTINCT sensor_id, epoch_us(ts), seq, temperature FROM sensor_readings "
+        "WHERE temperature IS NOT NULL").fetchall()
+    assert got == _norm_model(rising_model(rows))
+    feed = numbers.feed(spark, root).where("v IS NOT NULL")
+    got = rows_of_spark(throttled_mean(feed, "source", "ts", "seq", "v", 10_000, max_group_rows))
+    rows = duck(root).execute("SELECT source, epoch_us(ts), seq, v FROM number_feed WHERE v IS NOT NULL").fetchall()
+    assert got == _norm_model(throttled_model(rows))
