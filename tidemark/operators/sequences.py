@@ -4,20 +4,26 @@ Every pattern here is contiguous and of fixed length, so no automaton is needed:
 a window ordered by (time, seq) per key and ``lead`` (or a bounded frame) looks at
 the next events directly. Events are not filtered first, so any other event
 between two matching ones breaks the run. Matches overlap.
+
+The windows run per key and time bucket over ``neighbours.with_halo`` (each
+bucket carries the few events after it), so a key with most of the events is
+still spread over many tasks. ``(ts, seq)`` must be unique per key.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.operators.neighbours import halo_window, own_rows, with_halo
+
 
 def match_steps(df: DataFrame, key: str, ts: str, order: str, steps: list[Column]) -> DataFrame:
     """Rows starting a match of ``steps``: step i holds on the i-th event from here.
 
     Adds ``_step{i}_ts`` and ``_step{i}_seq`` for every step.
     """
-    w = Window.partitionBy(key).orderBy(ts, order)
+    w = halo_window([key], ts, order)
     ok = F.lit(True)
     cols = {}
     for i, pred in enumerate(steps):
@@ -26,22 +32,22 @@ def match_steps(df: DataFrame, key: str, ts: str, order: str, steps: list[Column
         ok = ok & F.coalesce(shifted_flag, F.lit(False))
         cols[f"_step{i}_ts"] = F.col(ts) if i == 0 else F.lead(ts, i).over(w)
         cols[f"_step{i}_seq"] = F.col(order) if i == 0 else F.lead(order, i).over(w)
-    return df.withColumns({**cols, "_match": ok}).where(F.col("_match")).drop("_match")
+    rows = with_halo(df, [key], ts, order, ahead=len(steps) - 1)
+    return own_rows(rows.withColumns({**cols, "_match": ok}).where(F.col("_match"))).drop("_match")
 
 
 def consecutive(df: DataFrame, key: str, ts: str, order: str, pred: Column, n: int,
                 collect: str) -> DataFrame:
     """Rows starting ``n`` consecutive events meeting ``pred``; ``collect`` holds the
     list of their times. Uses a bounded frame of ``n`` rows, so memory per row is fixed."""
-    w = Window.partitionBy(key).orderBy(ts, order)
-    ahead = w.rowsBetween(0, n - 1)
+    ahead = halo_window([key], ts, order).rowsBetween(0, n - 1)
     flag = F.coalesce(pred, F.lit(False))
-    out = df.withColumns({
+    out = with_halo(df, [key], ts, order, ahead=n - 1).withColumns({
         "_hits": F.count_if(flag).over(ahead),
         "_rows": F.count(F.lit(1)).over(ahead),
         collect: F.collect_list(ts).over(ahead),
     })
-    return out.where((F.col("_hits") == n) & (F.col("_rows") == n)).drop("_hits", "_rows")
+    return own_rows(out.where((F.col("_hits") == n) & (F.col("_rows") == n))).drop("_hits", "_rows")
 
 
 def followed_within(df: DataFrame, key: str, ts: str, order: str, kind: str, start: str,
@@ -49,9 +55,10 @@ def followed_within(df: DataFrame, key: str, ts: str, order: str, kind: str, sta
     """For each ``start`` event, the key's next event decides: none, or a gap of at
     least ``limit_ms``, is ``timeout``; an ``end`` event is ``matched``; anything
     else is ``broken``. Adds ``end_ts``, ``deadline`` and ``status``."""
-    w = Window.partitionBy(key).orderBy(ts, order)
-    nxt = df.withColumns({"_next_kind": F.lead(kind).over(w), "_next_ts": F.lead(ts).over(w)})
-    starts = nxt.where(F.col(kind) == F.lit(start))
+    w = halo_window([key], ts, order)
+    nxt = with_halo(df, [key], ts, order, ahead=1).withColumns(
+        {"_next_kind": F.lead(kind).over(w), "_next_ts": F.lead(ts).over(w)})
+    starts = own_rows(nxt.where(F.col(kind) == F.lit(start)))
     gap = F.unix_micros(F.col("_next_ts")) - F.unix_micros(F.col(ts))
     timed_out = F.col("_next_ts").isNull() | (gap >= F.lit(limit_ms * 1000))
     status = (F.when(timed_out, "timeout").when(F.col("_next_kind") == F.lit(end), "matched")
