@@ -3,10 +3,11 @@ reconciliation of two feeds."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.scan import Agg, prefix_aggregate
+from tidemark.operators.neighbours import halo_window, own_rows, with_halo
+from tidemark.operators.scan import Agg, plan_buckets, prefix_aggregate
 
 BROADCAST_ROWS = 1_000_000
 
@@ -75,29 +76,36 @@ def reconcile(rows: DataFrame, key: str, side: str, ts: str, order: str, left_va
     (left row waiting) or ``missing_left``.
 
     Output: key, left_ts, left_seq, right_ts, right_seq, first_side, status. Every
-    input row appears in exactly one output row. One shuffle on ``key``, one sort.
+    input row appears in exactly one output row.
+
+    Nothing runs one task per key: the previous and next rows come from time
+    buckets with neighbour halos, and a row's place in its run (position minus the
+    position of the run's first row) from two bucketed prefix scans.
     """
-    w = Window.partitionBy(key).orderBy(ts, order)
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     tol = F.lit(tolerance_ms * 1000)
+    data = rows.select(key, side, ts, order)
+    grid = plan_buckets(data, F.unix_micros(F.col(ts)))
+    w = halo_window([key], ts, order)
     us = F.unix_micros(F.col(ts))
-    df = rows.select(key, side, ts, order).withColumns({
+    near = with_halo(data, [key], ts, order, ahead=1, behind=1, grid=grid).withColumns({
         "_us": us,
         "_prev_side": F.lag(side).over(w),
         "_prev_us": F.lag(us).over(w),
         "_prev_ts": F.lag(ts).over(w),
         "_prev_seq": F.lag(order).over(w),
-        "_idx": F.row_number().over(w),
-    })
-    df = df.withColumn("_link", F.coalesce(
-        (F.col("_prev_side") != F.col(side)) & (F.col("_us") - F.col("_prev_us") <= tol), F.lit(False)))
-    df = df.withColumn("_run", F.max(F.when(~F.col("_link"), F.col("_idx"))).over(running))
-    df = df.withColumns({
-        "_pos": F.col("_idx") - F.col("_run"),
-        "_next_link": F.lead("_link").over(w),
         "_next_side": F.lead(side).over(w),
-        "_next_us": F.lead("_us").over(w),
+        "_next_us": F.lead(us).over(w),
     })
+    near = near.withColumn("_link", F.coalesce(
+        (F.col("_prev_side") != F.col(side)) & (F.col("_us") - F.col("_prev_us") <= tol), F.lit(False)))
+    near = near.withColumn("_next_link", F.coalesce(
+        (F.col("_next_side") != F.col(side)) & (F.col("_next_us") - F.col("_us") <= tol), F.lit(False)))
+    df = own_rows(near)
+    df = prefix_aggregate(df, ["_us", order], [Agg("_idx", "count", F.lit(1))], keys=[key],
+                          bucket_on="_us", grid=grid)
+    df = prefix_aggregate(df, ["_us", order], [Agg("_run", "max", F.when(~F.col("_link"), F.col("_idx")))],
+                          keys=[key], bucket_on="_us", grid=grid)
+    df = df.withColumn("_pos", F.col("_idx") - F.col("_run"))
     second = (F.col("_pos") % 2) == 1
     first_of_pair = ((F.col("_pos") % 2) == 0) & F.coalesce(F.col("_next_link"), F.lit(False))
     is_left = F.col(side) == F.lit(left_value)

@@ -12,14 +12,14 @@ the tolerated delay and 1 ms.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.time import format_utc, plus_ms
 from tidemark.operators import ranking
 from tidemark.operators.joins import as_of_semi_join
 from tidemark.operators.lateness import beyond_lateness, window_closed
-from tidemark.operators.scan import prior_max
+from tidemark.operators.scan import Agg, prefix_aggregate, prior_max
 from tidemark.operators.windows import inclusive_end, window_counts, with_window
 from tidemark.sinks.tables import materialize, write_routes, write_table
 from tidemark.session import run_dir
@@ -187,9 +187,10 @@ def allowed_lateness_count(spark: SparkSession, root: str, delay_ms: int = 5000,
     key = ["url", "window_start", "window_end"]
     on_time = (written.where(F.col("class") == "on_time").groupBy(*key)
                .agg(F.count(F.lit(1)).alias("n")))
-    running = Window.partitionBy(*key).orderBy("seq").rangeBetween(Window.unboundedPreceding, 0)
-    late = (written.where(F.col("class") == "allowed")
-            .withColumn("k", F.count(F.lit(1)).over(running))
+    # Late rows counted so far per window in arrival order: a bucketed scan, so a
+    # busy window's late rows are not one task.
+    allowed = written.where(F.col("class") == "allowed")
+    late = (prefix_aggregate(allowed, ["seq"], [Agg("k", "count", F.lit(1))], keys=key)
             .join(on_time.withColumnRenamed("n", "n0"), on=key, how="left")
             .select(*key, F.col("seq").alias("fire_seq"),
                     (F.coalesce(F.col("n0"), F.lit(0)) + F.col("k")).alias("n")))
