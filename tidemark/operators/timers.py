@@ -86,7 +86,9 @@ def greedy_chain(times: DataFrame, keys: list[str], t: str, gap_us: int,
     task. Larger groups go to ``_chain_by_doubling`` and are never gathered.
     """
     spark = times.sparkSession
-    data = times.select(*keys, F.col(t).alias("_t"))
+    # Written once: the size check and the chain both read it, so the scans that
+    # produced the times are not run twice.
+    data = materialize(spark, times.select(*keys, F.col(t).alias("_t")), "chain_times")
     sizes = data.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     big = sizes.where(F.col("_n") > F.lit(max_group_rows)).select(*keys)
     if big.isEmpty():
