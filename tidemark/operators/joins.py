@@ -84,7 +84,7 @@ def reconcile(rows: DataFrame, key: str, side: str, ts: str, order: str, left_va
     """
     tol = F.lit(tolerance_ms * 1000)
     data = rows.select(key, side, ts, order)
-    grid = plan_buckets(data, F.unix_micros(F.col(ts)))
+    grid = plan_buckets(data, F.unix_micros(F.col(ts)), keys=[key])
     w = halo_window([key], ts, order)
     us = F.unix_micros(F.col(ts))
     near = with_halo(data, [key], ts, order, ahead=1, behind=1, grid=grid).withColumns({

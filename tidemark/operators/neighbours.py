@@ -14,7 +14,8 @@ look a few rows ahead or behind do not need the whole key at once:
    (key, bucket) and ordered by (ts, seq) sees every neighbour it needs.
 
 The caller evaluates its window functions over ``halo_window`` and then keeps
-the rows with ``_halo = 0``.
+the rows with ``_halo = 0``. When every key fits one task (see ``scan``), the
+bucket is the whole key and no halo is added.
 """
 
 from __future__ import annotations
@@ -32,7 +33,10 @@ def with_halo(df: DataFrame, keys: list[str], ts: str, order: str, ahead: int =
     """``df`` plus ``_pb`` (time bucket) and ``_halo`` (0 for own rows, 1 for copies
     of neighbouring rows added to a bucket). ``(ts, order)`` must be unique per key."""
     tus = F.unix_micros(F.col(ts).cast("timestamp"))
-    grid = grid or plan_buckets(df, tus, rows_per_bucket)
+    grid = grid or plan_buckets(df, tus, rows_per_bucket, keys=keys)
+    if keys and grid.whole_keys:
+        # Every key fits one task: one bucket per key, nothing to borrow.
+        return df.withColumns({"_pb": F.lit(0).cast("bigint"), "_halo": F.lit(0)})
     others = [c for c in df.columns if c not in (*keys, ts, order)]
     payload = F.struct(tus.alias("_t"), F.col(order).alias("_o"), F.col(ts).alias("_ts"),
                        *[F.col(c) for c in others]).alias("_r")

@@ -19,6 +19,11 @@ Only step 3 shuffles the rows, and each task holds one bucket, so a hot key is
 spread over as many tasks as it has buckets. Bucket widths come from the order
 column's min, max and count (one small aggregate job; Parquet answers it from
 footers when ``spark.sql.parquet.aggregatePushdown`` is on).
+
+Keyed scans measure their largest key in the same job. When every key has at
+most ``spark.tidemark.wholeKeyRows`` rows (default 2^20), one window per key is
+already bounded per task, and the scan is a single window partitioned by the
+keys: one shuffle instead of the bucket passes. Both plans give the same result.
 """
 
 from __future__ import annotations
@@ -32,6 +37,12 @@ from pyspark.sql.types import TimestampNTZType, TimestampType
 
 ROWS_PER_BUCKET = 1 << 20
 MAX_BUCKETS = 1 << 16
+WHOLE_KEY_ROWS_CONF = "spark.tidemark.wholeKeyRows"
+
+
+def whole_key_rows(spark) -> int:
+    """Largest key (in rows) that keyed scans still process in one task."""
+    return int(spark.conf.get(WHOLE_KEY_ROWS_CONF, str(ROWS_PER_BUCKET)))
 
 
 @dataclass(frozen=True)
@@ -51,6 +62,7 @@ class BucketGrid:
     lo: int
     width: int
     buckets: int
+    whole_keys: bool = False  # every key fits one task: keyed scans use one window per key
 
     def bucket(self, order_value: Column) -> Column:
         return F.floor((order_value - F.lit(self.lo)) / F.lit(self.width)).cast("bigint")
@@ -64,10 +76,20 @@ def _as_long(df: DataFrame, name: str) -> Column:
 
 
 def plan_buckets(df: DataFrame, bucket_value: Column, rows_per_bucket: int = ROWS_PER_BUCKET,
-                 min_buckets: int | None = None) -> BucketGrid:
-    """Equal-width ranges of ``bucket_value`` holding about ``rows_per_bucket`` rows each."""
-    stats = df.agg(F.min(bucket_value).alias("lo"), F.max(bucket_value).alias("hi"),
-                   F.count(bucket_value).alias("n")).first()
+                 min_buckets: int | None = None, keys: list[str] | None = None) -> BucketGrid:
+    """Equal-width ranges of ``bucket_value`` holding about ``rows_per_bucket`` rows
+    each. With ``keys``, the grid is marked ``whole_keys`` when no key has more
+    rows than ``whole_key_rows``."""
+    if keys:
+        per_key = df.groupBy(*keys).agg(F.min(bucket_value).alias("lo"), F.max(bucket_value).alias("hi"),
+                                        F.count(bucket_value).alias("n"), F.count(F.lit(1)).alias("rows"))
+        stats = per_key.agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"), F.sum("n").alias("n"),
+                            F.max("rows").alias("largest")).first()
+        if stats["largest"] is None or stats["largest"] <= whole_key_rows(df.sparkSession):
+            return BucketGrid(stats["lo"] or 0, 1, 1, whole_keys=True)
+    else:
+        stats = df.agg(F.min(bucket_value).alias("lo"), F.max(bucket_value).alias("hi"),
+                       F.count(bucket_value).alias("n")).first()
     lo, hi, n = stats["lo"], stats["hi"], stats["n"]
     if lo is None:
         return BucketGrid(0, 1, 1)
@@ -116,7 +138,9 @@ def prefix_aggregate(df: DataFrame, order: list[str], aggs: list[Agg], keys: lis
     keys = list(keys or [])
     bucket_col = bucket_on or order[0]
     bucket_value = _as_long(df, bucket_col)
-    grid = grid or plan_buckets(df, bucket_value, rows_per_bucket)
+    grid = grid or plan_buckets(df, bucket_value, rows_per_bucket, keys=keys)
+    if keys and grid.whole_keys:
+        return _per_key_window(df, order, aggs, keys, strict, bucket_col, dedup)
 
     inputs = {f"_pa{i}": a.value for i, a in enumerate(aggs)}
     data = df.withColumns({**inputs, "_pb": grid.bucket(bucket_value)})
@@ -160,6 +184,25 @@ def prefix_aggregate(df: DataFrame, order: list[str], aggs: list[Agg], keys: lis
                     *[f"_pl{i}" for i in range(len(aggs))])
 
 
+def _per_key_window(df: DataFrame, order: list[str], aggs: list[Agg], keys: list[str], strict: bool,
+                    bucket_col: str, dedup: bool) -> DataFrame:
+    """``prefix_aggregate`` as one window per key, for keys that each fit one task."""
+    if len(order) == 1 and bucket_col == order[0]:
+        frame = Window.partitionBy(*keys).orderBy(_as_long(df, order[0])).rangeBetween(
+            Window.unboundedPreceding, -1 if strict else 0)
+    else:
+        frame = Window.partitionBy(*keys).orderBy(*order).rowsBetween(
+            Window.unboundedPreceding, -1 if strict else 0)
+    out = df.withColumns({a.name: _LOCAL[a.kind](a.value).over(frame) for a in aggs})
+    out = out.withColumns({a.name: F.coalesce(F.col(a.name), F.lit(0)) for a in aggs if a.kind == "count"})
+    if dedup:
+        if len(order) != 1:
+            raise ValueError("dedup needs a single order column")
+        copies = Window.partitionBy(*keys, order[0]).orderBy(order[0])
+        out = out.withColumn("_pr", F.row_number().over(copies)).where(F.col("_pr") == 1).drop("_pr")
+    return out
+
+
 def prior_max(df: DataFrame, value: str, order: str = "seq", name: str = "max_prior",
               keys: list[str] | None = None, **kwargs) -> DataFrame:
     """Add ``name``: the largest ``value`` among rows with a smaller ``order`` value

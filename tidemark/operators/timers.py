@@ -34,9 +34,9 @@ def followups(df: DataFrame, keys: list[str], ts: str, delay_ms: int, name: str
     return df.where(F.col(ts).isNotNull()).select(*keys, fire.alias(name)).distinct()
 
 
-def _time_grid(df: DataFrame, ts: str) -> BucketGrid:
+def _time_grid(df: DataFrame, key: str, ts: str) -> BucketGrid:
     """One bucket grid on event time, shared by the chained scans of a job."""
-    return plan_buckets(df, F.unix_micros(F.col(ts)))
+    return plan_buckets(df, F.unix_micros(F.col(ts)), keys=[key])
 
 
 def _previous(df: DataFrame, key: str, ts: str, order: str, grid: BucketGrid,
@@ -153,7 +153,7 @@ def rising_alerts(readings: DataFrame, key: str, ts: str, order: str, value: str
     """
     gap = horizon_ms * 1000
     data = readings.select(key, ts, order, value)
-    grid = _time_grid(data, ts)
+    grid = _time_grid(data, key, ts)
     prev = _previous(data, key, ts, order, grid, value)
     prev = prev.withColumns({
         "_rise": F.col(value) > F.col("_prev.v"),
@@ -183,7 +183,7 @@ def throttled_mean(rows: DataFrame, key: str, ts: str, order: str, value: str, p
     """
     gap = period_ms * 1000
     data = rows.select(key, ts, order, value)
-    grid = _time_grid(data, ts)
+    grid = _time_grid(data, key, ts)
     prev = _previous(data, key, ts, order, grid)
     cut = F.col("_prev").isNull() | (F.col("_tus") - F.col("_prev.t") > F.lit(gap))
     seg = _segments(prev, key, order, cut, grid)
