@@ -51,10 +51,10 @@ def bloom_distinct(df: DataFrame, group: list[str], value: str, order: list[str]
     h2 = F.pmod(F.xxhash64(F.concat(v, F.lit("#2"))), F.lit(bits))
     positions = F.transform(F.sequence(F.lit(0), F.lit(k - 1)),
                             lambda i: F.pmod(h1 + i.cast("bigint") * h2, F.lit(bits)))
-    per_bit = (first.where(F.col(value).isNotNull())
-               .withColumn("_bit", F.explode(F.array_distinct(positions)))
+    # A null value gets one null bit: it wins nothing but keeps its group in the
+    # result (with 0), without a second pass to list the groups.
+    bits = F.when(F.col(value).isNotNull(), F.array_distinct(positions)).otherwise(
+        F.array(F.lit(None).cast("bigint")))
+    per_bit = (first.withColumn("_bit", F.explode(bits))
                .groupBy(*group, "_bit").agg(F.min_by(F.col(value), F.col("_first")).alias("_winner")))
-    winners = per_bit.groupBy(*group).agg(F.count_distinct("_winner").alias(name))
-    groups = first.select(*group).distinct()
-    return (groups.join(winners, on=group, how="left")
-            .withColumn(name, F.coalesce(F.col(name), F.lit(0)).cast("bigint")))
+    return per_bit.groupBy(*group).agg(F.count_distinct("_winner").cast("bigint").alias(name))
