@@ -14,7 +14,7 @@ from tidemark.streaming import jobs
 from tidemark.streaming.runner import StreamPaths
 
 CASES = ["word_count_stream", "topic_consume", "resumable_behavior_load", "latest_url_table_upsert",
-         "latest_url_kv_upsert", "hot_items_stream", "control_filter_stream"]
+         "latest_url_kv_upsert", "hot_items_stream", "control_filter_stream", "order_payment_join_stream"]
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
@@ -76,3 +76,19 @@ def test_resumable_load_restart(spark, data_root):
     assert_same(spark.read.parquet(rows), con, live.RESUMABLE_BEHAVIOR_LOAD_SQL)
     total = con.execute("SELECT count(*) FROM feed_messages WHERE topic = 'user-behavior'").fetchone()[0]
     assert spark.read.parquet(rows).count() + spark.read.parquet(quarantine).count() == total
+
+
+def test_order_payment_join_restart(spark, data_root):
+    """Both feeds arrive in two parts with a restart between them; copies of a row
+    may land in either part. Pairs across the parts are found, none twice."""
+    root = f"{data_root}/odd"
+    events, pays = tempfile.mkdtemp(prefix="ev-"), tempfile.mkdtemp(prefix="pay-")
+    paths = StreamPaths(tempfile.mkdtemp(prefix="join-"))
+    ev_parts = spark.read.parquet(f"{root}/order_events.parquet").randomSplit([0.5, 0.5], seed=3)
+    pay_parts = spark.read.parquet(f"{root}/payment_feed.parquet").randomSplit([0.5, 0.5], seed=4)
+    for ev_part, pay_part in zip(ev_parts, pay_parts):
+        ev_part.write.mode("append").parquet(events)
+        pay_part.write.mode("append").parquet(pays)
+        jobs.order_payment_join(stream_table(spark, events), stream_table(spark, pays),
+                                paths.output(), paths.checkpoint)
+    assert_same(spark.read.parquet(paths.output()), duck(root), live.ORDER_PAYMENT_JOIN_STREAM_SQL)

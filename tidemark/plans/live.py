@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.plans import clicks as _clicks
 from tidemark.plans import feeds as _feeds
+from tidemark.plans import orders as _orders
 from tidemark.plans import text as _text
 from tidemark.sinks import kv
 from tidemark.sinks.snapshot import VersionedTable
@@ -57,6 +58,16 @@ def latest_url_kv_upsert(spark: SparkSession, root: str) -> DataFrame:
     return kv.store_rows(table.read())
 
 
+def order_payment_join_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Order events joined with payments of the same order over all history, with
+    both feeds read as streams."""
+    paths = StreamPaths.fresh(spark, "order_payment_join_stream")
+    jobs.order_payment_join(stream_source(spark, root, "order_events"), stream_source(spark, root, "payment_feed"),
+                            paths.output(), paths.checkpoint)
+    return spark.read.parquet(paths.output()).select(
+        "order_id", "event_seq", "event_type", "event_ts", "pay_seq", "feed", "pay_ts")
+
+
 def hot_items_stream(spark: SparkSession, root: str) -> DataFrame:
     """The live trending-items job over the behaviour topic: top three items per
     sliding hour, each window published once it can no longer change."""
@@ -98,6 +109,8 @@ TOPIC_CONSUME_SQL = "SELECT kpartition, koffset, ktimestamp, value FROM feed_mes
 
 RESUMABLE_BEHAVIOR_LOAD_SQL = _feeds.BEHAVIOR_CSV_INGEST_SQL
 
+ORDER_PAYMENT_JOIN_STREAM_SQL = _orders.ORDER_PAYMENT_EQUI_JOIN_SQL
+
 CONTROL_FILTER_STREAM_SQL = _clicks.CONTROL_FILTER_VISITS_SQL
 
 LATEST_URL_TABLE_UPSERT_SQL = """

@@ -132,3 +132,21 @@ def keyed_stream(stream: DataFrame, job, out: str, checkpoint: str, delay: str,
     if route is not None:
         writer = writer.partitionBy("output")
     run_available(writer, out)
+
+
+def order_payment_join(events: DataFrame, payments: DataFrame, out: str, checkpoint: str) -> None:
+    """Every order event with every payment of the same order, as both feeds arrive.
+
+    Copies are collapsed by ``seq`` on each side, then a stream-stream inner join
+    pairs each new row with everything already seen on the other side. The rule
+    covers all history, so neither side's state may expire: state grows with the
+    number of distinct rows and is spread over the shuffle partitions by order.
+    """
+    ev = events.dropDuplicates(["seq"]).select(
+        "order_id", F.col("seq").alias("event_seq"), "event_type", F.col("ts").alias("event_ts"))
+    pay = payments.dropDuplicates(["seq"]).select(
+        F.col("order_id").alias("_pay_order"), F.col("seq").alias("pay_seq"), "feed", F.col("ts").alias("pay_ts"))
+    pairs = ev.join(pay, ev["order_id"] == pay["_pay_order"], "inner").select(
+        "order_id", "event_seq", "event_type", "event_ts", "pay_seq", "feed", "pay_ts")
+    run_available(pairs.writeStream.format("parquet").outputMode("append")
+                  .option("checkpointLocation", checkpoint), out)
