@@ -14,7 +14,8 @@ from tidemark.streaming import jobs
 from tidemark.streaming.runner import StreamPaths
 
 CASES = ["word_count_stream", "topic_consume", "resumable_behavior_load", "latest_url_table_upsert",
-         "latest_url_kv_upsert", "hot_items_stream", "control_filter_stream", "order_payment_join_stream"]
+         "latest_url_kv_upsert", "hot_items_stream", "control_filter_stream", "order_payment_join_stream",
+         "shipment_interval_join_stream"]
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
@@ -92,3 +93,21 @@ def test_order_payment_join_restart(spark, data_root):
         jobs.order_payment_join(stream_table(spark, events), stream_table(spark, pays),
                                 paths.output(), paths.checkpoint)
     assert_same(spark.read.parquet(paths.output()), duck(root), live.ORDER_PAYMENT_JOIN_STREAM_SQL)
+
+
+def test_shipment_interval_join_in_arrival_order(spark, data_root):
+    """Order events arrive in four parts in arrival (seq) order with a restart
+    after each; the watermark advances between parts and expires state, and the
+    pairs equal the batch join because no event is an hour behind the stream."""
+    root = f"{data_root}/odd"
+    source = tempfile.mkdtemp(prefix="orders-")
+    paths = StreamPaths(tempfile.mkdtemp(prefix="ship-"))
+    events = spark.read.parquet(f"{root}/order_events.parquet")
+    lo, hi = events.agg({"seq": "min"}).first()[0], events.agg({"seq": "max"}).first()[0]
+    width = (hi - lo) // 4 + 1
+    for i in range(4):
+        events.where((events.seq >= lo + i * width) & (events.seq < lo + (i + 1) * width)).write.mode(
+            "append").parquet(source)
+        jobs.shipment_interval_join(stream_table(spark, source), stream_table(spark, source),
+                                    paths.output(), paths.checkpoint)
+    assert_same(spark.read.parquet(paths.output()), duck(root), live.SHIPMENT_INTERVAL_JOIN_STREAM_SQL)

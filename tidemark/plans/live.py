@@ -68,6 +68,15 @@ def order_payment_join_stream(spark: SparkSession, root: str) -> DataFrame:
         "order_id", "event_seq", "event_type", "event_ts", "pay_seq", "feed", "pay_ts")
 
 
+def shipment_interval_join_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Payments paired with their order's shipments 0 to 1 day later, as the
+    order-event feed arrives, with state bounded by a one-hour watermark."""
+    paths = StreamPaths.fresh(spark, "shipment_interval_join_stream")
+    jobs.shipment_interval_join(stream_source(spark, root, "order_events"), stream_source(spark, root, "order_events"),
+                                paths.output(), paths.checkpoint)
+    return spark.read.parquet(paths.output()).select("order_id", "pay_seq", "pay_ts", "ship_seq", "ship_ts")
+
+
 def hot_items_stream(spark: SparkSession, root: str) -> DataFrame:
     """The live trending-items job over the behaviour topic: top three items per
     sliding hour, each window published once it can no longer change."""
@@ -111,6 +120,8 @@ RESUMABLE_BEHAVIOR_LOAD_SQL = _feeds.BEHAVIOR_CSV_INGEST_SQL
 
 ORDER_PAYMENT_JOIN_STREAM_SQL = _orders.ORDER_PAYMENT_EQUI_JOIN_SQL
 
+SHIPMENT_INTERVAL_JOIN_STREAM_SQL = _orders.SHIPMENT_INTERVAL_JOIN_SQL
+
 CONTROL_FILTER_STREAM_SQL = _clicks.CONTROL_FILTER_VISITS_SQL
 
 LATEST_URL_TABLE_UPSERT_SQL = """

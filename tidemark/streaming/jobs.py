@@ -150,3 +150,28 @@ def order_payment_join(events: DataFrame, payments: DataFrame, out: str, checkpo
         "order_id", "event_seq", "event_type", "event_ts", "pay_seq", "feed", "pay_ts")
     run_available(pairs.writeStream.format("parquet").outputMode("append")
                   .option("checkpointLocation", checkpoint), out)
+
+
+def shipment_interval_join(pays: DataFrame, ships: DataFrame, out: str, checkpoint: str,
+                           delay: str = "1 hour", upper: str = "1 day") -> None:
+    """Each payment with the shipments of its order made 0 to ``upper`` later (both
+    bounds inclusive), as the order-event feed arrives.
+
+    ``pays`` and ``ships`` are two reads of the order-event stream. Both sides are
+    watermarked with ``delay``, so Spark drops a payment from state once no
+    shipment within ``upper`` can still arrive, and a shipment once no payment can;
+    rows later than ``delay`` behind the stream are dropped. Copies (same ``seq``
+    and time) are collapsed within the watermark, so that state is bounded too.
+    """
+    p = (pays.where(F.col("event_type") == "pay").withWatermark("ts", delay)
+         .dropDuplicates(["seq", "ts"])
+         .select(F.col("order_id").alias("order_id"), F.col("seq").alias("pay_seq"), F.col("ts").alias("pay_ts")))
+    s = (ships.where(F.col("event_type") == "ship").withWatermark("ts", delay)
+         .dropDuplicates(["seq", "ts"])
+         .select(F.col("order_id").alias("_ship_order"), F.col("seq").alias("ship_seq"),
+                 F.col("ts").alias("ship_ts")))
+    cond = ((p["order_id"] == s["_ship_order"]) & (s["ship_ts"] >= p["pay_ts"])
+            & (s["ship_ts"] <= p["pay_ts"] + F.expr(f"INTERVAL {upper}")))
+    pairs = p.join(s, cond, "inner").select("order_id", "pay_seq", "pay_ts", "ship_seq", "ship_ts")
+    run_available(pairs.writeStream.format("parquet").outputMode("append")
+                  .option("checkpointLocation", checkpoint), out)
