@@ -15,6 +15,7 @@ from tidemark.functions.numbers import seconds_to_timestamp
 from tidemark.functions.text import tokens
 from tidemark.sinks.snapshot import VersionedTable
 from tidemark.sources import topic as topics
+from tidemark.streaming import keyed
 from tidemark.streaming.runner import StreamPaths, run_available
 
 
@@ -175,3 +176,17 @@ def shipment_interval_join(pays: DataFrame, ships: DataFrame, out: str, checkpoi
     pairs = p.join(s, cond, "inner").select("order_id", "pay_seq", "pay_ts", "ship_seq", "ship_ts")
     run_available(pairs.writeStream.format("parquet").outputMode("append")
                   .option("checkpointLocation", checkpoint), out)
+
+
+def early_window_counts(clicks: DataFrame, url: str, out: str, checkpoint: str, delay: str,
+                        size_s: int = 10) -> None:
+    """Live running count of one URL's views at every whole second inside each
+    ``size_s`` window, plus a final count at the window's last millisecond. Each
+    (URL, window) is its own key in ``keyed.EARLY_WINDOW``, so state is per window
+    and is removed once the window's final count is out."""
+    size_us = size_s * 1_000_000
+    window_us = F.floor(F.unix_micros("ts") / F.lit(size_us)).cast("bigint") * F.lit(size_us)
+    rows = (clicks.where(F.col("url") == F.lit(url))
+            .withColumn("window_us", window_us)
+            .withColumn("window_key", F.concat_ws("|", F.col("url"), F.col("window_us").cast("string"))))
+    keyed_stream(rows, keyed.EARLY_WINDOW, out, checkpoint, delay)

@@ -210,6 +210,45 @@ class ThrottledMean(Machine):
         return self.fire
 
 
+class EarlyWindow(Machine):
+    """Running count at every whole second inside one window, then a final count
+    at the window's last millisecond (see ``clicks.early_window_count``). The key
+    is one (URL, window), so a key's state ends with its window."""
+
+    size = 10_000_000
+
+    def load(self, state):
+        self.url, self.start = state.get("u"), state.get("w")
+        self.n, self.next = state.get("n", 0), state.get("x")
+
+    def dump(self):
+        return {"u": self.url, "w": self.start, "n": self.n, "x": self.next}
+
+    def _after(self, tick):
+        """The tick after ``tick``: the next whole second inside the window, else the
+        final firing."""
+        nxt = tick + 1_000_000
+        return nxt if nxt <= self.start + self.size - 1_000_000 else self.start + self.size - 1000
+
+    def on_row(self, row):
+        if self.start is None:
+            self.url, self.start = row["url"], int(row["window"])
+            self.next = self._after((row["t"] // 1_000_000) * 1_000_000)
+        self.n += 1
+        return []
+
+    def advance(self, t):
+        out = []
+        while self.next is not None and self.next < t:
+            final = self.next == self.start + self.size - 1000
+            out.append((self.url, _ts(self.start), _ts(self.start + self.size), _ts(self.next), self.n, final))
+            self.next = None if final else self._after(self.next)
+        return out
+
+    def deadline(self):
+        return self.next
+
+
 @dataclass(frozen=True)
 class KeyedJob:
     machine: type[Machine]
@@ -282,3 +321,5 @@ FAILED_LOGINS = KeyedJob(FailedLogins, "user_id bigint, first_seq bigint, first_
                          "third_ts timestamp", "user_id", {"outcome": "outcome"})
 THROTTLED_MEAN = KeyedJob(ThrottledMean, "source string, fire_ts timestamp, mean double", "source", {"value": "v"},
                           "v IS NOT NULL")
+EARLY_WINDOW = KeyedJob(EarlyWindow, "url string, window_start timestamp, window_end timestamp, fire_ts timestamp, "
+                       "n bigint, is_final boolean", "window_key", {"url": "url", "window": "window_us"})
