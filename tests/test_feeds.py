@@ -1,3 +1,5 @@
+import tempfile
+
 import pytest
 
 from tests.compare import assert_same, duck
@@ -25,3 +27,19 @@ def test_behavior_values(spark):
     assert sorted(ok) == [0, 1, 6, 7, 9, 10, 13, 14]
     assert ok[6]["user_id"] == "﻿1" and ok[7]["user_id"] == '"1"' and ok[13]["user_id"] == ""
     assert topic.quarantined(parsed).count() == len(values) - len(ok)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_ingest_accounts_for_every_message(spark, data_root, scale):
+    """One pass writes valid rows and quarantined messages; together they hold
+    every message of the topic once, and the quarantine keeps the raw value."""
+    root = f"{data_root}/{scale}"
+    path = tempfile.mkdtemp(prefix="ingest-") + "/t"
+    msgs = feeds.messages(spark, root, feeds.BEHAVIOR_TOPIC)
+    feeds.ingest_to(topic.parse_behavior(msgs), feeds.BEHAVIOR_COLUMNS, path)
+    rows = spark.read.parquet(f"{path}/output=rows")
+    bad = feeds.quarantine_of(spark, path)
+    assert rows.count() + bad.count() == msgs.count()
+    keys = ["kpartition", "koffset"]
+    assert rows.select(*keys).union(bad.select(*keys)).distinct().count() == msgs.select(*keys).distinct().count()
+    assert bad.join(msgs, keys + ["value"], "left_anti").count() == 0

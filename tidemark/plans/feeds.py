@@ -24,12 +24,26 @@ def messages(spark: SparkSession, root: str, topic: str) -> DataFrame:
 
 
 def ingest(spark: SparkSession, parsed: DataFrame, columns: list[str], job: str) -> DataFrame:
-    """Write valid rows to a table and invalid messages to a quarantine table;
-    return the valid table."""
+    """Write valid rows and quarantined messages in one pass over the input, to the
+    folders ``output=rows`` and ``output=quarantine`` of one table; return the
+    valid rows. A quarantined row keeps its partition, offset and raw ``value``;
+    a valid row keeps the parsed fields."""
     path = run_dir(spark, job)
-    write_table(topics.valid(parsed, columns), f"{path}/rows")
-    write_table(topics.quarantined(parsed), f"{path}/quarantine")
-    return spark.read.parquet(f"{path}/rows").select(*columns)
+    ingest_to(parsed, columns, path)
+    return spark.read.parquet(f"{path}/output=rows").select(*columns)
+
+
+def ingest_to(parsed: DataFrame, columns: list[str], path: str) -> None:
+    """The write of ``ingest``: both outputs of ``parsed`` below ``path``."""
+    ok = F.col("_ok")
+    routed = parsed.select(*columns, F.when(~ok, F.col("value")).alias("value"),
+                           F.when(ok, F.lit("rows")).otherwise(F.lit("quarantine")).alias("output"))
+    write_table(routed, path, ["output"])
+
+
+def quarantine_of(spark: SparkSession, path: str) -> DataFrame:
+    """The quarantined messages of an ingest run: (kpartition, koffset, value)."""
+    return spark.read.parquet(f"{path}/output=quarantine").select("kpartition", "koffset", "value")
 
 
 def behavior_csv_ingest(spark: SparkSession, root: str) -> DataFrame:
