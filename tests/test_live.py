@@ -74,9 +74,9 @@ def test_resumable_load_restart(spark, data_root):
     b.write.mode("append").parquet(source)
     rows, quarantine = jobs.load_behavior(stream_table(spark, source), paths)
     con = duck(root)
-    assert_same(spark.read.parquet(rows), con, live.RESUMABLE_BEHAVIOR_LOAD_SQL)
+    assert_same(rows, con, live.RESUMABLE_BEHAVIOR_LOAD_SQL)
     total = con.execute("SELECT count(*) FROM feed_messages WHERE topic = 'user-behavior'").fetchone()[0]
-    assert spark.read.parquet(rows).count() + spark.read.parquet(quarantine).count() == total
+    assert rows.count() + quarantine.count() == total
 
 
 def test_order_payment_join_restart(spark, data_root):

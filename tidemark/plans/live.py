@@ -37,7 +37,7 @@ def resumable_behavior_load(spark: SparkSession, root: str) -> DataFrame:
     quarantine table)."""
     paths = StreamPaths.fresh(spark, "resumable_behavior_load")
     rows, _ = jobs.load_behavior(stream_source(spark, root, "feed_messages"), paths)
-    return spark.read.parquet(rows)
+    return rows
 
 
 def latest_url_table_upsert(spark: SparkSession, root: str) -> DataFrame:

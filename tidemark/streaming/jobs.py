@@ -40,19 +40,23 @@ def consume_topic(messages: DataFrame, topic: str, out: str, checkpoint: str) ->
     run_available(selected.writeStream.format("parquet").option("checkpointLocation", checkpoint), out)
 
 
-def load_behavior(messages: DataFrame, paths: StreamPaths) -> tuple[str, str]:
-    """Incrementally load behaviour messages: valid rows to one table, invalid
-    messages to a quarantine table. Two file-sink queries over the same source,
-    each with its own checkpoint: every message is written exactly once however
-    often the job is stopped and restarted."""
+def load_behavior(messages: DataFrame, paths: StreamPaths) -> tuple[DataFrame, DataFrame]:
+    """Incrementally load behaviour messages: valid rows and quarantined messages
+    in one file-sink query partitioned by ``output`` (``rows`` or ``quarantine``),
+    so the topic is read once. The sink's log makes every message land exactly once
+    however often the job is stopped and restarted; readers go through the table's
+    root, where that log is applied. Returns (rows, quarantine) as read back."""
     parsed = topics.parse_behavior(topics.topic_frame(messages, "user-behavior"))
     columns = ["kpartition", "koffset", *topics.BEHAVIOR_FIELDS, "ts"]
-    rows, quarantine = paths.output("rows"), paths.output("quarantine")
-    run_available(topics.valid(parsed, columns).writeStream.format("parquet")
-                  .option("checkpointLocation", paths.checkpoint_of("rows")), rows)
-    run_available(topics.quarantined(parsed).writeStream.format("parquet")
-                  .option("checkpointLocation", paths.checkpoint_of("quarantine")), quarantine)
-    return rows, quarantine
+    ok = F.col("_ok")
+    routed = parsed.select(*columns, F.when(~ok, F.col("value")).alias("value"),
+                           F.when(ok, F.lit("rows")).otherwise(F.lit("quarantine")).alias("output"))
+    table = paths.output("load")
+    run_available(routed.writeStream.format("parquet").partitionBy("output")
+                  .option("checkpointLocation", paths.checkpoint), table)
+    loaded = messages.sparkSession.read.parquet(table)
+    return (loaded.where(F.col("output") == "rows").select(*columns),
+            loaded.where(F.col("output") == "quarantine").select("kpartition", "koffset", "value"))
 
 
 def url_views(clicks: DataFrame, out: str, checkpoint: str, delay: str = "1 minute") -> None:
