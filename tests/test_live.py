@@ -10,12 +10,12 @@ from tests.compare import assert_same, duck, rows_of_spark
 from tidemark.plans import live, text
 from tidemark.sinks.snapshot import VersionedTable
 from tidemark.sources.tables import stream_table
-from tidemark.streaming import jobs
+from tidemark.streaming import jobs, ordered
 from tidemark.streaming.runner import StreamPaths
 
 CASES = ["word_count_stream", "topic_consume", "resumable_behavior_load", "latest_url_table_upsert",
          "latest_url_kv_upsert", "hot_items_stream", "control_filter_stream", "order_payment_join_stream",
-         "shipment_interval_join_stream"]
+         "shipment_interval_join_stream", "union_watermarked_stream"]
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
@@ -111,3 +111,24 @@ def test_shipment_interval_join_in_arrival_order(spark, data_root):
         jobs.shipment_interval_join(stream_table(spark, source), stream_table(spark, source),
                                     paths.output(), paths.checkpoint)
     assert_same(spark.read.parquet(paths.output()), duck(root), live.SHIPMENT_INTERVAL_JOIN_STREAM_SQL)
+
+
+def test_merged_watermark_across_batches(spark, data_root):
+    """The payment feed arrives in three parts in seq order, each part also holding
+    copies of rows from the part before; the merged watermark each row sees is
+    the same as over the whole feed at once."""
+    root = f"{data_root}/odd"
+    source = tempfile.mkdtemp(prefix="pay-")
+    paths = StreamPaths(tempfile.mkdtemp(prefix="wm-"))
+    feed = spark.read.parquet(f"{root}/payment_feed.parquet")
+    lo, hi = feed.agg({"seq": "min"}).first()[0], feed.agg({"seq": "max"}).first()[0]
+    width = (hi - lo) // 3 + 1
+    previous = None
+    for i in range(3):
+        part = feed.where((feed.seq >= lo + i * width) & (feed.seq < lo + (i + 1) * width))
+        # Redelivery: the tail of the previous part arrives again with this one.
+        batch = part if previous is None else part.unionByName(previous.orderBy("seq", ascending=False).limit(5))
+        batch.write.mode("append").parquet(source)
+        got = ordered.merged_watermark(spark, stream_table(spark, source), paths)
+        previous = part
+    assert_same(got, duck(root), live.UNION_WATERMARKED_STREAM_SQL)

@@ -77,6 +77,13 @@ def shipment_interval_join_stream(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(paths.output()).select("order_id", "pay_seq", "pay_ts", "ship_seq", "ship_ts")
 
 
+def union_watermarked_stream(spark: SparkSession, root: str) -> DataFrame:
+    """The merged watermark of the app and wallet payment feeds each row sees, as
+    the payment feed arrives."""
+    paths = StreamPaths.fresh(spark, "union_watermarked_stream")
+    return ordered.merged_watermark(spark, stream_source(spark, root, "payment_feed"), paths)
+
+
 def hot_items_stream(spark: SparkSession, root: str) -> DataFrame:
     """The live trending-items job over the behaviour topic: top three items per
     sliding hour, each window published once it can no longer change."""
@@ -122,6 +129,8 @@ ORDER_PAYMENT_JOIN_STREAM_SQL = _orders.ORDER_PAYMENT_EQUI_JOIN_SQL
 
 SHIPMENT_INTERVAL_JOIN_STREAM_SQL = _orders.SHIPMENT_INTERVAL_JOIN_SQL
 
+UNION_WATERMARKED_STREAM_SQL = _orders.UNION_WATERMARKED_SQL
+
 CONTROL_FILTER_STREAM_SQL = _clicks.CONTROL_FILTER_VISITS_SQL
 
 LATEST_URL_TABLE_UPSERT_SQL = """

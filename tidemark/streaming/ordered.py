@@ -183,3 +183,52 @@ def lateness_router(spark: SparkSession, clicks: DataFrame, paths: StreamPaths,
         return (state.read().where(F.col("kind") == "count")
                 .select("url", "window_start", "window_end", F.col("n").cast("bigint")))
     return spark.read.parquet(firings).select("url", "window_start", "window_end", "batch", "n")
+
+
+_WM_STATE = "left_max bigint, right_max bigint, last_seq bigint"
+
+
+def merged_watermark(spark: SparkSession, rows: DataFrame, paths: StreamPaths, left: str = "app",
+                     right: str = "wallet") -> DataFrame:
+    """The merged watermark of two feeds each row sees, as the rows arrive.
+
+    Each feed's watermark is its largest event time so far minus 1 ms; the merged
+    one is the smaller of the two, null until both feeds have had a row. Arrival
+    order is ``seq``. Within a batch the per-feed maxima over earlier rows come from
+    a bucketed prefix scan; across batches the state carries both maxima and the
+    last ``seq`` processed, so a redelivered copy (same ``seq``) arriving in a later
+    batch is recognised and dropped.
+    """
+    state = VersionedTable(spark, paths.output("state"), spark.createDataFrame([], _WM_STATE).schema)
+    out = paths.output("rows")
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        version = batch_id + 1
+        latest = state.latest()
+        if latest is not None and latest >= version:
+            return
+        carried = state.read(latest).first()
+        left_max, right_max, last_seq = (carried if carried is not None else (None, None, None))
+        feed_rows = batch.where(F.col("feed").isin(left, right)).select("seq", "feed", "order_id", "ts")
+        if last_seq is not None:
+            feed_rows = feed_rows.where(F.col("seq") > F.lit(last_seq))
+        us = F.unix_micros("ts")
+        seen = prefix_aggregate(feed_rows, ["seq"], [
+            Agg("_left", "max", F.when(F.col("feed") == left, us)),
+            Agg("_right", "max", F.when(F.col("feed") == right, us)),
+        ], strict=True, dedup=True)
+        lm = F.greatest(F.col("_left"), F.lit(left_max).cast("bigint"))
+        rm = F.greatest(F.col("_right"), F.lit(right_max).cast("bigint"))
+        wm = F.when(lm.isNotNull() & rm.isNotNull(), F.timestamp_micros(F.least(lm, rm) - F.lit(1000)))
+        _publish(seen.select("seq", "feed", "order_id", "ts", wm.alias("wm")), out, str(batch_id))
+        stats = feed_rows.agg(F.max(F.when(F.col("feed") == left, us)), F.max(F.when(F.col("feed") == right, us)),
+                              F.max("seq")).first()
+
+        def newest(a, b):
+            return max(v for v in (a, b) if v is not None) if (a is not None or b is not None) else None
+
+        record = (newest(left_max, stats[0]), newest(right_max, stats[1]), newest(last_seq, stats[2]))
+        state.commit(spark.createDataFrame([record], _WM_STATE), version)
+
+    run_available(rows.writeStream.option("checkpointLocation", paths.checkpoint).foreachBatch(process))
+    return spark.read.parquet(out).select("seq", "feed", "order_id", "ts", "wm")
