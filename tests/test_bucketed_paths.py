@@ -7,10 +7,11 @@ jobs built on keyed scans are run again.
 """
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import test_brute_force as models
 from tests.compare import assert_same, duck
-from tidemark.operators.scan import WHOLE_KEY_ROWS_CONF
+from tidemark.operators.scan import WHOLE_KEY_ROWS_CONF, Agg, plan_buckets, prefix_aggregate
 from tidemark.plans import clicks, logins, numbers, orders
 
 
@@ -48,3 +49,19 @@ def test_bucketed_reconciliation(bucketed, data_root, scale):
 def test_bucketed_timers(bucketed, data_root, scale):
     models.test_rising_alert_matches_model(bucketed, data_root, scale)
     models.test_throttled_mean_matches_model(bucketed, data_root, scale)
+
+
+@pytest.mark.parametrize("limit,whole", [("1000", True), ("50", False)])
+def test_plan_follows_the_largest_key(spark, limit, whole):
+    # Made-up rows: one hot key with 100 rows, ten keys with one row each.
+    rows = [("hot", i) for i in range(100)] + [(f"k{i}", i) for i in range(10)]
+    df = spark.createDataFrame(rows, "k string, t bigint")
+    spark.conf.set(WHOLE_KEY_ROWS_CONF, limit)
+    try:
+        grid = plan_buckets(df, F.col("t"), keys=["k"])
+        assert grid.whole_keys is whole
+        got = {(r["k"], r["t"]): r["n"] for r in
+               prefix_aggregate(df, ["t"], [Agg("n", "count", F.lit(1))], keys=["k"]).collect()}
+    finally:
+        spark.conf.unset(WHOLE_KEY_ROWS_CONF)
+    assert got == {("hot", i): i + 1 for i in range(100)} | {(f"k{i}", i): 1 for i in range(10)}
