@@ -203,3 +203,48 @@ def test_timers_by_pointer_doubling(spark, data_root, max_group_rows):
     got = rows_of_spark(throttled_mean(feed, "source", "ts", "seq", "v", 10_000, max_group_rows))
     rows = duck(root).execute("SELECT source, epoch_us(ts), seq, v FROM number_feed WHERE v IS NOT NULL").fetchall()
     assert got == _norm_model(throttled_model(rows))
+
+
+def _bloom_model(rows, capacity, fpp):
+    """Offer each group's values in (ts, seq) order to a real bit array and count
+    the offers that found at least one bit unset."""
+    import xxhash
+
+    from tidemark.operators.distinct import bloom_parameters
+
+    bits, k = bloom_parameters(capacity, fpp)
+
+    def spark_xxhash64(s: str) -> int:
+        h = xxhash.xxh64_intdigest(s.encode("utf-8"), seed=42)
+        return h - (1 << 64) if h >= 1 << 63 else h
+
+    counts = {}
+    for g in sorted({r[0] for r in rows}):
+        seen, n = set(), 0
+        for _, value, _, _ in sorted((r for r in rows if r[0] == g), key=lambda r: (r[2], r[3])):
+            if value is None:
+                continue
+            h1 = spark_xxhash64(value) % bits
+            h2 = spark_xxhash64(value + "#2") % bits
+            positions = {(h1 + i * h2) % bits for i in range(k)}
+            if not positions <= seen:
+                n += 1
+            seen |= positions
+        counts[g] = n
+    return counts
+
+
+def test_bloom_distinct_matches_a_sequential_filter(spark):
+    from tidemark.operators.distinct import bloom_distinct
+
+    # Made-up (group, value, ts, seq) rows: a tiny filter so false positives occur,
+    # repeated values, a null value, a group holding only a null, and equal times.
+    rows = [("a", f"u{i % 37}", i // 3, i) for i in range(120)]
+    rows += [("b", f"v{i}", 5, i) for i in range(60)]
+    rows += [("b", None, 1, 500), ("c", None, 2, 501), ("a", "u1", -4, 502)]
+    df = spark.createDataFrame(rows, "g string, value string, ts bigint, seq bigint")
+    got = {r["g"]: r["uv"] for r in bloom_distinct(df, ["g"], "value", order=["ts", "seq"],
+                                                   capacity=20, fpp=0.2).collect()}
+    want = _bloom_model(rows, capacity=20, fpp=0.2)
+    assert got == want
+    assert want["c"] == 0 and want["a"] < 37 and want["b"] < 60

@@ -49,8 +49,9 @@ def bloom_distinct(df: DataFrame, group: list[str], value: str, order: list[str]
     # Both hashes are reduced first so the arithmetic stays far from 64-bit overflow.
     h1 = F.pmod(F.xxhash64(v), F.lit(bits))
     h2 = F.pmod(F.xxhash64(F.concat(v, F.lit("#2"))), F.lit(bits))
-    positions = F.transform(F.sequence(F.lit(0), F.lit(k - 1)),
-                            lambda i: F.pmod(h1 + i.cast("bigint") * h2, F.lit(bits)))
+    # k plain expressions rather than a lambda over a sequence, so the positions
+    # are computed in generated code instead of being interpreted per row.
+    positions = F.array(*[F.pmod(h1 + F.lit(i).cast("bigint") * h2, F.lit(bits)) for i in range(k)])
     # A null value gets one null bit: it wins nothing but keeps its group in the
     # result (with 0), without a second pass to list the groups.
     bits = F.when(F.col(value).isNotNull(), F.array_distinct(positions)).otherwise(
