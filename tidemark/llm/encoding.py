@@ -51,6 +51,37 @@ def _ragged(values: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return (np.concatenate(values) if values else np.empty(0, np.uint32)), lengths
 
 
+class _Known:
+    """Pieces that this worker has encoded before, at most ``LIMIT`` of them."""
+
+    LIMIT = 700_000
+
+    def __init__(self) -> None:
+        self.pieces = pa.array([], pa.large_string())
+        self.ids, self.counts = np.empty(0, np.uint32), np.empty(0, np.int64)
+
+    def encode(self, tokenizer, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """An array of ids, and where in it each of the distinct ``pieces`` starts and how
+        many ids it has."""
+        place = pc.fill_null(pc.index_in(pieces, value_set=self.pieces), -1).to_numpy().astype(np.int64)
+        new = np.flatnonzero(place < 0)
+        fresh = pieces.take(pa.array(new))
+        ids, counts = _encode_pieces(tokenizer, fresh)
+        place[new] = len(self.counts) + np.arange(len(new))
+        all_ids, all_counts = np.concatenate([self.ids, ids]), np.concatenate([self.counts, counts])
+        room = max(0, self.LIMIT - len(self.counts))
+        if room and len(new):
+            self.pieces = pa.concat_arrays([self.pieces, fresh[:room]])
+            self.counts = all_counts[:len(self.pieces)]
+            self.ids = all_ids[:self.counts.sum()]
+        return all_ids, (np.cumsum(all_counts) - all_counts)[place], all_counts[place]
+
+
+@lru_cache(maxsize=1)
+def _known(spec: str) -> _Known:
+    return _Known()
+
+
 def _encode_pieces(tokenizer, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Ids of every distinct piece, end to end, and the number of ids of each."""
     out: list[np.ndarray] = [np.empty(0, np.uint32)] * len(pieces)
@@ -99,8 +130,7 @@ def encode_texts(texts: pa.Array, spec: str) -> tuple[np.ndarray, np.ndarray]:
     bounds = split.offsets.to_numpy().astype(np.int64)
     coded = split.flatten().dictionary_encode()
     codes = coded.indices.to_numpy()
-    ids, counts = _encode_pieces(tokenizer, coded.dictionary)
-    starts = np.cumsum(counts) - counts
+    ids, starts, counts = _known(spec).encode(tokenizer, coded.dictionary)
     per_piece = counts[codes]
     ends = np.concatenate([[0], np.cumsum(per_piece)])
     lengths = ends[bounds[1:]] - ends[bounds[:-1]]
