@@ -155,4 +155,5 @@ def slices(batch: pa.RecordBatch, text: str, max_bytes: int = 16 << 20):
     cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), batch.num_rows]
     for a, b in zip(cuts[:-1], cuts[1:]):
         if b > a:
-            yield batch.slice(a, b - a)
+            # Copied, as Arrow's ascii_lower misreads arrays that start inside a buffer.
+            yield batch.take(pa.array(np.arange(a, b)))
