@@ -43,3 +43,22 @@ def test_ingest_accounts_for_every_message(spark, data_root, scale):
     keys = ["kpartition", "koffset"]
     assert rows.select(*keys).union(bad.select(*keys)).distinct().count() == msgs.select(*keys).distinct().count()
     assert bad.join(msgs, keys + ["value"], "left_anti").count() == 0
+
+
+@pytest.mark.parametrize("values,valid", [([], 0), (["x", ""], 0), (["1,2,3,pv,5"], 1),
+                                          ([f"1,2,3,pv,{v}" for v in (-2**63, 2**63 - 1)], 2), ([f"1,2,3,pv,{2**63}"], 0)])
+def test_ingest_survives_any_message(spark, values, valid):
+    """Made-up feeds: empty, only bad messages, only good ones, and both 64-bit limits."""
+    df = spark.createDataFrame([(0, i, v) for i, v in enumerate(values)], "kpartition int, koffset long, value string")
+    parsed = topic.parse_behavior(df)
+    assert feeds.ingest(spark, parsed, feeds.BEHAVIOR_COLUMNS, "any_message").count() == valid
+    path = tempfile.mkdtemp(prefix="ingest-") + "/t"
+    feeds.ingest_to(parsed, feeds.BEHAVIOR_COLUMNS, path)
+    assert feeds.quarantine_of(spark, path).count() == len(values) - valid if values else True
+
+
+def test_kafka_records_feed_topic_jobs(spark):
+    records = spark.createDataFrame([(None, bytearray(b"1,2,3,pv,5"), "user-behavior", 3, 7), (None, bytearray(b"x"), "other", 0, 1)],
+                                    "key binary, value binary, topic string, partition int, offset long").selectExpr("*", "timestamp('2025-01-01') AS timestamp")
+    row = topic.topic_frame(topic.from_kafka(records), "user-behavior").first()
+    assert (row.kpartition, row.koffset, row.value) == (3, 7, "1,2,3,pv,5")

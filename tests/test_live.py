@@ -7,10 +7,10 @@ import tempfile
 import pytest
 
 from tests.compare import assert_same, duck, rows_of_spark
-from tidemark.plans import live, text
+from tidemark.plans import clicks, live, logins, numbers, orders, sensors, text
 from tidemark.sinks.snapshot import VersionedTable
 from tidemark.sources.tables import stream_table
-from tidemark.streaming import jobs, ordered
+from tidemark.streaming import jobs, keyed, ordered
 from tidemark.streaming.runner import StreamPaths
 
 CASES = ["word_count_stream", "topic_consume", "resumable_behavior_load", "latest_url_table_upsert",
@@ -132,3 +132,102 @@ def test_merged_watermark_across_batches(spark, data_root):
         got = ordered.merged_watermark(spark, stream_table(spark, source), paths)
         previous = part
     assert_same(got, duck(root), live.UNION_WATERMARKED_STREAM_SQL)
+
+
+BATCH = {
+    "url_views_stream": clicks.url_views_arrival_window,
+    "reconciliation_stream": orders.payment_reconciliation,
+    "order_timeout_stream": orders.order_timeout_detection,
+    "rising_alert_stream": sensors.sensor_rising_alert,
+    "login_failure_stream": logins.login_failure_detection,
+    "throttled_mean_stream": numbers.throttled_mean_report,
+    "early_window_stream": clicks.early_window_count,
+}
+
+
+@pytest.mark.parametrize("name", sorted(BATCH))
+def test_closed_stream_equals_batch(spark, data_root, name):
+    root = f"{data_root}/odd"
+    want = BATCH[name](spark, root)
+    assert rows_of_spark(getattr(live, name)(spark, root).select(*want.columns)) == rows_of_spark(want)
+
+
+def test_unique_visitors_stream_counts_exactly(spark, data_root):
+    """All rows come in one batch, so none is late, and each user counts once an hour."""
+    root = f"{data_root}/odd"
+    want = duck(root).execute("""SELECT ts_sec // 3600 AS h, count(DISTINCT user_id) AS uv FROM user_behavior
+                                 WHERE behavior = 'pv' AND ts_sec IS NOT NULL GROUP BY h""").fetchall()
+    got = live.unique_visitors_stream(spark, root).selectExpr("unix_seconds(window_start) div 3600", "uv").collect()
+    assert sorted(map(tuple, got)) == sorted(want)
+
+
+def _in_parts(spark, rows, parts, again=5):
+    """``rows`` in ``parts`` files in seq order; each file also brings some of the last one's rows again."""
+    lo, hi = rows.selectExpr("min(seq)", "max(seq)").first()
+    width, before = (hi - lo) // parts + 1, None
+    for i in range(parts):
+        part = rows.where((rows.seq >= lo + i * width) & (rows.seq < lo + (i + 1) * width))
+        yield part if before is None else part.unionByName(before.orderBy("seq", ascending=False).limit(again))
+        before = part
+
+
+@pytest.mark.parametrize("lateness", [None, 5000])
+def test_lateness_across_batches(spark, data_root, lateness):
+    """Clicks that arrive in parts, some twice, are judged as in one batch: by the clicks before them."""
+    rows = spark.read.parquet(f"{data_root}/odd/url_visits.parquet")
+    source, paths = tempfile.mkdtemp(prefix="late-"), StreamPaths(tempfile.mkdtemp(prefix="router-"))
+    for part in _in_parts(spark, rows, 3):
+        part.write.mode("append").parquet(source)
+        counts, diverted = ordered.lateness_router(spark, stream_table(spark, source), paths, 0 if lateness is None else 5000, lateness)
+    high, late, kept = None, set(), {}
+    delay = 0 if lateness is None else 5_000_000
+    for seq, url, us in sorted({tuple(r) for r in rows.where("url IS NOT NULL").selectExpr("seq", "url", "unix_micros(ts)").collect()}):
+        start = us // 5_000_000 * 5_000_000
+        wm = None if high is None else high - delay - 1000
+        behind = wm is not None and (us < wm if lateness is None else start + 5_000_000 - 1000 + lateness * 1000 <= wm)
+        if behind:
+            late.add(seq)
+        else:
+            kept[url, start] = kept.get((url, start), 0) + 1
+        high = us if high is None else max(high, us)
+    assert late and {r.seq for r in diverted.collect()} == late and diverted.count() == len(late)
+    got = {}
+    for r in counts.selectExpr("url", "unix_micros(window_start) AS w", "n").collect():
+        got.setdefault((r.url, r.w), []).append(r.n)
+    assert {k: max(v) for k, v in got.items()} == kept and (lateness is not None or all(len(v) == 1 for v in got.values()))
+
+
+def test_a_key_remembers_across_a_pause(spark):
+    """The next reading, login or number of a key may come long after the watermark passed the last."""
+    rows = [[(1, "k", 10.0, "fail", "2025-01-01 00:00:00"), (2, "k", 12.0, "fail", "2025-01-01 00:00:01"),
+             (3, "other", 1.0, "ok", "2025-01-02 00:00:00")],
+            [(4, "k", 20.0, "fail", "2025-01-03 00:00:00"), (5, "other", 1.0, "ok", "2025-01-05 00:00:00")],
+            [(6, "other", 1.0, "ok", "2025-01-06 00:00:00")]]
+    cases = [
+        (keyed.KeyedJob(keyed.FailedLogins, keyed.FAILED_LOGINS.output_schema.replace("user_id bigint", "k string"), "k",
+                        {"outcome": "outcome"}), lambda got: [r.first_seq for r in got] == [1]),
+        (keyed.KeyedJob(keyed.RisingAlert, keyed.RISING_ALERT.output_schema, "k", {"value": "v"}),
+         lambda got: sorted(r.rise_ts.day for r in got if r.sensor_id == "k") == [1, 3]),
+        (keyed.KeyedJob(keyed.ThrottledMean, keyed.THROTTLED_MEAN.output_schema, "k", {"value": "v"}),
+         lambda got: sorted(r.mean for r in got if r.source == "k") == [11.0, 14.0]),
+    ]
+    for job, right in cases:
+        source, paths = tempfile.mkdtemp(prefix="pause-"), StreamPaths(tempfile.mkdtemp(prefix="pause-"))
+        for part in rows:
+            spark.createDataFrame(part, "seq long, k string, v double, outcome string, t string").selectExpr(
+                "seq", "k", "v", "outcome", "timestamp(t) AS ts").coalesce(1).write.mode("append").parquet(source)
+            jobs.keyed_stream(stream_table(spark, source), job, paths.output(), paths.checkpoint, "1 second")
+        assert right(spark.read.parquet(paths.output()).collect()), job.machine
+
+
+def test_hot_items_are_published_once(spark, data_root):
+    """A run that ends between messages leaves open windows; later runs publish each window once."""
+    log = spark.read.parquet(f"{data_root}/odd/feed_messages.parquet").where("topic = 'user-behavior'")
+    cut = log.selectExpr("percentile_approx(ktimestamp, 0.5)").first()[0]
+    source, paths = tempfile.mkdtemp(prefix="hot-"), StreamPaths(tempfile.mkdtemp(prefix="hot-"))
+    for part in (log.where(log.ktimestamp <= cut), log.where(log.ktimestamp > cut)):
+        part.write.mode("append").parquet(source)
+        ordered.hot_items_topic(spark, stream_table(spark, source), paths)
+        final = spark.read.parquet(paths.output("windows"))
+        assert final.count() == final.select("window_start", "rank").distinct().count()
+    assert_same(ordered.hot_items_topic(spark, stream_table(spark, source), paths), duck(f"{data_root}/odd"), live.HOT_ITEMS_STREAM_SQL)

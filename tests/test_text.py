@@ -27,7 +27,7 @@ def test_comma_fields(spark):
 
 
 def test_word_count_of_known_lines(spark):
-    # Four lines of the classic word-count example, made up for the test.
-    lines = spark.createDataFrame([("hello world",), ("hello flink",), ("hello spark",), ("hello java",)], "value string")
+    # Search phrases made up for the test.
+    lines = spark.createDataFrame([("red kettle",), ("kettle lid red",), ("garden hose",)], "value string")
     got = {r["word"]: r["count"] for r in text.word_count(lines).collect()}
-    assert got == {"hello": 4, "world": 1, "flink": 1, "spark": 1, "java": 1}
+    assert got == {"red": 2, "kettle": 2, "lid": 1, "garden": 1, "hose": 1}

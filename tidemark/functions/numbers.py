@@ -17,4 +17,4 @@ def strict_long(field: Column) -> Column:
 def seconds_to_timestamp(seconds: Column) -> Column:
     """Epoch seconds to a timestamp; null when outside the timestamp range."""
     limit = 9_223_372_036_854  # largest whole second that fits in microseconds
-    return F.when(F.abs(seconds) <= F.lit(limit), F.timestamp_seconds(seconds))
+    return F.when(seconds.between(-limit, limit), F.timestamp_seconds(seconds))

@@ -18,7 +18,7 @@ from tidemark.functions.numbers import seconds_to_timestamp
 from tidemark.functions.time import window_start as tumbling_start
 from tidemark.operators import distinct, ranking
 from tidemark.operators.scan import prior_max
-from tidemark.operators.windows import with_window
+from tidemark.operators.windows import sliding_counts, with_window
 from tidemark.sinks.tables import materialize, write_routes
 from tidemark.sources.tables import read_table
 
@@ -26,13 +26,13 @@ BEHAVIORS = ["pv", "cart", "fav", "buy"]  # the known behaviour types, compared
 
 
 def page_views(log: DataFrame, require: tuple[str, ...] = ()) -> DataFrame:
-    """Rows whose behaviour is exactly ``pv`` with a known event time (and non-null
-    ``require`` columns), plus ``ts`` as a UTC timestamp. Filtering happens before
+    """Rows whose behaviour is exactly ``pv`` with a known event time that a timestamp
+    can hold (and non-null ``require`` columns), plus ``ts`` as a UTC timestamp. Filtering happens before
     any time logic, so other actions never advance the clock."""
     cond = (F.col("behavior") == F.lit("pv")) & F.col("ts_sec").isNotNull()
     for c in require:
         cond = cond & F.col(c).isNotNull()
-    return log.where(cond).withColumn("ts", seconds_to_timestamp(F.col("ts_sec")))
+    return log.where(cond).withColumn("ts", seconds_to_timestamp(F.col("ts_sec"))).where(F.col("ts").isNotNull())
 
 
 def counted_in_window(views: DataFrame, size: str, slide: str | None = None) -> DataFrame:
@@ -40,24 +40,23 @@ def counted_in_window(views: DataFrame, size: str, slide: str | None = None) ->
     open at its arrival (``window_end`` after every earlier view's event time)."""
     seen = prior_max(views, "ts_sec", order="seq", name="_m")
     windowed = with_window(seen, "ts", size, slide)
-    open_at_arrival = F.col("_m").isNull() | (
-        F.unix_micros(F.col("window_end")) > F.col("_m") * F.lit(1_000_000))
+    open_at_arrival = F.col("_m").isNull() | (F.unix_seconds(F.col("window_end")) > F.col("_m"))
     return windowed.where(open_at_arrival).drop("_m")
 
 
-def ranked_items(views: DataFrame, n: int, descending: bool = True) -> DataFrame:
-    """Top ``n`` items per window by views (ties by item ascending)."""
-    counts = views.groupBy("window_start", "window_end", "item_id").agg(F.count(F.lit(1)).alias("views"))
+def ranked_items(counts: DataFrame, n: int, descending: bool = True) -> DataFrame:
+    """Top ``n`` items per window by ``views`` (ties by item ascending)."""
     order = [F.col("views").desc() if descending else F.col("views").asc(), F.col("item_id").asc()]
     ranked = ranking.top_n(counts, ["window_start", "window_end"], order, n)
     return ranked.select("window_start", "window_end", "rank", "item_id", "views")
 
 
-def hot_items(log: DataFrame, n: int = 5, size: str = "1 hour", slide: str = "5 minutes",
-              descending: bool = True) -> DataFrame:
-    """The ``n`` most (or least) viewed items of every sliding window."""
-    views = page_views(log, require=("item_id",)).select("seq", "item_id", "ts_sec", "ts")
-    return ranked_items(counted_in_window(views, size, slide), n, descending)
+def hot_items(log: DataFrame, n: int = 5, size: int = 3600, slide: int = 300, descending: bool = True) -> DataFrame:
+    """The ``n`` most (or least) viewed items of every window of ``size`` seconds. A view
+    counts where the window was still open at its arrival."""
+    views = page_views(log, require=("item_id",)).select("seq", "item_id", "ts_sec")
+    seen = prior_max(views, "ts_sec", order="seq", name="_m")
+    return ranked_items(sliding_counts(seen, ["item_id"], F.col("ts_sec"), size, slide, F.col("_m")), n, descending)
 
 
 def hot_items_report(spark: SparkSession, root: str) -> DataFrame:
@@ -79,18 +78,14 @@ def hot_items_dedup(spark: SparkSession, root: str) -> DataFrame:
     """
     fields = ["user_id", "item_id", "category_id", "behavior", "ts_sec"]
     views = page_views(read_table(spark, root, "user_behavior"), require=("item_id",))
-    actions = views.select(*fields).dropDuplicates(fields).withColumn(
-        "ts", seconds_to_timestamp(F.col("ts_sec")))
-    return ranked_items(with_window(actions, "ts", "1 hour", "5 minutes"), 5)
+    actions = views.select(*fields).distinct()
+    return ranked_items(sliding_counts(actions, ["item_id"], F.col("ts_sec")), 5)
 
 
 def item_views_sliding(spark: SparkSession, root: str) -> DataFrame:
     """Page views per item in one-hour windows sliding every five minutes."""
     views = page_views(read_table(spark, root, "user_behavior"), require=("item_id",))
-    windowed = with_window(views.select("item_id", "ts"), "ts", "1 hour", "5 minutes")
-    return (windowed.groupBy("item_id", "window_start", "window_end")
-            .agg(F.count(F.lit(1)).alias("views"))
-            .select("item_id", "views", "window_start", "window_end"))
+    return sliding_counts(views, ["item_id"], F.col("ts_sec")).select("item_id", "views", "window_start", "window_end")
 
 
 def _hourly_views(spark: SparkSession, root: str) -> DataFrame:

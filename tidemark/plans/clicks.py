@@ -20,7 +20,7 @@ from tidemark.operators import ranking
 from tidemark.operators.joins import as_of_semi_join
 from tidemark.operators.lateness import beyond_lateness, window_closed
 from tidemark.operators.scan import Agg, prefix_aggregate, prior_max
-from tidemark.operators.windows import inclusive_end, window_counts, with_window
+from tidemark.operators.windows import inclusive_end, sliding_counts, window_counts, with_window
 from tidemark.sinks.tables import materialize, write_routes, write_table
 from tidemark.session import run_dir
 from tidemark.sources.tables import distinct_rows, read_table
@@ -77,8 +77,7 @@ def tumbling_count_closed_end(spark: SparkSession, root: str) -> DataFrame:
 
 def hot_pages(spark: SparkSession, root: str, n: int = 3) -> DataFrame:
     """The ``n`` most clicked URLs of every hour sliding by five minutes."""
-    df = with_window(distinct_clicks(spark, root).select("url", "ts"), "ts", "1 hour", "5 minutes")
-    counts = df.groupBy("window_start", "window_end", "url").agg(F.count(F.lit(1)).alias("views"))
+    counts = sliding_counts(distinct_clicks(spark, root), ["url"], F.unix_seconds("ts"))
     ranked = ranking.top_n(counts, ["window_start", "window_end"], [F.col("views").desc(), F.col("url").asc()], n)
     return ranked.select("window_start", "window_end", "rank", "url", "views")
 
@@ -163,10 +162,10 @@ def late_window_rows(spark: SparkSession, root: str) -> DataFrame:
     seen = with_window(_watermarked(spark, root), "ts", "5 seconds").withColumn("wm", plus_ms(F.col("_m"), -1))
     classified = seen.withColumn("output", F.when(window_closed(F.col("window_end"), F.col("wm")), "side")
                                  .otherwise("main")).drop("_m")
-    path, written = write_routes(spark, classified, "output", "late_window_rows")
+    _, written = write_routes(spark, classified, "output", "late_window_rows")
     counts = (written.where(F.col("output") == "main").groupBy("url", "window_start", "window_end")
               .agg(F.count(F.lit(1)).alias("n")))
-    write_table(counts, f"{path}/counts")
+    write_table(counts, run_dir(spark, "late_window_counts"))
     return written.where(F.col("output") == "side").select("seq", "url", "ts", "wm", "window_start")
 
 

@@ -30,20 +30,24 @@ def ingest(spark: SparkSession, parsed: DataFrame, columns: list[str], job: str)
     a valid row keeps the parsed fields."""
     path = run_dir(spark, job)
     ingest_to(parsed, columns, path)
-    return spark.read.parquet(f"{path}/output=rows").select(*columns)
+    return spark.read.schema(_routed(parsed, columns).schema).parquet(path).where("output = 'rows'").select(*columns)
 
 
 def ingest_to(parsed: DataFrame, columns: list[str], path: str) -> None:
     """The write of ``ingest``: both outputs of ``parsed`` below ``path``."""
+    write_table(_routed(parsed, columns), path, ["output"])
+
+
+def _routed(parsed: DataFrame, columns: list[str]) -> DataFrame:
     ok = F.col("_ok")
-    routed = parsed.select(*columns, F.when(~ok, F.col("value")).alias("value"),
-                           F.when(ok, F.lit("rows")).otherwise(F.lit("quarantine")).alias("output"))
-    write_table(routed, path, ["output"])
+    return parsed.select(*columns, F.when(~ok, F.col("value")).alias("value"),
+                         F.when(ok, F.lit("rows")).otherwise(F.lit("quarantine")).alias("output"))
 
 
 def quarantine_of(spark: SparkSession, path: str) -> DataFrame:
     """The quarantined messages of an ingest run: (kpartition, koffset, value)."""
-    return spark.read.parquet(f"{path}/output=quarantine").select("kpartition", "koffset", "value")
+    schema = "kpartition int, koffset long, value string, output string"
+    return spark.read.schema(schema).parquet(path).where("output = 'quarantine'").drop("output")
 
 
 def behavior_csv_ingest(spark: SparkSession, root: str) -> DataFrame:

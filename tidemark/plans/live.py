@@ -3,16 +3,20 @@ available. Each returns the job's output table once the run has finished."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.plans import clicks as _clicks
 from tidemark.plans import feeds as _feeds
 from tidemark.plans import orders as _orders
 from tidemark.plans import text as _text
+from tidemark.session import run_dir
 from tidemark.sinks import kv
 from tidemark.sinks.snapshot import VersionedTable
 from tidemark.sources.tables import read_table, stream_source
-from tidemark.streaming import jobs, ordered
+from tidemark.streaming import jobs, keyed, ordered
 from tidemark.streaming.runner import StreamPaths
 
 
@@ -100,20 +104,103 @@ def control_filter_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def late_rows_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Clicks classified against the stream's watermark: rows behind it go to a side
-    output, the rest are counted per 5-second window. Returns the window counts."""
+    """Clicks behind the watermark that they meet go to a side output, the rest are
+    counted per 5-second window. Returns the window counts."""
     paths = StreamPaths.fresh(spark, "late_rows_stream")
     return ordered.lateness_router(spark, stream_source(spark, root, "url_visits"), paths,
-                                   delay_ms=0, lateness_ms=None)
+                                   delay_ms=0, lateness_ms=None)[0]
 
 
 def allowed_lateness_stream(spark: SparkSession, root: str) -> DataFrame:
     """Live window counts with 5 s disorder and 5 s allowed lateness: every batch
-    publishes corrected counts for the windows it touched; rows later than the
-    allowance go to a side output. Returns the published firings."""
+    publishes corrected counts for the windows it touched; clicks later than the
+    allowance go to a side output. Returns the published counts."""
     paths = StreamPaths.fresh(spark, "allowed_lateness_stream")
     return ordered.lateness_router(spark, stream_source(spark, root, "url_visits"), paths,
-                                   delay_ms=5000, lateness_ms=5000)
+                                   delay_ms=5000, lateness_ms=5000)[0]
+
+
+END = dt.datetime(2100, 1, 1, tzinfo=dt.timezone.utc)
+LATENESS = "12 hours"  # how far behind the newest event a row may arrive
+
+
+def _to_the_end(spark: SparkSession, root: str, table: str, end_row: dict, start) -> None:
+    """Run ``start(stream)`` over ``table``, then again, from the same checkpoint, over one
+    more row far in the future. That row moves the watermark past every window and
+    deadline, as new data would on a live feed; it has a key of its own and its own window
+    never closes, so no output holds it."""
+    rows = read_table(spark, root, table)
+    closing = run_dir(spark, f"end_of_{table}")
+    rows.limit(0).write.parquet(closing)
+    for last in (False, True):
+        if last:
+            row = dict.fromkeys(rows.columns) | {"seq": (1 << 63) - 1} | end_row
+            spark.createDataFrame([tuple(row.values())], rows.schema).write.mode("append").parquet(closing)
+        start(stream_source(spark, root, table).unionByName(spark.readStream.schema(rows.schema).parquet(closing)))
+
+
+def url_views_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Views per URL in 5-second windows of arrival time, each written once it closes."""
+    paths = StreamPaths.fresh(spark, "url_views_stream")
+    _to_the_end(spark, root, "url_visits", {"user_name": "", "url": "", "ts": END, "ingest_ts": END},
+                lambda s: jobs.url_views(s, paths.output(), paths.checkpoint, delay="1 hour"))
+    return spark.read.parquet(paths.output())
+
+
+def unique_visitors_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly unique visitors, with hours closed by a watermark without delay."""
+    paths = StreamPaths.fresh(spark, "unique_visitors_stream")
+    _to_the_end(spark, root, "user_behavior", {"behavior": "pv", "ts_sec": int(END.timestamp())},
+                lambda s: jobs.unique_visitors(s, paths.output(), paths.checkpoint))
+    return spark.read.parquet(paths.output()).select("window_start", "window_end", "uv")
+
+
+def _keyed(spark: SparkSession, root: str, table: str, end_row: dict, job: keyed.KeyedJob, name: str,
+           route: F.Column | None = None) -> DataFrame:
+    paths = StreamPaths.fresh(spark, name)
+    _to_the_end(spark, root, table, end_row,
+                lambda s: jobs.keyed_stream(s, job, paths.output(), paths.checkpoint, LATENESS, route))
+    return spark.read.parquet(paths.output()).select(*job.output_schema_names())
+
+
+def reconciliation_stream(spark: SparkSession, root: str) -> DataFrame:
+    """App and wallet payments paired as they arrive; what stays unpaired goes to a side output."""
+    route = F.when(F.col("status") == "matched", "main").otherwise("side")
+    return _keyed(spark, root, "payment_feed", {"order_id": "", "feed": "app", "ts": END}, keyed.RECONCILE,
+                  "reconciliation_stream", route)
+
+
+def order_timeout_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Orders paid within 5 seconds of creation; timeouts and broken attempts go to their own outputs."""
+    route = F.when(F.col("status") == "timeout", "timeout").when(F.col("status") == "matched", "main").otherwise("broken")
+    return _keyed(spark, root, "order_events", {"order_id": "", "event_type": "end", "ts": END, "ingest_ts": END},
+                  keyed.ORDER_TIMEOUT, "order_timeout_stream", route)
+
+
+def rising_alert_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Alerts for sensors whose temperature rises and then does not fall for a second."""
+    return _keyed(spark, root, "sensor_readings", {"sensor_id": "", "ts": END, "ingest_ts": END, "temperature": 0.0},
+                  keyed.RISING_ALERT, "rising_alert_stream")
+
+
+def login_failure_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Three failed logins of one user in a row."""
+    return _keyed(spark, root, "login_events", {"user_id": -1, "outcome": "end", "ts": END}, keyed.FAILED_LOGINS,
+                  "login_failure_stream")
+
+
+def throttled_mean_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Each source's all-time mean, at most once per 10 seconds of event time."""
+    return _keyed(spark, root, "number_feed", {"source": "", "v": 0, "ts": END}, keyed.THROTTLED_MEAN,
+                  "throttled_mean_stream")
+
+
+def early_window_stream(spark: SparkSession, root: str, url: str = "/index") -> DataFrame:
+    """The running count of one URL's views at every whole second of each 10-second window."""
+    paths = StreamPaths.fresh(spark, "early_window_stream")
+    _to_the_end(spark, root, "url_visits", {"user_name": "", "url": url, "ts": END, "ingest_ts": END},
+                lambda s: jobs.early_window_counts(s, url, paths.output(), paths.checkpoint, LATENESS))
+    return spark.read.parquet(paths.output()).select(*keyed.EARLY_WINDOW.output_schema_names())
 
 
 # Reference SQL (DuckDB): once a run has consumed everything, each live job's

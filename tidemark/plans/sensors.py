@@ -31,7 +31,7 @@ def sensor_rising_alert(spark: SparkSession, root: str) -> DataFrame:
 
 def rising_alerts_daily(spark: SparkSession, root: str) -> DataFrame:
     """Rising-temperature alerts per sensor and UTC day of the alert."""
-    return (alerts(spark, root).groupBy("sensor_id", F.to_date("alert_ts").alias("day"))
+    return (alerts(spark, root).groupBy("sensor_id", F.date_from_unix_date(F.floor(F.unix_seconds("alert_ts") / 86_400).cast("int")).alias("day"))
             .agg(F.count(F.lit(1)).alias("alerts")))
 
 

@@ -43,6 +43,6 @@ def stream_source(spark: SparkSession, root: str, name: str, max_files_per_trigg
     return stream_table(spark, table_path(root, name), max_files_per_trigger)
 
 
-def distinct_rows(df: DataFrame, key: str = "seq") -> DataFrame:
-    """Collapse redelivered copies: rows that share ``key`` are one row."""
-    return df.dropDuplicates([key])
+def distinct_rows(df: DataFrame) -> DataFrame:
+    """Collapse redelivered copies, which are equal in every column, by hashing."""
+    return df.distinct()

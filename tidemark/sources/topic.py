@@ -34,9 +34,15 @@ def kafka_topic(spark: SparkSession, servers: str, topic: str, group: str | None
               .option("subscribe", topic).option("startingOffsets", starting))
     if group:
         reader = reader.option("kafka.group.id", group)
-    return reader.load().select(
-        F.col("partition").alias("kpartition"), F.col("offset").alias("koffset"),
-        F.col("timestamp").alias("ktimestamp"), F.col("value").cast("string").alias("value"))
+    return from_kafka(reader.load())
+
+
+def from_kafka(records: DataFrame) -> DataFrame:
+    """The connector's records as a message log, as every topic job reads it."""
+    return records.select(
+        "topic", F.col("partition").alias("kpartition"), F.col("offset").alias("koffset"),
+        F.col("timestamp").alias("ktimestamp"), F.col("key").cast("string").alias("key"),
+        F.col("value").cast("string").alias("value"))
 
 
 def _parse(messages: DataFrame, sep: str, n_fields: int, names: list[str]) -> DataFrame:

@@ -5,8 +5,9 @@ buffers its rows in state and drains them in (ts, seq) order once the watermark
 has passed them: rows behind the watermark are dropped by Spark, so a buffered
 row with ``ts < watermark`` can no longer be preceded by a new one. Timers are
 deadlines kept by the machine and fire when the watermark (or the next drained
-row) is past them; a row exactly at a deadline is handled first. A key's state
-is removed as soon as it has no buffered rows and nothing armed.
+row) is past them; a row exactly at a deadline is handled first. A key's state is
+removed only when it has no buffered rows and its machine remembers nothing that a
+later row could need: a previous reading or an all-time sum outlives any pause.
 
 The machines follow the same rules as the batch operators, so once the whole
 input is read and the watermark has passed every deadline the stream's output
@@ -48,6 +49,10 @@ class Machine:
     def deadline(self) -> int | None:
         return None
 
+    def remembers(self) -> bool:
+        """Whether a later row's outcome can depend on what was seen so far."""
+        return any(v is not None for v in self.dump().values())
+
 
 def _us(ts) -> int:
     return int(pd.Timestamp(ts).value // 1000)
@@ -248,6 +253,9 @@ class EarlyWindow(Machine):
     def deadline(self):
         return self.next
 
+    def remembers(self):
+        return self.next is not None
+
 
 @dataclass(frozen=True)
 class KeyedJob:
@@ -287,11 +295,12 @@ class KeyedJob:
                 done = [r["t"], r["seq"]]
             out += machine.advance(wm)
             wake = [t for t in ([buffer[0]["t"]] if buffer else []) + [machine.deadline()] if t is not None]
-            if wake:
+            if wake or machine.remembers():
                 state.update((json.dumps(buffer), json.dumps({**machine.dump(), "_done": done})))
-                state.setTimeoutTimestamp(max(min(wake) // 1000, state.getCurrentWatermarkMs()))
-            else:
+            elif state.exists:
                 state.remove()
+            if wake:
+                state.setTimeoutTimestamp(max(min(wake) // 1000, state.getCurrentWatermarkMs()))
             # object columns keep 64-bit ids exact even when some are null
             yield pd.DataFrame(out, columns=columns, dtype=object)
 

@@ -4,8 +4,8 @@ These run as ``foreachBatch`` jobs over batch operators. Each keeps its state in
 one versioned table (``sinks.snapshot``): batch ``b`` computes state version
 ``b + 1`` from version ``b`` and writes its outputs into folders named after the
 batch, overwriting them on a replay, so a restarted job neither loses nor repeats
-anything. Outputs that wait for more input are published by ``flush`` once a
-bounded run has consumed everything.
+anything. What more input could still change is kept apart, in a folder that each
+run overwrites, and joins the result when a run ends.
 """
 
 from __future__ import annotations
@@ -13,12 +13,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.time import plus_ms
 from tidemark.operators import ranking
 from tidemark.operators.joins import as_of_semi_join
+from tidemark.operators.lateness import beyond_lateness
 from tidemark.operators.scan import Agg, prefix_aggregate
 from tidemark.operators.windows import with_window
 from tidemark.sinks.snapshot import VersionedTable
+from tidemark.sinks.tables import materialize
 from tidemark.sources import topic as topics
 from tidemark.streaming.runner import StreamPaths, run_available
 
@@ -77,10 +78,15 @@ def hot_items_topic(spark: SparkSession, messages: DataFrame, paths: StreamPaths
         state.commit(remaining.unionByName(marker), version)
 
     run_available(messages.writeStream.option("checkpointLocation", paths.checkpoint).foreachBatch(process))
-    # End of a bounded run: every window still open is final.
-    last = state.read()
-    _publish(_top(last.where(F.col("kind") == "count"), n), out, "final")
-    return spark.read.parquet(out).select("window_start", "window_end", "rank", "item_id", "views")
+    # Windows still open are as they stand; the next run counts on and publishes them once.
+    still_open = _provisional(spark, _top(state.read().where(F.col("kind") == "count"), n), paths)
+    return spark.read.schema(still_open.schema).parquet(out).select(*still_open.columns).unionByName(still_open)
+
+
+def _provisional(spark: SparkSession, df: DataFrame, paths: StreamPaths) -> DataFrame:
+    """``df`` written over what the last run left open."""
+    df.write.mode("overwrite").parquet(paths.output("open"))
+    return spark.read.schema(df.schema).parquet(paths.output("open"))
 
 
 def _top(counts: DataFrame, n: int) -> DataFrame:
@@ -92,14 +98,14 @@ _CONTROL_STATE = "kind string, seq bigint, user_name string, url string, ts time
 
 
 def control_filter(spark: SparkSession, clicks: DataFrame, controls: DataFrame, paths: StreamPaths,
-                   delay_ms: int = 3_600_000) -> DataFrame:
+                   delay_ms: int | None = None) -> DataFrame:
     """Clicks whose URL equals the control value holding at their time, with both
     feeds read as streams.
 
-    A click is decided once the controls' high-water mark is more than ``delay_ms``
-    past it (no control may arrive later than that behind); until then it waits in
-    the state. The end of a bounded run decides the rest, so the result does not
-    depend on which feed's rows arrive first.
+    A control may arrive at any time, so clicks wait in the state and every run's end
+    judges them by the controls known by then; the order of arrival changes nothing.
+    Where controls are known to be at most ``delay_ms`` behind each other, naming it
+    lets a click be decided for good, and leave the state, once they are that far past it.
     """
     tagged = clicks.select(F.lit("click").alias("kind"), "seq", "user_name", "url", "ts").unionByName(
         controls.select(F.lit("control").alias("kind"), "seq", F.lit(None).cast("string").alias("user_name"),
@@ -120,7 +126,7 @@ def control_filter(spark: SparkSession, clicks: DataFrame, controls: DataFrame,
         known = both.where(F.col("kind") == "control")
         hw = known.agg(F.max("ts")).first()[0]
         pending = both.where((F.col("kind") == "click") & F.col("url").isNotNull())
-        if hw is not None:
+        if hw is not None and delay_ms is not None:
             ready = F.unix_micros("ts") < F.unix_micros(F.lit(hw)) - F.lit(delay_ms * 1000)
             _publish(decide(pending.where(ready), known), out, str(batch_id))
             pending = pending.where(~ready)
@@ -128,26 +134,34 @@ def control_filter(spark: SparkSession, clicks: DataFrame, controls: DataFrame,
 
     run_available(tagged.writeStream.option("checkpointLocation", paths.checkpoint).foreachBatch(process))
     last = state.read()
-    _publish(decide(last.where(F.col("kind") == "click"), last.where(F.col("kind") == "control")), out, "final")
-    return spark.read.parquet(out).dropDuplicates(["seq"]).select("seq", "user_name", "url", "ts")
+    waiting = _provisional(spark, decide(last.where(F.col("kind") == "click"), last.where(F.col("kind") == "control")).select(
+        "seq", "user_name", "url", "ts"), paths)
+    if delay_ms is None:
+        return waiting
+    return spark.read.schema(waiting.schema).parquet(out).unionByName(waiting).dropDuplicates(["seq"])
 
 
-_LATE_STATE = "kind string, url string, window_start timestamp, window_end timestamp, n bigint, hw timestamp"
+_LATE_STATE = "kind string, url string, window_start timestamp, window_end timestamp, n bigint, high bigint, seq bigint"
 
 
 def lateness_router(spark: SparkSession, clicks: DataFrame, paths: StreamPaths, delay_ms: int,
-                    lateness_ms: int | None) -> DataFrame:
-    """Classify clicks against the stream's watermark, batch by batch.
-
-    The watermark during a batch is the largest event time of earlier batches
-    minus ``delay_ms`` and 1 ms. Without ``lateness_ms``, rows behind it are
-    diverted; with it, rows whose 5-second window closed more than ``lateness_ms``
-    ago are diverted and the others update their window. Each batch publishes the
-    new totals of the windows it changed (one firing per window and batch).
-    Returns the final counts without ``lateness_ms``, the firings with it.
+                    lateness_ms: int | None) -> tuple[DataFrame, DataFrame]:
+    """Divert late clicks and count the others in 5-second windows, as clicks arrive.
+
+    The watermark that a click meets is the largest event time of the clicks before it in
+    arrival order (``seq``), minus ``delay_ms`` and 1 ms. Without ``lateness_ms``, clicks
+    behind it are diverted; with it, those whose window closed more than ``lateness_ms``
+    ago. Within a batch that maximum is a bucketed prefix scan; across batches the state
+    carries it and the last ``seq``, so copies that come again later are dropped, and how
+    clicks are split into batches changes no decision. A window leaves the state once no
+    click can count in it any more.
+
+    Returns the counts and the diverted clicks. Without ``lateness_ms`` there is one count
+    per window; with it, one per window and batch that changed it.
     """
     state = VersionedTable(spark, paths.output("state"), spark.createDataFrame([], _LATE_STATE).schema)
-    side, firings = paths.output("late"), paths.output("firings")
+    side, out = paths.output("late"), paths.output("counts")
+    key = ["url", "window_start", "window_end"]
 
     def process(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
@@ -155,34 +169,36 @@ def lateness_router(spark: SparkSession, clicks: DataFrame, paths: StreamPaths,
         if latest is not None and latest >= version:
             return
         current = state.read(latest)
-        hw_row = current.where(F.col("kind") == "hw").select("hw").first()
-        hw = None if hw_row is None else hw_row[0]
-        rows = with_window(batch.where(F.col("url").isNotNull()).dropDuplicates(["seq"])
-                           .select("seq", "url", "ts"), "ts", "5 seconds")
-        wm = plus_ms(F.lit(hw).cast("timestamp"), -(delay_ms + 1))
-        if lateness_ms is None:
-            late = wm.isNotNull() & (F.col("ts") < wm)
-        else:
-            late = wm.isNotNull() & (plus_ms(F.col("window_end"), lateness_ms - 1) <= wm)
-        classified = rows.withColumn("_late", F.coalesce(late, F.lit(False)))
-        _publish(classified.where("_late").drop("_late").withColumn("wm", wm), side, str(batch_id))
-        fresh = (classified.where(~F.col("_late")).groupBy("url", "window_start", "window_end")
-                 .agg(F.count(F.lit(1)).alias("n")))
-        counts = current.where(F.col("kind") == "count").select("url", "window_start", "window_end", "n")
-        merged = counts.unionByName(fresh).groupBy("url", "window_start", "window_end").agg(F.sum("n").alias("n"))
-        changed = merged.join(fresh.select("url", "window_start"), ["url", "window_start"], "left_semi")
-        _publish(changed.withColumn("batch", F.lit(batch_id)), firings, str(batch_id))
-        batch_hw = batch.agg(F.max("ts")).first()[0]
-        new_hw = max(t for t in (hw, batch_hw) if t is not None) if (hw or batch_hw) else None
-        marker = spark.createDataFrame([("hw", None, None, None, None, new_hw)], _LATE_STATE)
-        state.commit(merged.select(F.lit("count").alias("kind"), "*", F.lit(None).cast("timestamp").alias("hw"))
-                     .unionByName(marker), version)
+        high, last_seq = current.where("kind = 'high'").select("high", "seq").first() or (None, None)
+        rows = batch.where(F.col("url").isNotNull()).select("seq", "url", "ts")
+        if last_seq is not None:
+            rows = rows.where(F.col("seq") > last_seq)
+        seen = prefix_aggregate(rows, ["seq"], [Agg("_m", "max", F.unix_micros("ts"))], strict=True, dedup=True)
+        met = F.greatest(F.col("_m"), F.lit(high).cast("bigint"))
+        seen = with_window(seen.withColumn("wm", F.timestamp_micros(met - (delay_ms + 1) * 1000)), "ts", "5 seconds")
+        late = (F.col("ts") < F.col("wm")) if lateness_ms is None else beyond_lateness(F.col("window_end"), F.col("wm"), lateness_ms)
+        judged = materialize(spark, seen.select(*key, "seq", "ts", "wm", F.coalesce(late, F.lit(False)).alias("_late")), "judged_clicks")
+        _publish(judged.where("_late").select("seq", "url", "ts", "wm", "window_start"), side, str(batch_id))
+        fresh = judged.where("NOT _late").groupBy(*key).agg(F.count(F.lit(1)).alias("n"), F.lit(True).alias("_new"))
+        counts = current.where("kind = 'count'").select(*key, "n", F.lit(False).alias("_new"))
+        merged = counts.unionByName(fresh).groupBy(*key).agg(F.sum("n").alias("n"), F.max("_new").alias("_new"))
+        newest, newest_seq = rows.agg(F.max(F.unix_micros("ts")), F.max("seq")).first()
+        high = max((v for v in (high, newest) if v is not None), default=None)
+        wm = F.timestamp_micros(F.lit(high).cast("bigint") - (delay_ms + 1) * 1000)
+        closed = F.coalesce(beyond_lateness(F.col("window_end"), wm, lateness_ms or 0), F.lit(False))
+        _publish(merged.where(closed if lateness_ms is None else F.col("_new")).select(*key, F.lit(batch_id).alias("batch"), "n"),
+                 out, str(batch_id))
+        marker = spark.createDataFrame([("high", None, None, None, None, high, newest_seq if newest_seq is not None else last_seq)],
+                                       _LATE_STATE)
+        state.commit(merged.where(~closed).select(F.lit("count").alias("kind"), *key, "n", F.lit(None).cast("bigint").alias("high"),
+                                                  F.lit(None).cast("bigint").alias("seq")).unionByName(marker), version)
 
     run_available(clicks.writeStream.option("checkpointLocation", paths.checkpoint).foreachBatch(process))
+    counted = spark.read.schema("url string, window_start timestamp, window_end timestamp, batch int, n bigint").parquet(out)
     if lateness_ms is None:
-        return (state.read().where(F.col("kind") == "count")
-                .select("url", "window_start", "window_end", F.col("n").cast("bigint")))
-    return spark.read.parquet(firings).select("url", "window_start", "window_end", "batch", "n")
+        still_open = _provisional(spark, state.read().where("kind = 'count'").select(*key, "n"), paths)
+        counted = counted.select(*key, "n").unionByName(still_open)
+    return counted, spark.read.schema("seq bigint, url string, ts timestamp, wm timestamp, window_start timestamp").parquet(side)
 
 
 _WM_STATE = "left_max bigint, right_max bigint, last_seq bigint"
