@@ -22,6 +22,7 @@ from tidemark.operators.windows import sliding_counts, with_window
 from tidemark.sinks.tables import materialize, write_routes
 from tidemark.sources.tables import read_table
 
+FUNNEL = ["viewers", "carters", "buyers"]
 BEHAVIORS = ["pv", "cart", "fav", "buy"]  # the known behaviour types, compared exactly
 
 
@@ -88,6 +89,25 @@ def item_views_sliding(spark: SparkSession, root: str) -> DataFrame:
     return sliding_counts(views, ["item_id"], F.col("ts_sec")).select("item_id", "views", "window_start", "window_end")
 
 
+def category_funnel_report(spark: SparkSession, root: str) -> DataFrame:
+    """Users who viewed each category, of those who then put something from it into the
+    cart, and of those who then bought from it. A step counts from the same second on."""
+    log = read_table(spark, root, "user_behavior").select("user_id", "category_id", "behavior", "ts_sec").dropna()
+    key = ["user_id", "category_id"]
+
+    def first(behavior: str, after: DataFrame | None = None) -> DataFrame:
+        rows = log.where(F.col("behavior") == behavior)
+        if after is not None:
+            rows = rows.join(after.withColumnRenamed("at", "_from"), key).where(F.col("ts_sec") >= F.col("_from"))
+        return rows.groupBy(*key).agg(F.min("ts_sec").alias("at"))
+
+    views = first("pv")
+    carts = first("cart", views)
+    steps = [frame.select("category_id", *[F.lit(int(i == k)).alias(name) for i, name in enumerate(FUNNEL)])
+             for k, frame in enumerate((views, carts, first("buy", carts)))]
+    return steps[0].unionAll(steps[1]).unionAll(steps[2]).groupBy("category_id").agg(*[F.sum(c).alias(c) for c in FUNNEL])
+
+
 def _hourly_views(spark: SparkSession, root: str) -> DataFrame:
     views = page_views(read_table(spark, root, "user_behavior")).select("seq", "user_id", "ts_sec", "ts")
     return counted_in_window(views, "1 hour")
@@ -236,3 +256,13 @@ FILTER_BEHAVIOR_SQL = "SELECT * FROM user_behavior WHERE behavior = 'pv'"
 ROUTE_BY_BEHAVIOR_SQL = """
 SELECT seq, CASE WHEN behavior IN ('pv', 'cart', 'fav', 'buy') THEN behavior ELSE 'invalid' END AS route
 FROM user_behavior"""
+
+CATEGORY_FUNNEL_REPORT_SQL = """
+WITH b AS (SELECT * FROM user_behavior WHERE user_id IS NOT NULL AND category_id IS NOT NULL AND ts_sec IS NOT NULL),
+v AS (SELECT user_id, category_id, min(ts_sec) AS t FROM b WHERE behavior = 'pv' GROUP BY ALL),
+c AS (SELECT b.user_id, b.category_id, min(ts_sec) AS t FROM b JOIN v USING (user_id, category_id)
+      WHERE behavior = 'cart' AND ts_sec >= t GROUP BY ALL),
+p AS (SELECT DISTINCT b.user_id, b.category_id FROM b JOIN c USING (user_id, category_id)
+      WHERE behavior = 'buy' AND ts_sec >= t)
+SELECT category_id, count(*) AS viewers, count(c.user_id) AS carters, count(p.user_id) AS buyers
+FROM v LEFT JOIN c USING (user_id, category_id) LEFT JOIN p USING (user_id, category_id) GROUP BY category_id"""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tidemark.plans import clicks as _clicks
 from tidemark.plans import feeds as _feeds
+from tidemark.plans import logins as _logins
 from tidemark.plans import orders as _orders
 from tidemark.plans import text as _text
 from tidemark.session import run_dir
@@ -189,6 +190,25 @@ def login_failure_stream(spark: SparkSession, root: str) -> DataFrame:
                   "login_failure_stream")
 
 
+def login_failure_runs_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Three failed logins of one user in a row, with their times as a list."""
+    return login_failure_stream(spark, root).select(
+        "user_id", "first_seq", F.array("first_ts", "second_ts", "third_ts").alias("fail_times"))
+
+
+def running_totals_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Running sum, mean, maximum and minimum of each source's numbers as they arrive."""
+    paths = StreamPaths.fresh(spark, "running_totals_stream")
+    return ordered.running_totals(spark, stream_source(spark, root, "number_feed"), paths)
+
+
+def event_time_followup_stream(spark: SparkSession, root: str) -> DataFrame:
+    """One follow-up per key and time, 9,999 ms after each valid tick, as ticks arrive."""
+    paths = StreamPaths.fresh(spark, "event_time_followup_stream")
+    jobs.followups(stream_source(spark, root, "feed_messages"), _feeds.TICKS_TOPIC, 9_999, paths.output(), paths.checkpoint)
+    return spark.read.parquet(paths.output()).select("key", "fire_ts")
+
+
 def throttled_mean_stream(spark: SparkSession, root: str) -> DataFrame:
     """Each source's all-time mean, at most once per 10 seconds of event time."""
     return _keyed(spark, root, "number_feed", {"source": "", "v": 0, "ts": END}, keyed.THROTTLED_MEAN,
@@ -249,3 +269,12 @@ r AS (SELECT *, row_number() OVER (PARTITION BY ws ORDER BY views DESC, item_id)
 SELECT to_timestamp(ws) AS window_start, to_timestamp(ws + 3600) AS window_end, CAST(rank AS INTEGER) AS rank,
        item_id, views
 FROM r WHERE rank <= 3"""
+
+LOGIN_FAILURE_RUNS_STREAM_SQL = _logins.LOGIN_FAILURE_RUNS_SQL
+
+EVENT_TIME_FOLLOWUP_STREAM_SQL = _feeds.EVENT_TIME_FOLLOWUP_SQL
+
+RUNNING_TOTALS_STREAM_SQL = """
+SELECT seq, source, CAST(sum(v) OVER w AS BIGINT) AS running_sum, CAST(sum(v) OVER w // count(v) OVER w AS BIGINT) AS running_mean,
+       max(v) OVER w AS running_max, min(v) OVER w AS running_min
+FROM number_feed WINDOW w AS (PARTITION BY source ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""

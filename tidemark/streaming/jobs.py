@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.numbers import seconds_to_timestamp
 from tidemark.functions.text import tokens
+from tidemark.functions.time import plus_ms
 from tidemark.sinks.snapshot import VersionedTable
 from tidemark.sources import topic as topics
 from tidemark.streaming import keyed
@@ -194,3 +195,12 @@ def early_window_counts(clicks: DataFrame, url: str, out: str, checkpoint: str,
             .withColumn("window_us", window_us)
             .withColumn("window_key", F.concat_ws("|", F.col("url"), F.col("window_us").cast("string"))))
     keyed_stream(rows, keyed.EARLY_WINDOW, out, checkpoint, delay)
+
+
+def followups(messages: DataFrame, topic: str, delay_ms: int, out: str, checkpoint: str) -> None:
+    """One follow-up per key and time, ``delay_ms`` after each valid keyed message. A
+    message may come again at any time, so the follow-ups given are remembered for good:
+    state grows with their number and is spread over the shuffle partitions."""
+    ticks = topics.valid(topics.parse_keyed_line(topics.topic_frame(messages, topic)), ["key", "ts"])
+    due = ticks.where(F.col("ts").isNotNull()).select("key", plus_ms(F.col("ts"), delay_ms).alias("fire_ts")).dropDuplicates()
+    run_available(due.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint), out)

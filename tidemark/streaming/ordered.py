@@ -80,7 +80,7 @@ def hot_items_topic(spark: SparkSession, messages: DataFrame, paths: StreamPaths
     run_available(messages.writeStream.option("checkpointLocation", paths.checkpoint).foreachBatch(process))
     # Windows still open are as they stand; the next run counts on and publishes them once.
     still_open = _provisional(spark, _top(state.read().where(F.col("kind") == "count"), n), paths)
-    return spark.read.schema(still_open.schema).parquet(out).select(*still_open.columns).unionByName(still_open)
+    return _published(spark, out, still_open.schema).unionByName(still_open)
 
 
 def _provisional(spark: SparkSession, df: DataFrame, paths: StreamPaths) -> DataFrame:
@@ -89,6 +89,11 @@ def _provisional(spark: SparkSession, df: DataFrame, paths: StreamPaths) -> Data
     return spark.read.schema(df.schema).parquet(paths.output("open"))
 
 
+def _published(spark: SparkSession, out: str, schema) -> DataFrame:
+    """What all batches have published so far."""
+    return spark.read.schema(schema).parquet(out).drop("part")
+
+
 def _top(counts: DataFrame, n: int) -> DataFrame:
     ranked = ranking.top_n(counts, ["window_start", "window_end"], [F.col("views").desc(), F.col("item_id").asc()], n)
     return ranked.select("window_start", "window_end", "rank", "item_id", F.col("views").cast("bigint"))
@@ -138,7 +143,7 @@ def control_filter(spark: SparkSession, clicks: DataFrame, controls: DataFrame,
         "seq", "user_name", "url", "ts"), paths)
     if delay_ms is None:
         return waiting
-    return spark.read.schema(waiting.schema).parquet(out).unionByName(waiting).dropDuplicates(["seq"])
+    return _published(spark, out, waiting.schema).unionByName(waiting).dropDuplicates(["seq"])
 
 
 _LATE_STATE = "kind string, url string, window_start timestamp, window_end timestamp, n bigint, high bigint, seq bigint"
@@ -194,11 +199,11 @@ def lateness_router(spark: SparkSession, clicks: DataFrame, paths: StreamPaths,
                                                   F.lit(None).cast("bigint").alias("seq")).unionByName(marker), version)
 
     run_available(clicks.writeStream.option("checkpointLocation", paths.checkpoint).foreachBatch(process))
-    counted = spark.read.schema("url string, window_start timestamp, window_end timestamp, batch int, n bigint").parquet(out)
+    counted = _published(spark, out, "url string, window_start timestamp, window_end timestamp, batch int, n bigint")
     if lateness_ms is None:
         still_open = _provisional(spark, state.read().where("kind = 'count'").select(*key, "n"), paths)
         counted = counted.select(*key, "n").unionByName(still_open)
-    return counted, spark.read.schema("seq bigint, url string, ts timestamp, wm timestamp, window_start timestamp").parquet(side)
+    return counted, _published(spark, side, "seq bigint, url string, ts timestamp, wm timestamp, window_start timestamp")
 
 
 _WM_STATE = "left_max bigint, right_max bigint, last_seq bigint"
@@ -248,3 +253,40 @@ def merged_watermark(spark: SparkSession, rows: DataFrame, paths: StreamPaths, l
 
     run_available(rows.writeStream.option("checkpointLocation", paths.checkpoint).foreachBatch(process))
     return spark.read.parquet(out).select("seq", "feed", "order_id", "ts", "wm")
+
+
+_TOTAL_STATE = "source string, last_seq bigint, total bigint, n bigint, most int, least int"
+
+
+def running_totals(spark: SparkSession, rows: DataFrame, paths: StreamPaths, start=run_available) -> DataFrame:
+    """Running sum, truncated mean, maximum and minimum per source, one row per input row.
+
+    Rows count in ``seq`` order, in which a source's rows arrive. Within a batch the totals
+    come from a bucketed prefix scan; across batches the state carries each source's, so a
+    stopped job resumes with what it had reached. ``start`` may be ``keep_running``.
+    """
+    state = VersionedTable(spark, paths.output("state"), spark.createDataFrame([], _TOTAL_STATE).schema)
+    out = paths.output("rows")
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        latest = state.latest()
+        if latest is not None and latest > batch_id:
+            return
+        v = F.col("v").cast("bigint")
+        seen = prefix_aggregate(batch.select("seq", "source", "v"), ["seq"], [
+            Agg("_sum", "sum", v), Agg("_n", "count", v), Agg("_max", "max", F.col("v")), Agg("_min", "min", F.col("v"))], keys=["source"])
+        before = state.read(latest)
+        both = seen.join(before, "source", "left").where(F.col("last_seq").isNull() | (F.col("seq") > F.col("last_seq")))
+        n = F.coalesce("n", F.lit(0)) + F.col("_n")
+        total = F.when(n > 0, F.coalesce("total", F.lit(0)) + F.coalesce("_sum", F.lit(0)))
+        now = materialize(spark, both.select("seq", "source", total.alias("total"), n.alias("n"), F.greatest("most", "_max").alias("most"),
+                                             F.least("least", "_min").alias("least")), "running_totals")
+        mean = F.when(F.col("n") > 0, F.expr("total div n"))
+        _publish(now.select("seq", "source", F.col("total").alias("running_sum"), mean.alias("running_mean"),
+                            F.col("most").alias("running_max"), F.col("least").alias("running_min")), out, str(batch_id))
+        last = now.groupBy("source").agg(F.max(F.struct(F.col("seq").alias("last_seq"), "total", "n", "most", "least")).alias("_s")).select(
+            "source", "_s.*")
+        state.commit(before.join(last, "source", "left_anti").unionByName(last), batch_id + 1)
+
+    start(rows.writeStream.option("checkpointLocation", paths.checkpoint).foreachBatch(process))
+    return _published(spark, out, "seq bigint, source string, running_sum bigint, running_mean bigint, running_max int, running_min int")

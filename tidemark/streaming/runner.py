@@ -31,6 +31,12 @@ class StreamPaths:
         return StreamPaths(run_dir(spark, job))
 
 
+def keep_running(writer: DataStreamWriter, path: str | None = None, every: str = "10 seconds") -> StreamingQuery:
+    """Start a query that takes in new rows until it is stopped."""
+    writer = writer.trigger(processingTime=every)
+    return writer.start(path) if path else writer.start()
+
+
 def run_available(writer: DataStreamWriter, path: str | None = None) -> StreamingQuery:
     """Run a query over everything available now, then stop."""
     writer = writer.trigger(availableNow=True)
