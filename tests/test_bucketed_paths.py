@@ -65,3 +65,11 @@ def test_plan_follows_the_largest_key(spark, limit, whole):
     finally:
         spark.conf.unset(WHOLE_KEY_ROWS_CONF)
     assert got == {("hot", i): i + 1 for i in range(100)} | {(f"k{i}", i): 1 for i in range(10)}
+
+
+def test_a_stray_value_does_not_crowd_the_others(spark):
+    """Ten thousand rows within a second and one half a century before: no bucket holds most rows."""
+    df = spark.range(10_000).selectExpr("id + 1700000000000000 AS v").union(spark.createDataFrame([(0,)], "v long"))
+    grid = plan_buckets(df, F.col("v"), rows_per_bucket=1000)
+    sizes = [r["count"] for r in df.groupBy(grid.bucket(F.col("v"))).count().collect()]
+    assert len(sizes) >= 8 and max(sizes) < 2_500

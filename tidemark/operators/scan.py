@@ -65,7 +65,8 @@ class BucketGrid:
     whole_keys: bool = False  # every key fits one task: keyed scans use one window per key
 
     def bucket(self, order_value: Column) -> Column:
-        return F.floor((order_value - F.lit(self.lo)) / F.lit(self.width)).cast("bigint")
+        bucket = F.floor((order_value - F.lit(self.lo)) / F.lit(self.width)).cast("bigint")
+        return F.greatest(F.lit(0), F.least(F.lit(self.buckets - 1), bucket))  # outliers go to the ends
 
 
 def _as_long(df: DataFrame, name: str) -> Column:
@@ -78,21 +79,17 @@ def _as_long(df: DataFrame, name: str) -> Column:
 def plan_buckets(df: DataFrame, bucket_value: Column, rows_per_bucket: int = ROWS_PER_BUCKET,
                  min_buckets: int | None = None, keys: list[str] | None = None) -> BucketGrid:
     """Equal-width ranges of ``bucket_value`` holding about ``rows_per_bucket`` rows
-    each. With ``keys``, the grid is marked ``whole_keys`` when no key has more
+    each, cut between its 0.1 and 99.9 percentiles, so that a few stray values don't
+    stretch the ranges until all others share one. With ``keys``, the grid is marked ``whole_keys`` when no key has more
     rows than ``whole_key_rows``."""
     if keys:
-        per_key = df.groupBy(*keys).agg(F.min(bucket_value).alias("lo"), F.max(bucket_value).alias("hi"),
-                                        F.count(bucket_value).alias("n"), F.count(F.lit(1)).alias("rows"))
-        stats = per_key.agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"), F.sum("n").alias("n"),
-                            F.max("rows").alias("largest")).first()
-        if stats["largest"] is None or stats["largest"] <= whole_key_rows(df.sparkSession):
-            return BucketGrid(stats["lo"] or 0, 1, 1, whole_keys=True)
-    else:
-        stats = df.agg(F.min(bucket_value).alias("lo"), F.max(bucket_value).alias("hi"),
-                       F.count(bucket_value).alias("n")).first()
-    lo, hi, n = stats["lo"], stats["hi"], stats["n"]
-    if lo is None:
+        largest = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows")).agg(F.max("rows")).first()[0]
+        if largest is None or largest <= whole_key_rows(df.sparkSession):
+            return BucketGrid(0, 1, 1, whole_keys=True)
+    ends, n = df.agg(F.percentile_approx(bucket_value.cast("bigint"), [0.001, 0.999], 10_000), F.count(bucket_value)).first()
+    if not ends:
         return BucketGrid(0, 1, 1)
+    lo, hi = ends
     if min_buckets is None:
         # A few buckets per core keeps the hash placement of buckets balanced.
         min_buckets = 2 * df.sparkSession.sparkContext.defaultParallelism
