@@ -28,8 +28,9 @@ from tidemark.sources.tables import read_table
 
 SLOTS, BLOCK = 1 << 20, 1 << 14  # of the n-gram counts: hashed slots, and slots in one row
 FILTER_BITS = 24  # of the filters that pick rows before a shuffle
+SLICE = 6 << 20  # bytes of text whose n-grams are worked on at once
 PARTS = 8  # ranges that the suffix filter counts
-HUB_PASSES = 3
+HUB_PASSES = 2
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -88,7 +89,7 @@ def summarize(docs: DataFrame, n: int) -> DataFrame:
     def run(batches):
         counts = np.zeros(SLOTS, np.uint32)
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", SLICE):
                 grams, starts = gram_sets(part.column("text"), n)
                 counts += np.bincount(_slot(grams), minlength=SLOTS).astype(np.uint32)
                 ids = _set_ids(grams, starts)
@@ -126,7 +127,7 @@ def _prefix_rows(docs: DataFrame, n: int, percent: int, classes: np.ndarray) ->
     """The rarest n-grams of every set, as many as two sets that link must meet in."""
     def run(batches):
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", SLICE):
                 grams, starts = gram_sets(part.column("text"), n)
                 ids, size, row = _set_ids(grams, starts), np.diff(starts), row_of(starts)
                 order = np.lexsort((grams, classes[_slot(grams)], row))
@@ -160,7 +161,7 @@ def _whole_sets(docs: DataFrame, n: int, wanted: np.ndarray) -> DataFrame:
     """(set_id, grams) once for every set that ``wanted`` has; 32 bits of each n-gram."""
     def run(batches):
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", SLICE):
                 grams, starts = gram_sets(part.column("text"), n)
                 ids = _set_ids(grams, starts)
                 keep = np.flatnonzero(in_filter(wanted, ids) & (np.diff(starts) > 0))
@@ -233,7 +234,15 @@ def similar_documents(spark: SparkSession, docs: DataFrame, n: int = 5, percent:
         for batch in batches:
             yield batch.filter(pa.array(in_filter(shared, batch.column("gram").to_numpy())))
 
-    candidates = prefixes.mapInArrow(pick, prefixes.schema).distinct()
+    # What shares a bit of the filter by chance goes here, before any set is read for it,
+    # and so do n-grams that only two sets share, too unlike in size or place to link there.
+    picked = materialize(spark, prefixes.mapInArrow(pick, prefixes.schema).distinct(), "ngram_picked")
+    size, rest = F.col("size"), F.col("size") - F.col("place")
+    met = picked.groupBy("gram").agg(F.count("size").alias("_n"), F.sum(size).alias("_sum"), F.min(size).alias("_least"),
+                                     F.min(rest).alias("_rest")).where("_n > 1").where(
+        (F.col("_n") > 2) | (F.col("_least") * 100 >= (F.col("_sum") - F.col("_least")) * percent)
+        & (F.col("_rest") * (100 + percent) >= F.col("_sum") * percent))
+    candidates = picked.join(met, "gram", "left_semi")
     # An original shares its whole prefix with its edited copies; a copy has n-grams of its own.
     own = candidates.groupBy("set_id").agg((F.count("gram") * 16 / F.first(
         F.col("size") - F.ceil(F.col("size") * percent / 100) + 1)).cast("int").alias("central"))
@@ -260,7 +269,7 @@ def similar_documents(spark: SparkSession, docs: DataFrame, n: int = 5, percent:
         links = new if links is None else links.unionByName(new)
         found = connected_components(spark, links).toDF("set_id", "_found")
         if turn < HUB_PASSES:
-            labelled = materialize(spark, candidates.join(found, "set_id", "left").withColumn(
+            labelled = materialize(spark, candidates.join(broadcast_if_small(found), "set_id", "left").withColumn(
                 "component", F.coalesce("_found", "set_id")).drop("_found"), "ngram_labelled")
     members = summary.where("block IS NULL").select("doc_id", "n_grams", "set_id")
     least = members.where("n_grams > 0").groupBy("set_id").agg(F.min("doc_id").alias("_doc"))
