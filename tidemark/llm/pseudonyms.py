@@ -8,7 +8,7 @@ tell which value a pseudonym stands for. Everything is built-in column functions
 | Format | Check | Permuted among |
 | --- | --- | --- |
 | payment card | 13 to 19 digits that pass the Luhn check | valid numbers of that length |
-| ISO date | a day of the calendar from ``FIRST_DAY`` on | those ``DAYS[0] * DAYS[1]`` days |
+| date in digits or with an English month | a day of the calendar from ``FIRST_DAY`` on | those ``DAYS[0] * DAYS[1]`` days |
 | IPv4 address | four numbers up to 255 | all addresses |
 | phone, US social security number | its punctuation | the same, country code kept |
 | e-mail address | a local part and a domain | the same letter and digit pattern and top domain |
@@ -29,12 +29,19 @@ FIRST_DAY, DAYS = "1900-01-01", (250, 292)  # two factors near the root of the n
 EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
 PHONE = r"(?:(?<!\d)\+?\d{1,3}[ .-]?)?\(\d{3}\)[ .-]?\d{3}[ .-]\d{4}(?!\d)"
 ADDRESS = r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)"
-DATE = r"(?<![\d-])\d{4}-\d{2}-\d{2}(?![\d-])"
+PLAIN_PHONE = (r"(?<!\d)(?<!\d[.-])(?:1[ .-])?(?:\d{3}-\d{3}-\d{4}|\d{3}\.\d{3}\.\d{4}|(?<!\d\d )\d{3} \d{3} \d{4}(?! \d))"
+               r"(?!\d|[.-]\d)")
+WORLD_PHONE = r"(?<![\d+])\+[1-9](?:[ .()-]{0,3}\d){7,14}(?!\d)"
+MONTH = (r"(?:Jan(?:uary)?|Feb(?:ruary)?|Mar(?:ch)?|Apr(?:il)?|May|June?|July?|Aug(?:ust)?|Sep(?:tember)?|Oct(?:ober)?"
+         r"|Nov(?:ember)?|Dec(?:ember)?)")
+DATE = (r"(?<![\d-])\d{4}-\d{2}-\d{2}(?![\d-])|(?<![\d/])(?:\d{1,2}/\d{1,2}/\d{4}|\d{4}/\d{2}/\d{2})(?![\d/])"
+        r"|(?<!\d)(?<!\d\.)\d{1,2}\.\d{1,2}\.\d{4}(?!\.?\d)"
+        rf"|(?<![A-Za-z]){MONTH} \d{{1,2}},? \d{{4}}(?!\d)|(?<!\d)\d{{1,2}} {MONTH},? \d{{4}}(?!\d)")
 SOCIAL = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
-CARD = r"(?<![\dA-Fa-f])(?:\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{4})(?![\dA-Fa-f])"
+CARD = r"(?<![\dA-Fa-f])(?:\d{13,19}|\d{4}([ -])(?:\d{4}\1\d{4}\1\d{4}|\d{6}\1\d{5}))(?![\dA-Fa-f])"
 ACCESS_KEY = r"(?<![A-Za-z0-9])AKIA[A-Z0-9]{16}(?![A-Za-z0-9])"
 HEX = r"(?<![A-Za-z0-9])(?:[0-9a-f]{16,128}|[0-9A-F]{16,128})(?![A-Za-z0-9])"
-ANY = "|".join([EMAIL, PHONE, ADDRESS, DATE, SOCIAL, CARD, ACCESS_KEY, HEX])
+ANY = "|".join([EMAIL, PHONE, WORLD_PHONE, PLAIN_PHONE, ADDRESS, DATE, SOCIAL, CARD, ACCESS_KEY, HEX])
 
 
 def _random(key: Column, number: Column, value: Column) -> Column:
@@ -105,20 +112,40 @@ def _address(value: Column, key: Column) -> Column:
     return F.concat_ws(".", *[(F.shiftright(new, s) % 256).cast("string") for s in (24, 16, 8, 0)])
 
 
+def _date_format(value: Column) -> Column:
+    """The pattern that a date is written in. Of two numbers that could both be the month,
+    it is the first before a slash and the second before a dot."""
+    form = value
+    for pattern, letters in ((r"[A-Za-z]{4,}", "MMMM"), (r"\b[A-Za-z]{3}\b", "MMM"), (r"\d{4}", "yyyy"), (r"\d\d", "dd"), (r"\d", "d")):
+        form = F.regexp_replace(form, pattern, letters)
+    first, second = (F.regexp_extract(value, r"^(\d+)[/.](\d+)", i).try_cast("int") for i in (1, 2))
+    month_first = F.when(F.contains(value, F.lit("/")), first <= 12).otherwise(second > 12)
+    return (F.when(value.rlike("[A-Za-z]"), F.regexp_replace(form, "dd", "d"))
+            .when(value.rlike(r"^\d{4}"), F.regexp_replace(form, "dd(.)dd", "MM$1dd"))
+            .when(month_first, F.regexp_replace(F.regexp_replace(form, "^dd", "MM"), "^d", "M"))
+            .otherwise(F.regexp_replace(F.regexp_replace(form, r"(?<=[/.])dd", "MM"), r"(?<=[/.])d", "M")))
+
+
+def _date(value: Column, key: Column) -> Column:
+    form = _date_format(value)
+    day = F.date_diff(F.call_function("try_to_timestamp", value, form).cast("date"), F.lit(FIRST_DAY).cast("date"))
+    new = F.date_add(F.lit(FIRST_DAY).cast("date"), feistel(day.cast("long"), key, DAYS).cast("int"))
+    return F.when((day >= 0) & (day < DAYS[0] * DAYS[1]), F.call_function("date_format", new, form)).otherwise(value)
+
+
 def pseudonym(value: Column, key: Column) -> Column:
     """What stands for a ``value`` that ``ANY`` found; unchanged if it fails its check."""
     whole = lambda pattern: value.rlike(f"^(?:{pattern})$")
-    day = F.date_diff(F.try_to_date(value, "yyyy-MM-dd"), F.lit(FIRST_DAY).cast("date"))
     top = F.regexp_extract(value, r"\.[A-Za-z]+$", 0)
-    country = F.regexp_extract(value, r"^[^(]*", 0)
+    country = F.when(whole(PHONE), F.regexp_extract(value, r"^[^(]*", 0)).otherwise(
+        F.regexp_extract(value, r"^(?:\+(?:[17]|\d{2,3}(?=[ .(-])|\d\d)|1[ .-])?", 0))
     mixed = value.rlike("[0-9]") & value.rlike("[A-Za-z]")
     return (F.when(F.contains(value, F.lit("@")), F.concat(
                 feistel_text(F.substr(value, F.lit(1), F.length(value) - F.length(top)), key), top))
-            .when(F.contains(value, F.lit("(")), F.concat(
+            .when(whole("|".join([PHONE, WORLD_PHONE, PLAIN_PHONE])), F.concat(
                 country, feistel_text(F.substr(value, F.length(country) + 1, F.length(value)), key)))
             .when(whole(ADDRESS), _address(value, key))
-            .when(whole(DATE), F.when((day >= 0) & (day < DAYS[0] * DAYS[1]), F.date_add(
-                F.lit(FIRST_DAY).cast("date"), feistel(day.cast("long"), key, DAYS).cast("int")).cast("string")).otherwise(value))
+            .when(whole(DATE), _date(value, key))
             .when(whole(SOCIAL), feistel_text(value, key))
             .when(whole(r"[\d -]+"), F.when(
                 (F.length(F.regexp_replace(value, "[ -]", "")) <= 19) & (luhn_sum(F.regexp_replace(value, "[ -]", "")) % 10 == 0),
