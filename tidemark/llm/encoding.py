@@ -4,7 +4,7 @@ A byte-level tokenizer never merges across the start of a space-led word or arou
 a single line break, so a batch's texts are cut there, each distinct piece is
 encoded once, and the ids are gathered back per text. The result equals encoding
 every text on its own. Texts where white space characters stand side by side, which
-could be grouped differently, are encoded whole.
+could be grouped differently, are one piece each.
 """
 
 from __future__ import annotations
@@ -18,9 +18,13 @@ import pyarrow.compute as pc
 
 END_ID = 0
 TOKENIZER_FILE = "byte_bpe_50k.json"
-_WHOLE = r"[\s\v\x{85}\p{Z}\x{1c}-\x{1f}][\s\v\x{85}\p{Z}\x{1c}-\x{1f}]|\x00"
-_PLAIN = r"^ ?[^\s\v\x{85}\p{Z}\x{1c}-\x{1f}]+$"
-_GROUP = 20_000  # pieces encoded in one call
+_WHITE = r"[\s\v\x{85}\p{Z}\x{1c}-\x{1f}]"
+# Pieces of scripts whose letters all Unicode versions agree on are cut into words here,
+# by the same pattern as in the tokenizer; all others are left to it whole.
+_PLAIN = (r"^ ?[!-~\x{A1}-\x{52F}\x{2010}-\x{2027}\x{2030}-\x{205E}\x{3001}-\x{3003}\x{3041}-\x{3096}\x{30A1}-\x{30FA}"
+          r"\x{4E00}-\x{9FA5}\x{AC00}-\x{D7A3}\x{FF01}-\x{FF5E}]+$")
+_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\n"
+_GROUP = 20_000  # words encoded in one call
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -42,8 +46,23 @@ def load_tokenizer(spec: str):
     return tokenizer
 
 
-def _each(tokenizer, texts: list[str]) -> list[np.ndarray]:
-    return [np.array(e.ids, np.uint32) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+def byte_letters() -> dict[int, str]:
+    """The letter that byte-level vocabularies write for each byte: itself where it is
+    printable, else the next one from U+0100 on."""
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = [b for b in range(256) if b not in printable]
+    return {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(others)}
+
+
+@lru_cache(maxsize=2)
+def _word_encoder(spec: str):
+    """The same vocabulary for words that are already cut and written in byte letters."""
+    from tokenizers import Tokenizer, pre_tokenizers
+
+    tokenizer = Tokenizer.from_str(spec)
+    tokenizer.pre_tokenizer = pre_tokenizers.Split(byte_letters()[10], "isolated")
+    tokenizer.encode_special_tokens = True
+    return tokenizer
 
 
 def _ragged(values: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -51,30 +70,96 @@ def _ragged(values: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return (np.concatenate(values) if values else np.empty(0, np.uint32)), lengths
 
 
+def take_ragged(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The runs ``values[s:s+n]`` one after the other."""
+    total = int(lengths.sum())
+    if not total:
+        return values[:0]
+    ends = np.cumsum(lengths)
+    at = np.repeat((starts - ends + lengths), lengths)
+    at += np.arange(total)
+    return values[at]
+
+
+def _lines(pieces: pa.Array) -> str:
+    """All ``pieces`` with a line break between them."""
+    return "\n".join(pieces.to_numpy(zero_copy_only=False).tolist())
+
+
+def _encode_words(spec: str, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of ``words`` end to end, and the number of ids of each."""
+    tokenizer, letters = _word_encoder(spec), byte_letters()
+    line_break = tokenizer.token_to_id(letters[10])
+    ids, counts = [np.empty(0, np.uint32)], [np.empty(0, np.int64)]
+    for i in range(0, len(words), _GROUP):
+        text = _lines(words[i:i + _GROUP]).encode().decode("latin-1").translate(letters)
+        coded = np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+        between = np.flatnonzero(coded == line_break)
+        counts.append(np.diff(np.concatenate([[-1], between, [len(coded)]])) - 1)
+        ids.append(np.delete(coded, between))
+    return np.concatenate(ids), np.concatenate(counts)
+
+
+def _encode_plain(spec: str, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """As ``_encode_words`` for pieces of one or more words."""
+    import regex
+
+    if not len(pieces):
+        return np.empty(0, np.uint32), np.empty(0, np.int64)
+    coded = pa.array(regex.findall(_WORDS, _lines(pieces)), pa.large_string()).dictionary_encode()
+    codes, words = coded.indices.to_numpy(), coded.dictionary
+    between = pc.index(words, pa.scalar("\n", words.type)).as_py()
+    real = codes != between
+    piece = np.cumsum(~real)[real]
+    # The separator has a place among the words, but no piece refers to it.
+    ids, counts = _encode_words(spec, pc.if_else(pc.equal(words, "\n"), "a", words))
+    codes = codes[real]
+    return (take_ragged(ids, (np.cumsum(counts) - counts)[codes], counts[codes]),
+            np.bincount(piece, counts[codes], len(pieces)).astype(np.int64))
+
+
+def encode_pieces(pieces: pa.Array, spec: str) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of every distinct piece, end to end, and the number of ids of each."""
+    plain = pc.match_substring_regex(pieces, _PLAIN).to_numpy(zero_copy_only=False)
+    index, rest = np.flatnonzero(plain), np.flatnonzero(~plain)
+    ids, counts = _encode_plain(spec, pieces.take(pa.array(index)))
+    if not len(rest):
+        return ids, counts
+    odd = load_tokenizer(spec).encode_batch_fast(pieces.take(pa.array(rest)).to_pylist(), add_special_tokens=False)
+    odd_ids, odd_counts = _ragged([np.array(e.ids, np.uint32) for e in odd])
+    place = np.argsort(np.concatenate([index, rest]))
+    every = np.concatenate([counts, odd_counts])
+    return take_ragged(np.concatenate([ids, odd_ids]), (np.cumsum(every) - every)[place], every[place]), every[place]
+
+
 class _Known:
-    """Pieces that this worker has encoded before, at most ``LIMIT`` of them."""
+    """Short pieces that this worker has encoded before. At ``LIMIT`` of them, of
+    ``LONGEST`` bytes at most, the arrays take some 40 MB."""
 
-    LIMIT = 700_000
+    LIMIT, LONGEST = 500_000, 40
 
     def __init__(self) -> None:
         self.pieces = pa.array([], pa.large_string())
         self.ids, self.counts = np.empty(0, np.uint32), np.empty(0, np.int64)
 
-    def encode(self, tokenizer, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def encode(self, pieces: pa.Array, spec: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """An array of ids, and where in it each of the distinct ``pieces`` starts and how
         many ids it has."""
         place = pc.fill_null(pc.index_in(pieces, value_set=self.pieces), -1).to_numpy().astype(np.int64)
         new = np.flatnonzero(place < 0)
         fresh = pieces.take(pa.array(new))
-        ids, counts = _encode_pieces(tokenizer, fresh)
+        ids, counts = encode_pieces(fresh, spec)
         place[new] = len(self.counts) + np.arange(len(new))
         all_ids, all_counts = np.concatenate([self.ids, ids]), np.concatenate([self.counts, counts])
-        room = max(0, self.LIMIT - len(self.counts))
-        if room and len(new):
-            self.pieces = pa.concat_arrays([self.pieces, fresh[:room]])
-            self.counts = all_counts[:len(self.pieces)]
-            self.ids = all_ids[:self.counts.sum()]
-        return all_ids, (np.cumsum(all_counts) - all_counts)[place], all_counts[place]
+        starts = np.cumsum(all_counts) - all_counts
+        room = self.LIMIT - len(self.counts)
+        if room > 0 and len(new):
+            short = np.flatnonzero(pc.binary_length(fresh).to_numpy() <= self.LONGEST)[:room]
+            own = len(self.counts) + short
+            self.pieces = pa.concat_arrays([self.pieces, fresh.take(pa.array(short))])
+            self.ids = np.concatenate([self.ids, take_ragged(all_ids, starts[own], all_counts[own])])
+            self.counts = np.concatenate([self.counts, all_counts[own]])
+        return all_ids, starts[place], all_counts[place]
 
 
 @lru_cache(maxsize=1)
@@ -82,72 +167,52 @@ def _known(spec: str) -> _Known:
     return _Known()
 
 
-def _encode_pieces(tokenizer, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Ids of every distinct piece, end to end, and the number of ids of each."""
-    out: list[np.ndarray] = [np.empty(0, np.uint32)] * len(pieces)
-    plain = pc.match_substring_regex(pieces, _PLAIN).to_numpy(zero_copy_only=False)
-    words = pieces.to_pylist()
-    line_break = tokenizer.encode("\n", add_special_tokens=False).ids[0]
-    index = np.flatnonzero(plain)
-    for i in range(0, len(index), _GROUP):
-        own = index[i:i + _GROUP]
-        ids = np.array(tokenizer.encode_batch_fast(["\n".join([words[k] for k in own])],
-                                                   add_special_tokens=False)[0].ids, np.uint32)
-        cuts = np.flatnonzero(ids == line_break)
-        for k, a, b in zip(own.tolist(), [0, *(cuts + 1).tolist()], [*cuts.tolist(), len(ids)], strict=True):
-            out[k] = ids[a:b]
-    rest = np.flatnonzero(~plain).tolist()
-    for k, ids in zip(rest, _each(tokenizer, [words[k] for k in rest]), strict=True):
-        out[k] = ids
-    return _ragged(out)
-
-
-def take_ragged(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The runs ``values[s:s+n]`` one after the other."""
-    total = int(lengths.sum())
-    if not total:
-        return values[:0]
-    ends = np.cumsum(lengths)
-    at = np.repeat((starts - ends + lengths), lengths)
-    at += np.arange(total)
-    return values[at]
-
-
-def encode_texts(texts: pa.Array, spec: str) -> tuple[np.ndarray, np.ndarray]:
-    """Token ids of all ``texts`` end to end, END_ID after each, and each text's
-    number of ids with that end. A null text counts as empty."""
-    tokenizer = load_tokenizer(spec)
+def cut_texts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """``texts`` as pieces that can be encoded on their own: the number of each piece in
+    order, where each text's pieces start (one more entry than texts), and the distinct
+    pieces that those numbers stand for. A null text counts as empty."""
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
-    n = len(texts)
-    if not n:
-        return np.empty(0, np.uint32), np.empty(0, np.int64)
-    whole = pc.match_substring_regex(texts, _WHOLE).to_numpy(zero_copy_only=False)
-    marked = pc.if_else(pa.array(whole), "", texts)
-    marked = pc.replace_substring(pc.replace_substring(marked, "\n", "\0\n\0"), " ", "\0 ")
+    if not len(texts):
+        return np.empty(0, np.int64), np.zeros(1, np.int64), texts
+    odd = pc.match_substring(texts, "\0").to_numpy(zero_copy_only=False).copy()
+    marked = pc.replace_substring(pc.replace_substring(texts, "\n", "\0\n\0"), " ", "\0 ")
     split = pc.split_pattern(marked, "\0")
-    bounds = split.offsets.to_numpy().astype(np.int64)
     coded = split.flatten().dictionary_encode()
-    codes = coded.indices.to_numpy()
-    ids, starts, counts = _known(spec).encode(tokenizer, coded.dictionary)
-    per_piece = counts[codes]
-    ends = np.concatenate([[0], np.cumsum(per_piece)])
-    lengths = ends[bounds[1:]] - ends[bounds[:-1]]
-    flat = take_ragged(ids, starts[codes], per_piece)
-    del per_piece, codes
-    odd = np.flatnonzero(whole)
-    extra, extra_counts = _ragged(_each(tokenizer, [texts[int(k)].as_py() for k in odd]))
-    source = np.concatenate([flat, extra, np.array([END_ID], np.uint32)])
-    first = np.cumsum(lengths) - lengths
-    first[odd] = len(flat) + np.cumsum(extra_counts) - extra_counts
-    lengths[odd] = extra_counts
-    pairs_start = np.stack([first, np.full(n, len(source) - 1)], 1).ravel()
-    pairs_length = np.stack([lengths, np.ones(n, np.int64)], 1).ravel()
-    return take_ragged(source, pairs_start, pairs_length), lengths + 1
-
-
-def slices(batch: pa.RecordBatch, text: str, max_bytes: int = 16 << 20):
+    codes, pieces = coded.indices.to_numpy().astype(np.int64), coded.dictionary
+    real = (pc.binary_length(pieces).to_numpy() > 0)[codes]
+    bounds = np.concatenate([[0], np.cumsum(real)])[split.offsets.to_numpy()]
+    codes = codes[real]
+    first, last = (pc.match_substring_regex(pieces, p).to_numpy(zero_copy_only=False) for p in ("^" + _WHITE, _WHITE + "$"))
+    met = np.flatnonzero(last[codes[:-1]] & first[codes[1:]])
+    owner = np.searchsorted(bounds, met, "right") - 1
+    odd[owner[met + 1 < bounds[owner + 1]]] = True
+    whole = np.flatnonzero(odd)
+    if not len(whole):
+        return codes, bounds, pieces
+    lengths, starts = np.diff(bounds), bounds[:-1].copy()
+    starts[whole], lengths[whole] = len(codes) + np.arange(len(whole)), 1
+    codes = take_ragged(np.concatenate([codes, len(pieces) + np.arange(len(whole))]), starts, lengths)
+    return codes, np.concatenate([[0], np.cumsum(lengths)]), pa.concat_arrays([pieces, texts.take(pa.array(whole))])
+
+
+def encode_texts(texts: pa.Array, spec: str) -> tuple[np.ndarray, np.ndarray]:
+    """Token ids of all ``texts`` end to end, END_ID after each, and each text's
+    number of ids with that end. A null text counts as empty."""
+    codes, bounds, pieces = cut_texts(texts)
+    ids, starts, counts = _known(spec).encode(pieces, spec)
+    # A further piece, the end token, closes every text.
+    at = bounds[1:] + np.arange(len(bounds) - 1)
+    every = np.full(len(codes) + len(bounds) - 1, len(pieces))
+    every[np.delete(np.arange(len(every)), at)] = codes
+    starts, counts = np.append(starts, len(ids)), np.append(counts, 1)
+    lengths = counts[every]
+    flat = take_ragged(np.append(ids, np.uint32(END_ID)), starts[every], lengths)
+    return flat, np.diff(np.concatenate([[0], np.cumsum(lengths)[at]]))
+
+
+def slices(batch: pa.RecordBatch, text: str, max_bytes: int = 4 << 20):
     """``batch`` in runs of whole rows of about ``max_bytes`` of text, so the work
     arrays stay bounded however long the texts are."""
     size = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
