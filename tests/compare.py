@@ -12,7 +12,7 @@ import duckdb
 
 TABLES = ["user_behavior", "feed_messages", "url_visits", "url_snapshot", "url_controls",
           "sensor_readings", "number_feed", "order_events", "payment_feed", "login_events",
-          "text_lines"]
+          "text_lines", "shipments"]
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:

@@ -36,6 +36,29 @@ def interval_join(left: DataFrame, right: DataFrame, keys: list[str], left_ts: s
     return joined.drop(*[right[k] for k in keys])
 
 
+def count_between(spans: DataFrame, events: DataFrame, key: str, span_id: str, start: str, stop: str, seconds: str,
+                  count: str) -> DataFrame:
+    """``spans`` with the number of ``events`` of the same key from ``start`` on and before
+    ``stop`` (a null ``stop`` has no end). ``seconds`` is the events' time since the epoch.
+
+    Both ends of every span join the events as marks; how many events lie before a mark is
+    one bucketed scan, and a span's count is the difference of its two. No span meets its
+    events one by one, so neither long spans nor a busy key multiply rows."""
+    far = 1 << 60  # beyond all timestamps; keeps stray times clear of overflow
+    first = lambda ts: F.ceil(F.unix_micros(F.col(ts)) / F.lit(1_000_000)).cast("bigint")  # whole second not before ts
+    mark = lambda end, at: F.struct(F.lit(end).alias("end"), at.alias("at"))
+    marks = spans.select(key, F.col(span_id).alias("_span"), F.explode(F.array(
+        mark(-1, first(start)), mark(1, F.coalesce(first(stop), F.lit(far + 1))))).alias("_mark")).select(
+        key, F.col("_mark.at").alias("_at"), "_span", F.col("_mark.end").alias("_end"))
+    times = events.select(key, F.greatest(F.lit(-far), F.least(F.lit(far), F.col(seconds))).alias("_at"),
+                          F.lit(None).cast(spans.schema[span_id].dataType).alias("_span"), F.lit(0).alias("_end"))
+    # With one order column, rows of equal time are peers, and a strict scan excludes them all.
+    seen = prefix_aggregate(times.unionByName(marks), ["_at"], [Agg("_before", "count", F.when(F.col("_end") == 0, 1))],
+                            keys=[key], strict=True)
+    counted = seen.where(F.col("_end") != 0).groupBy("_span").agg(F.sum(F.col("_before") * F.col("_end")).alias(count))
+    return spans.join(counted, F.col(span_id) == F.col("_span")).drop("_span")
+
+
 def validity_intervals(controls: DataFrame, ts: str = "ts", order: str = "seq") -> DataFrame:
     """Each control row holds from its ``ts`` until the next control's ``ts``
     (exclusive) in (ts, seq) order; the last one holds forever (``until`` null).

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.neighbours import halo_window, own_rows, with_halo
+from tidemark.operators.scan import Agg, plan_buckets, prefix_aggregate
 
 
 def match_steps(df: DataFrame, key: str, ts: str, order: str, steps: list[Column]) -> DataFrame:
@@ -69,3 +70,19 @@ def followed_within(df: DataFrame, key: str, ts: str, order: str, kind: str, sta
         "deadline": deadline,
         "status": status,
     }).drop("_next_kind", "_next_ts")
+
+
+def run_before(df: DataFrame, key: str, ts: str, order: str, pred: Column, length: str, next_ts: str) -> DataFrame:
+    """For each row, how many rows of its key directly before it meet ``pred`` without a
+    break (``length``, of any size), and the time of the key's next row (``next_ts``).
+
+    A run is what lies between the row's position and that of the last earlier row that
+    breaks it: two bucketed scans, so a long run or a busy key is never one task."""
+    us = F.unix_micros(F.col(ts).cast("timestamp"))
+    grid = plan_buckets(df, us, keys=[key])
+    rows = own_rows(with_halo(df.withColumn("_pred", F.coalesce(pred, F.lit(False))), [key], ts, order, ahead=1, grid=grid)
+                    .withColumns({next_ts: F.lead(ts).over(halo_window([key], ts, order)), "_us": us}))
+    rows = prefix_aggregate(rows, ["_us", order], [Agg("_place", "count", F.lit(1))], keys=[key], bucket_on="_us", grid=grid)
+    broken = F.when(~F.col("_pred"), F.col("_place"))
+    rows = prefix_aggregate(rows, ["_us", order], [Agg("_break", "max", broken)], keys=[key], strict=True, bucket_on="_us", grid=grid)
+    return rows.withColumn(length, F.col("_place") - 1 - F.coalesce("_break", F.lit(0))).drop("_pred", "_us", "_place", "_break")

@@ -17,15 +17,14 @@ from tidemark.session import run_dir
 from tidemark.sinks import kv
 from tidemark.sinks.snapshot import VersionedTable
 from tidemark.sources.tables import read_table, stream_source
-from tidemark.streaming import jobs, keyed, ordered
+from tidemark.streaming import deliveries, jobs, keyed, ordered
 from tidemark.streaming.runner import StreamPaths
 
 
 def word_count_stream(spark: SparkSession, root: str) -> DataFrame:
     """Word count over the text lines read as a stream, kept in a versioned table."""
     paths = StreamPaths.fresh(spark, "word_count_stream")
-    table = VersionedTable(spark, paths.output("counts"),
-                           spark.createDataFrame([], "word string, count bigint").schema)
+    table = VersionedTable(spark, paths.output("counts"), "word string, count bigint", ["word"])
     jobs.word_count(stream_source(spark, root, "text_lines"), table, paths.checkpoint)
     return table.read()
 
@@ -199,7 +198,14 @@ def login_failure_runs_stream(spark: SparkSession, root: str) -> DataFrame:
 def running_totals_stream(spark: SparkSession, root: str) -> DataFrame:
     """Running sum, mean, maximum and minimum of each source's numbers as they arrive."""
     paths = StreamPaths.fresh(spark, "running_totals_stream")
-    return ordered.running_totals(spark, stream_source(spark, root, "number_feed"), paths)
+    return ordered.running_totals(spark, stream_source(spark, root, "number_feed"), paths).results()
+
+
+def order_delivery_monitor(spark: SparkSession, root: str) -> DataFrame:
+    """Every order from creation through payment and its confirmation to shipment; paid orders
+    that no carrier picked up within a day also go to a side output."""
+    feeds = [stream_source(spark, root, name) for name in ("order_events", "payment_feed", "shipments")]
+    return deliveries.monitor_deliveries(spark, *feeds, StreamPaths.fresh(spark, "order_delivery_monitor")).results()
 
 
 def event_time_followup_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -278,3 +284,14 @@ RUNNING_TOTALS_STREAM_SQL = """
 SELECT seq, source, CAST(sum(v) OVER w AS BIGINT) AS running_sum, CAST(sum(v) OVER w // count(v) OVER w AS BIGINT) AS running_mean,
        max(v) OVER w AS running_max, min(v) OVER w AS running_min
 FROM number_feed WINDOW w AS (PARTITION BY source ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
+
+ORDER_DELIVERY_MONITOR_SQL = """
+WITH c AS (SELECT order_id, min(ts) AS created_ts FROM order_events WHERE event_type = 'create' GROUP BY order_id),
+p AS (SELECT c.order_id, min(e.ts) AS paid_ts FROM c JOIN order_events e ON e.order_id = c.order_id AND e.event_type = 'pay'
+      AND e.ts >= created_ts GROUP BY c.order_id),
+f AS (SELECT order_id, count(DISTINCT feed) AS confirmations FROM payment_feed WHERE feed IN ('app', 'wallet') GROUP BY order_id),
+s AS (SELECT p.order_id, min(ts) AS shipped_ts FROM p JOIN shipments s ON s.order_id = p.order_id
+      AND ts BETWEEN paid_ts AND paid_ts + INTERVAL 1 DAY GROUP BY p.order_id)
+SELECT order_id, created_ts, paid_ts, coalesce(confirmations, 0) AS confirmations, shipped_ts,
+       CASE WHEN paid_ts IS NULL THEN 'unpaid' WHEN shipped_ts IS NULL THEN 'overdue' ELSE 'shipped' END AS status
+FROM c LEFT JOIN p USING (order_id) LEFT JOIN f USING (order_id) LEFT JOIN s USING (order_id)"""

@@ -6,7 +6,9 @@ the write recomputes nothing upstream.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tidemark.session import run_dir
 
@@ -36,6 +38,11 @@ def write_routes(spark: SparkSession, df: DataFrame, route: str, job: str) -> tu
     return path, spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
-def read_route(spark: SparkSession, path: str, route: str, value: str, schema) -> DataFrame:
-    """One routed output written by ``write_routes``."""
-    return spark.read.schema(schema).parquet(path).where(f"`{route}` = '{value}'")
+def read_written(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """The table at ``path``, which is empty as long as nothing has been written there."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)

@@ -22,13 +22,13 @@ from tidemark.streaming.runner import StreamPaths, run_available
 
 def word_count(lines: DataFrame, table: VersionedTable, checkpoint: str) -> None:
     """Running word count. Each batch's updated totals are merged into ``table``
-    (one committed version per batch); the state store keeps the totals, the
-    checkpoint the progress, so a restart counts no line twice."""
+    (one committed version per batch), whose other parts stay as they are; the state store
+    keeps the totals, the checkpoint the progress, so a restart counts no line twice."""
     counts = (lines.select(F.explode(tokens(F.col("value"))).alias("word"))
               .groupBy("word").agg(F.count(F.lit(1)).alias("count")))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        table.update(batch_id + 1, lambda current: current.join(batch, "word", "left_anti").unionByName(batch))
+        table.update(batch_id + 1, lambda current: current.join(batch, "word", "left_anti").unionByName(batch), batch)
 
     run_available(counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
                   .foreachBatch(merge))
@@ -101,7 +101,7 @@ def latest_url_upsert(clicks: DataFrame, table: VersionedTable, checkpoint: str,
             batch = batch.where(F.col("url").isNotNull())
         newest = (batch.groupBy("user_name").agg(F.max(F.struct("seq", "url")).alias("_c"))
                   .select("user_name", F.col("_c.url").alias("_url"), F.col("_c.seq").alias("_seq")))
-        table.update(batch_id + 1, lambda current: merge_latest(current, newest))
+        table.update(batch_id + 1, lambda current: merge_latest(current, newest), batch)
 
     run_available(clicks.select("user_name", "url", "seq").writeStream
                   .option("checkpointLocation", checkpoint).foreachBatch(merge))
@@ -117,16 +117,12 @@ def merge_latest(current: DataFrame, newest: DataFrame) -> DataFrame:
 
 def latest_table(spark: SparkSession, path: str, initial: DataFrame | None = None) -> VersionedTable:
     """The versioned (user_name, url, seq) table, seeded with ``initial`` as version 0."""
-    table = VersionedTable(spark, path, _latest_schema(spark))
+    table = VersionedTable(spark, path, "user_name string, url string, seq bigint", ["user_name"])
     if initial is not None and table.latest() is None:
         table.commit(initial.select("user_name", "url", "seq"), 0)
     return table
 
 
-def _latest_schema(spark: SparkSession):
-    return spark.createDataFrame([], "user_name string, url string, seq bigint").schema
-
-
 def keyed_stream(stream: DataFrame, job, out: str, checkpoint: str, delay: str,
                  route: F.Column | None = None) -> None:
     """Run a per-key state machine (``streaming.keyed``) over ``stream`` and append

@@ -19,9 +19,9 @@ from tidemark.operators.lateness import beyond_lateness
 from tidemark.operators.scan import Agg, prefix_aggregate
 from tidemark.operators.windows import with_window
 from tidemark.sinks.snapshot import VersionedTable
-from tidemark.sinks.tables import materialize
+from tidemark.sinks.tables import materialize, read_written
 from tidemark.sources import topic as topics
-from tidemark.streaming.runner import StreamPaths, run_available
+from tidemark.streaming.runner import LiveJob, StreamPaths, run_available
 
 _HOT_STATE = "kind string, window_start timestamp, window_end timestamp, item_id string, views bigint, hw bigint"
 
@@ -45,7 +45,7 @@ def hot_items_topic(spark: SparkSession, messages: DataFrame, paths: StreamPaths
     the high-water mark, since no later view can count in it. Invalid messages are
     set aside in a quarantine folder.
     """
-    state = VersionedTable(spark, paths.output("state"), spark.createDataFrame([], _HOT_STATE).schema)
+    state = VersionedTable(spark, paths.output("state"), _HOT_STATE)
     out, quarantine = paths.output("windows"), paths.output("quarantine")
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -91,7 +91,7 @@ def _provisional(spark: SparkSession, df: DataFrame, paths: StreamPaths) -> Data
 
 def _published(spark: SparkSession, out: str, schema) -> DataFrame:
     """What all batches have published so far."""
-    return spark.read.schema(schema).parquet(out).drop("part")
+    return read_written(spark, out, schema).drop("part")
 
 
 def _top(counts: DataFrame, n: int) -> DataFrame:
@@ -115,7 +115,7 @@ def control_filter(spark: SparkSession, clicks: DataFrame, controls: DataFrame,
     tagged = clicks.select(F.lit("click").alias("kind"), "seq", "user_name", "url", "ts").unionByName(
         controls.select(F.lit("control").alias("kind"), "seq", F.lit(None).cast("string").alias("user_name"),
                         F.col("value").alias("url"), "ts"))
-    state = VersionedTable(spark, paths.output("state"), spark.createDataFrame([], _CONTROL_STATE).schema)
+    state = VersionedTable(spark, paths.output("state"), _CONTROL_STATE)
     out = paths.output("passed")
 
     def decide(pending: DataFrame, known: DataFrame) -> DataFrame:
@@ -164,7 +164,7 @@ def lateness_router(spark: SparkSession, clicks: DataFrame, paths: StreamPaths,
     Returns the counts and the diverted clicks. Without ``lateness_ms`` there is one count
     per window; with it, one per window and batch that changed it.
     """
-    state = VersionedTable(spark, paths.output("state"), spark.createDataFrame([], _LATE_STATE).schema)
+    state = VersionedTable(spark, paths.output("state"), _LATE_STATE)
     side, out = paths.output("late"), paths.output("counts")
     key = ["url", "window_start", "window_end"]
 
@@ -220,7 +220,7 @@ def merged_watermark(spark: SparkSession, rows: DataFrame, paths: StreamPaths, l
     last ``seq`` processed, so a redelivered copy (same ``seq``) arriving in a later
     batch is recognised and dropped.
     """
-    state = VersionedTable(spark, paths.output("state"), spark.createDataFrame([], _WM_STATE).schema)
+    state = VersionedTable(spark, paths.output("state"), _WM_STATE)
     out = paths.output("rows")
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -256,37 +256,60 @@ def merged_watermark(spark: SparkSession, rows: DataFrame, paths: StreamPaths, l
 
 
 _TOTAL_STATE = "source string, last_seq bigint, total bigint, n bigint, most int, least int"
+_TOTAL_ROWS = "seq bigint, source string, v int, total bigint, n bigint, most int, least int"
 
 
-def running_totals(spark: SparkSession, rows: DataFrame, paths: StreamPaths, start=run_available) -> DataFrame:
+def _totals(rows: DataFrame) -> DataFrame:
+    """``rows`` (seq, source, v) with the totals of their source up to each, one per ``seq``."""
+    return prefix_aggregate(rows, ["seq"], [
+        Agg("total", "sum", F.col("v").cast("bigint")), Agg("n", "count", F.col("v")), Agg("most", "max", F.col("v")),
+        Agg("least", "min", F.col("v"))], keys=["source"], dedup=True)
+
+
+def running_totals(spark: SparkSession, rows: DataFrame, paths: StreamPaths, start=run_available) -> LiveJob:
     """Running sum, truncated mean, maximum and minimum per source, one row per input row.
 
-    Rows count in ``seq`` order, in which a source's rows arrive. Within a batch the totals
-    come from a bucketed prefix scan; across batches the state carries each source's, so a
-    stopped job resumes with what it had reached. ``start`` may be ``keep_running``.
+    Rows count in ``seq`` order. Within a batch the totals come from a bucketed prefix scan;
+    across batches the state carries each source's, so a stopped job resumes with what it
+    had reached. A row that comes again is dropped. One that comes after rows of a higher
+    ``seq`` is kept apart, and as long as there are such rows, the totals are computed from
+    all rows when the results are read. ``start`` may be ``keep_running``.
     """
-    state = VersionedTable(spark, paths.output("state"), spark.createDataFrame([], _TOTAL_STATE).schema)
-    out = paths.output("rows")
+    state = VersionedTable(spark, paths.output("state"), _TOTAL_STATE, ["source"])
+    out, late = paths.output("rows"), paths.output("late")
 
     def process(batch: DataFrame, batch_id: int) -> None:
         latest = state.latest()
         if latest is not None and latest > batch_id:
             return
-        v = F.col("v").cast("bigint")
-        seen = prefix_aggregate(batch.select("seq", "source", "v"), ["seq"], [
-            Agg("_sum", "sum", v), Agg("_n", "count", v), Agg("_max", "max", F.col("v")), Agg("_min", "min", F.col("v"))], keys=["source"])
         before = state.read(latest)
-        both = seen.join(before, "source", "left").where(F.col("last_seq").isNull() | (F.col("seq") > F.col("last_seq")))
-        n = F.coalesce("n", F.lit(0)) + F.col("_n")
-        total = F.when(n > 0, F.coalesce("total", F.lit(0)) + F.coalesce("_sum", F.lit(0)))
-        now = materialize(spark, both.select("seq", "source", total.alias("total"), n.alias("n"), F.greatest("most", "_max").alias("most"),
-                                             F.least("least", "_min").alias("least")), "running_totals")
+        both = batch.select("seq", "source", "v").join(before, batch["source"].eqNullSafe(before["source"]), "left").select(
+            "seq", batch["source"], "v", F.coalesce(F.col("seq") <= F.col("last_seq"), F.lit(False)).alias("_old"))
+        both = materialize(spark, both, "running_totals")
+        _publish(both.where("_old").drop("_old"), late, str(batch_id))
+        seen = _totals(both.where("NOT _old").drop("_old"))
+        held = before.select(F.col("source").alias("_source"), F.col("total").alias("_total"), F.col("n").alias("_n"),
+                             F.col("most").alias("_most"), F.col("least").alias("_least"))
+        total = F.when(F.col("_total").isNull() & F.col("total").isNull(), None).otherwise(
+            F.coalesce("_total", F.lit(0)) + F.coalesce("total", F.lit(0)))
+        now = seen.join(held, F.col("source").eqNullSafe(F.col("_source")), "left").select(
+            "seq", "source", "v", total.cast("bigint").alias("total"), (F.col("n") + F.coalesce("_n", F.lit(0))).alias("n"),
+            F.greatest("most", "_most").alias("most"), F.least("least", "_least").alias("least"))
+        _publish(now, out, str(batch_id))
+        last = spark.read.schema(_TOTAL_ROWS).parquet(f"{out}/part={batch_id}").groupBy("source").agg(
+            F.max(F.struct(F.col("seq").alias("last_seq"), "total", "n", "most", "least")).alias("_s")).select("source", "_s.*")
+        state.update(batch_id + 1, lambda current: current.join(
+            last, current["source"].eqNullSafe(last["source"]), "left_anti").unionByName(last), last)
+
+    def results() -> DataFrame:
+        done, after = _published(spark, out, _TOTAL_ROWS), _published(spark, late, "seq bigint, source string, v int")
+        # Copies of rows that were counted in time are no late rows.
+        after = after.join(done.select("seq"), "seq", "left_anti")
+        if not after.isEmpty():
+            done = _totals(done.select("seq", "source", "v").unionByName(after))
         mean = F.when(F.col("n") > 0, F.expr("total div n"))
-        _publish(now.select("seq", "source", F.col("total").alias("running_sum"), mean.alias("running_mean"),
-                            F.col("most").alias("running_max"), F.col("least").alias("running_min")), out, str(batch_id))
-        last = now.groupBy("source").agg(F.max(F.struct(F.col("seq").alias("last_seq"), "total", "n", "most", "least")).alias("_s")).select(
-            "source", "_s.*")
-        state.commit(before.join(last, "source", "left_anti").unionByName(last), batch_id + 1)
-
-    start(rows.writeStream.option("checkpointLocation", paths.checkpoint).foreachBatch(process))
-    return _published(spark, out, "seq bigint, source string, running_sum bigint, running_mean bigint, running_max int, running_min int")
+        return done.select("seq", "source", F.col("total").alias("running_sum"), mean.alias("running_mean"),
+                           F.col("most").alias("running_max"), F.col("least").alias("running_min"))
+
+    query = start(rows.writeStream.option("checkpointLocation", paths.checkpoint).foreachBatch(process))
+    return LiveJob(query, results)

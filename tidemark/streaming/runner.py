@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tidemark.session import run_dir
@@ -20,9 +21,6 @@ class StreamPaths:
     def checkpoint(self) -> str:
         return f"{self.base}/_checkpoint"
 
-    def checkpoint_of(self, name: str) -> str:
-        return f"{self.base}/_checkpoint_{name}"
-
     def output(self, name: str = "out") -> str:
         return f"{self.base}/{name}"
 
@@ -31,6 +29,23 @@ class StreamPaths:
         return StreamPaths(run_dir(spark, job))
 
 
+@dataclass(frozen=True)
+class LiveJob:
+    """A started job: its query, and its results so far, which can be read while it runs."""
+
+    query: StreamingQuery
+    results: Callable[[], DataFrame]
+
+    def progress(self) -> dict | None:
+        """Rows, rates and times of the last finished batch."""
+        return self.query.lastProgress
+
+    def stop(self) -> None:
+        """Stop taking in rows. A later start from the same folders goes on from here."""
+        self.query.stop()
+        self.query.awaitTermination()
+
+
 def keep_running(writer: DataStreamWriter, path: str | None = None, every: str = "10 seconds") -> StreamingQuery:
     """Start a query that takes in new rows until it is stopped."""
     writer = writer.trigger(processingTime=every)
