@@ -26,6 +26,7 @@ SQL_CASES = {
     "allowed_lateness_count": (clicks, clicks.ALLOWED_LATENESS_COUNT_SQL),
     "order_timeout_detection": (orders, orders.ORDER_TIMEOUT_DETECTION_SQL),
     "login_failure_detection": (logins, logins.LOGIN_FAILURE_DETECTION_SQL),
+    "account_takeover_report": (logins, logins.ACCOUNT_TAKEOVER_REPORT_SQL),
     "login_failure_runs": (logins, logins.LOGIN_FAILURE_RUNS_SQL),
     "running_sum_count": (numbers, numbers.RUNNING_SUM_COUNT_SQL),
     "running_extrema": (numbers, numbers.RUNNING_EXTREMA_SQL),

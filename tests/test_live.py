@@ -11,12 +11,12 @@ from tidemark.plans import clicks, live, logins, numbers, orders, sensors, text
 from tidemark.sinks.snapshot import VersionedTable
 from tidemark.sources.tables import stream_table
 from tidemark.streaming import jobs, keyed, ordered
-from tidemark.streaming.runner import StreamPaths
+from tidemark.streaming.runner import StreamPaths, keep_running
 
 CASES = ["word_count_stream", "topic_consume", "resumable_behavior_load", "latest_url_table_upsert",
          "latest_url_kv_upsert", "hot_items_stream", "control_filter_stream", "order_payment_join_stream",
          "shipment_interval_join_stream", "union_watermarked_stream", "login_failure_runs_stream",
-         "running_totals_stream", "event_time_followup_stream"]
+         "running_totals_stream", "event_time_followup_stream", "order_delivery_monitor"]
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
@@ -64,6 +64,65 @@ def test_versioned_table_replay_is_idempotent(spark):
     assert got == {"u": ("/c", 3), "v": ("/b", 2)}
 
 
+def _files(path):
+    return {os.path.join(folder, f) for folder, _, names in os.walk(path) for f in names if f.endswith(".parquet")}
+
+
+def test_a_batch_of_one_key_rewrites_one_part(spark):
+    path = tempfile.mkdtemp(prefix="vt-")
+    table = VersionedTable(spark, path, "user_name string, url string, seq bigint", ["user_name"], parts=8)
+    everyone = spark.createDataFrame([(f"u{i}", f"/{i}", i) for i in range(100)], table.schema)
+    table.commit(everyone, 0)
+    first = _files(f"{path}/data")
+    assert len(first) == 8
+    for version in range(1, 8):
+        change = spark.createDataFrame([("u7", f"/new{version}", 1000 + version)], "user_name string, _url string, _seq bigint")
+        assert table.update(version, lambda current: jobs.merge_latest(current, change), change)
+        if version == 1:
+            assert first < _files(f"{path}/data") and len(_files(f"{path}/data")) == 9
+    # Seven parts are as first written; of the eighth, the last three versions stay.
+    left = _files(f"{path}/data")
+    assert len(left) == 10 and len(left & first) == 7
+    got = {r.user_name: r.url for r in table.read().collect()}
+    assert got == {f"u{i}": f"/{i}" for i in range(100)} | {"u7": "/new7"}
+    # Another run goes on from the same files and deletes none that it didn't write.
+    again = VersionedTable(spark, path, table.schema, ["user_name"], parts=8)
+    assert again.update(8, lambda current: current.where("false"), everyone) and again.read().isEmpty()
+    assert left <= _files(f"{path}/data") and table.read(7).count() == 100
+
+
+def _plain_totals(rows):
+    totals, out = {}, []
+    for seq, source, v in sorted(rows):
+        own = totals.setdefault(source, [])
+        if v is not None:
+            own.append(v)
+        out.append((seq, source, *((sum(own), int(sum(own) / len(own)), max(own), min(own)) if own else (None,) * 4)))
+    return out
+
+
+def test_running_totals_over_late_and_repeated_rows(spark):
+    """Rows made up here come in three batches: some twice, one long after higher ones."""
+    batches = [[(1, "a", 5), (2, "a", None), (4, "a", -8), (5, "b", None)], [(4, "a", -8), (6, "a", 20), (7, "c", 1)],
+               [(3, "a", 100), (3, "a", 100), (6, "a", 20), (8, "b", 2)]]
+    source, paths = tempfile.mkdtemp(prefix="totals-"), StreamPaths(tempfile.mkdtemp(prefix="totals-"))
+    schema = "seq long, source string, v int"
+    spark.createDataFrame([], schema).write.mode("append").parquet(source)
+    job = ordered.running_totals(spark, stream_table(spark, source), paths, start=lambda w: keep_running(w, every="1 second"))
+    assert job.results().collect() == []
+    seen = set()
+    for i, batch in enumerate(batches):
+        spark.createDataFrame(batch, schema).coalesce(1).write.mode("append").parquet(source)
+        seen |= set(batch)
+        job.query.processAllAvailable()
+        assert sorted(map(tuple, job.results().collect())) == _plain_totals(seen)
+        if i == 1:  # the last batch comes after a stop
+            job.stop()
+            job = ordered.running_totals(spark, stream_table(spark, source), paths, start=lambda w: keep_running(w, every="1 second"))
+    assert job.query.isActive
+    job.stop()
+
+
 def test_resumable_load_restart(spark, data_root):
     root = f"{data_root}/sf0.01"
     messages = spark.read.parquet(f"{root}/feed_messages.parquet")

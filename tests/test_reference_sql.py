@@ -27,6 +27,7 @@ CASES = {
     (orders, "union_watermarked"): orders.UNION_WATERMARKED_SQL,
     (orders, "order_payment_equi_join"): orders.ORDER_PAYMENT_EQUI_JOIN_SQL,
     (orders, "shipment_interval_join"): orders.SHIPMENT_INTERVAL_JOIN_SQL,
+    (logins, "account_takeover_report"): logins.ACCOUNT_TAKEOVER_REPORT_SQL,
     (logins, "login_failure_detection"): logins.LOGIN_FAILURE_DETECTION_SQL,
     (logins, "login_failure_runs"): logins.LOGIN_FAILURE_RUNS_SQL,
 }

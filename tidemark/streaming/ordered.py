@@ -260,10 +260,10 @@ _TOTAL_ROWS = "seq bigint, source string, v int, total bigint, n bigint, most in
 
 
 def _totals(rows: DataFrame) -> DataFrame:
-    """``rows`` (seq, source, v) with the totals of their source up to each, one per ``seq``."""
-    return prefix_aggregate(rows, ["seq"], [
+    """``rows`` (seq, source, v), one per ``seq``, with the totals of their source up to each."""
+    return prefix_aggregate(rows.dropDuplicates(["seq"]), ["seq"], [
         Agg("total", "sum", F.col("v").cast("bigint")), Agg("n", "count", F.col("v")), Agg("most", "max", F.col("v")),
-        Agg("least", "min", F.col("v"))], keys=["source"], dedup=True)
+        Agg("least", "min", F.col("v"))], keys=["source"])
 
 
 def running_totals(spark: SparkSession, rows: DataFrame, paths: StreamPaths, start=run_available) -> LiveJob:
