@@ -40,9 +40,9 @@ def _next_node(spark: SparkSession, at: DataFrame, position: str, nodes: DataFra
     marks = nodes.select(F.col("node").alias(position), F.struct("node", "shard").alias("_to"), (1 - first).alias("_tie"))
     both = at.withColumns({"_to": F.lit(None).cast("struct<node:bigint,shard:int>"), "_tie": first}).unionByName(
         marks, allowMissingColumns=True).withColumn("_own", F.col("_to").isNull())
-    ahead = Window.orderBy(F.col(position), F.col("_tie")).rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    whole = Window.orderBy(F.col(position), F.col("_tie")).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    to = F.coalesce(F.first("_to", ignorenulls=True).over(ahead), F.first("_to", ignorenulls=True).over(whole))
+    # Backwards, so that what lies ahead is a running value.
+    ahead = Window.orderBy(F.desc(position), F.desc("_tie")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    to = F.coalesce(F.last("_to", ignorenulls=True).over(ahead), F.min("_to").over(Window.partitionBy()))
     return both.withColumn("_next", to).where("_own").select(
         *at.columns, F.col("_next.node").alias("node"), F.col("_next.shard").alias("shard"))
 
