@@ -1,13 +1,17 @@
-"""Per-key ordered state machines on streams (``applyInPandasWithState``).
+"""Per-key ordered state machines on streams (``transformWithStateInPandas``).
 
 Spark does not order a group's rows within or across micro-batches, so each key
-buffers its rows in state and drains them in (ts, seq) order once the watermark
-has passed them: rows behind the watermark are dropped by Spark, so a buffered
-row with ``ts < watermark`` can no longer be preceded by a new one. Timers are
-deadlines kept by the machine and fire when the watermark (or the next drained
-row) is past them; a row exactly at a deadline is handled first. A key's state is
-removed only when it has no buffered rows and its machine remembers nothing that a
-later row could need: a previous reading or an all-time sum outlives any pause.
+keeps its rows waiting and drains them in (ts, seq) order once the watermark has
+passed them: rows behind the watermark are dropped by Spark, so a waiting row with
+``ts < watermark`` can no longer be preceded by a new one. Deadlines are kept by the
+machine and fire when the watermark (or the next drained row) is past them; a row
+exactly at a deadline is handled first.
+
+State has typed columns. New rows are appended to a list, which leaves those that wait
+already alone. A key wakes by event-time timers, which stand on a grid of ``WAKES`` ticks
+per watermark delay, so a row is written again at most that many times before it is drained.
+A machine's state is removed only when it remembers nothing that a later row could need: a
+previous reading or an all-time sum outlives any pause.
 
 The machines follow the same rules as the batch operators, so once the whole
 input is read and the watermark has passed every deadline the stream's output
@@ -16,19 +20,24 @@ equals the batch result, whatever the batch boundaries.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
-STATE_SCHEMA = "buffer string, machine string"
+WAKES = 8
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 
 
 class Machine:
-    """One key's state machine: rows arrive in (ts, seq) order, times in micros."""
+    """One key's state machine: rows arrive in (ts, seq) order, times in micros.
+    ``schema`` has the columns of what ``dump`` gives and ``load`` takes."""
+
+    schema = ""
 
     def __init__(self, key, state: dict | None):
         self.key = key
@@ -54,10 +63,6 @@ class Machine:
         return any(v is not None for v in self.dump().values())
 
 
-def _us(ts) -> int:
-    return int(pd.Timestamp(ts).value // 1000)
-
-
 def _ts(us: int | None):
     return None if us is None else pd.Timestamp(us * 1000, unit="ns", tz="UTC")
 
@@ -67,12 +72,13 @@ class Reconcile(Machine):
 
     tolerance = 5_000_000
     left = "app"
+    schema = "t bigint, seq bigint, side string"
 
     def load(self, state):
-        self.waiting = state.get("w")
+        self.waiting = state if state.get("t") is not None else None
 
     def dump(self):
-        return {"w": self.waiting}
+        return self.waiting or {}
 
     def _unmatched(self, w, status):
         is_left = w["side"] == self.left
@@ -105,12 +111,13 @@ class OrderTimeout(Machine):
     """Each ``create`` decided by the key's next event within ``limit``."""
 
     limit = 5_000_000
+    schema = "t bigint, seq bigint"
 
     def load(self, state):
-        self.pending = state.get("p")
+        self.pending = state if state.get("t") is not None else None
 
     def dump(self):
-        return {"p": self.pending}
+        return self.pending or {}
 
     def _row(self, p, end, status):
         return (self.key, p["seq"], _ts(p["t"]), _ts(end), _ts(p["t"] + self.limit), status)
@@ -139,13 +146,13 @@ class RisingAlert(Machine):
     """Alert when a value rises and does not fall for ``horizon``."""
 
     horizon = 1_000_000
+    schema = "prev double, armed bigint"
 
     def load(self, state):
-        self.prev = state.get("v")
-        self.armed = state.get("a")
+        self.prev, self.armed = state.get("prev"), state.get("armed")
 
     def dump(self):
-        return {"v": self.prev, "a": self.armed}
+        return {"prev": self.prev, "armed": self.armed}
 
     def advance(self, t):
         a = self.armed
@@ -169,34 +176,39 @@ class RisingAlert(Machine):
 
 
 class FailedLogins(Machine):
-    """Three adjacent failed attempts (overlapping matches)."""
+    """Three adjacent failed attempts (overlapping matches). What is kept are the last two
+    failures, if no other attempt came after them."""
+
+    schema = "first bigint, first_seq bigint, second bigint, second_seq bigint"
 
     def load(self, state):
-        self.last = state.get("l", [])
+        pairs = ((state.get("first"), state.get("first_seq")), (state.get("second"), state.get("second_seq")))
+        self.run = [p for p in pairs if p[0] is not None]
 
     def dump(self):
-        return {"l": self.last}
+        names = (("first", "first_seq"), ("second", "second_seq"))
+        return {name: value for own, pair in zip(names, self.run) for name, value in zip(own, pair)}
 
     def on_row(self, row):
-        self.last = (self.last + [[row["t"], row["seq"], row["outcome"] == "fail"]])[-3:]
-        if len(self.last) == 3 and all(x[2] for x in self.last):
-            a, b, c = self.last
-            return [(self.key, a[1], _ts(a[0]), _ts(b[0]), _ts(c[0]))]
-        return []
+        if row["outcome"] != "fail":
+            self.run = []
+            return []
+        run = [*self.run, (row["t"], row["seq"])]
+        self.run = run[-2:]
+        return [(self.key, run[0][1], *(_ts(t) for t, _ in run))] if len(run) == 3 else []
 
 
 class ThrottledMean(Machine):
     """All-time mean reported at most once per ``period``."""
 
     period = 10_000_000
+    schema = "total bigint, n bigint, fire bigint"
 
     def load(self, state):
-        self.total = state.get("s", 0)
-        self.n = state.get("n", 0)
-        self.fire = state.get("f")
+        self.total, self.n, self.fire = state.get("total", 0), state.get("n", 0), state.get("fire")
 
     def dump(self):
-        return {"s": self.total, "n": self.n, "f": self.fire}
+        return {"total": self.total, "n": self.n, "fire": self.fire}
 
     def advance(self, t):
         if self.fire is not None and self.fire < t:
@@ -221,13 +233,14 @@ class EarlyWindow(Machine):
     is one (URL, window), so a key's state ends with its window."""
 
     size = 10_000_000
+    schema = "url string, start bigint, n bigint, next bigint"
 
     def load(self, state):
-        self.url, self.start = state.get("u"), state.get("w")
-        self.n, self.next = state.get("n", 0), state.get("x")
+        self.url, self.start = state.get("url"), state.get("start")
+        self.n, self.next = state.get("n", 0), state.get("next")
 
     def dump(self):
-        return {"u": self.url, "w": self.start, "n": self.n, "x": self.next}
+        return {"url": self.url, "start": self.start, "n": self.n, "next": self.next}
 
     def _after(self, tick):
         """The tick after ``tick``: the next whole second inside the window, else the
@@ -257,6 +270,65 @@ class EarlyWindow(Machine):
         return self.next is not None
 
 
+def _names(schema: str) -> list[str]:
+    return [part.strip().split(" ")[0] for part in schema.split(",")]
+
+
+class KeyedProcessor(StatefulProcessor):
+    """Runs one machine per key over its rows in order."""
+
+    def __init__(self, machine: type[Machine], fields: str, output: str, tick_ms: int):
+        self.machine, self.fields, self.columns, self.tick_ms = machine, fields, _names(output), tick_ms
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.waiting = handle.getListState("waiting", self.fields)
+        # ``done`` is the last drained row: copies of drained rows are skipped.
+        self.state = handle.getValueState("machine", f"{self.machine.schema}, done_t bigint, done_seq bigint")
+
+    def _wake(self, us: int) -> None:
+        """Set a timer on the first tick at which the watermark is past ``us``."""
+        self.handle.registerTimer((us // 1000 // self.tick_ms + 1) * self.tick_ms)
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        new = [row for pdf in rows for row in zip(*(pdf[c].tolist() for c in _names(self.fields)))]
+        new = [tuple(None if pd.isna(v) else v for v in row) for row in new]
+        self.waiting.appendList(new)
+        for tick in {t // 1000 // self.tick_ms for t, *_ in new}:
+            self._wake(tick * self.tick_ms * 1000)
+        return iter(())
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        until = timerValues.getCurrentWatermarkInMs() * 1000
+        saved = self.state.get() if self.state.exists() else None
+        saved = dict(zip([*_names(self.machine.schema), "done_t", "done_seq"], saved)) if saved else {}
+        done = (saved.pop("done_t", None), saved.pop("done_seq", None))
+        rows = [tuple(row) for row in self.waiting.get()] if self.waiting.exists() else []
+        ready, rest = [r for r in rows if r[0] < until], [r for r in rows if r[0] >= until]
+        machine, out = self.machine(key[0], saved), []
+        for row in sorted({r[:2]: r for r in ready}.values(), key=lambda r: r[:2]):
+            if done[0] is None or row[:2] > done:
+                out += machine.advance(row[0])
+                out += machine.on_row(dict(zip(_names(self.fields), row)))
+                done = row[:2]
+        out += machine.advance(until)
+        if ready:
+            if rest:
+                self.waiting.put(rest)
+            else:
+                self.waiting.clear()
+        if machine.deadline() is not None:
+            self._wake(machine.deadline())
+        if rest or machine.remembers():
+            kept = machine.dump()
+            self.state.update((*(kept.get(c) for c in _names(machine.schema)), *done))
+        elif self.state.exists():
+            self.state.clear()
+        if out:
+            # object columns keep 64-bit ids exact even when some are null
+            yield pd.DataFrame(out, columns=self.columns, dtype=object)
+
+
 @dataclass(frozen=True)
 class KeyedJob:
     machine: type[Machine]
@@ -265,58 +337,21 @@ class KeyedJob:
     fields: dict[str, str]  # machine field -> input column
     where: str | None = None  # rows the rule ignores are dropped first
 
-    def function(self):
-        machine_cls, fields = self.machine, self.fields
-        columns = list(self.output_schema_names())
-
-        def run(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-            buffer, saved, done = [], None, None
-            if state.exists:
-                raw_buffer, raw_machine = state.get
-                buffer, saved = json.loads(raw_buffer), json.loads(raw_machine)
-                done = saved.pop("_done", None)
-            for pdf in pdfs:
-                for rec in pdf.to_dict("records"):
-                    row = {name: rec[col] for name, col in fields.items()}
-                    row["t"] = _us(rec["ts"])
-                    row["seq"] = int(rec["seq"])
-                    buffer.append(row)
-            machine = machine_cls(key[0], saved)
-            wm = state.getCurrentWatermarkMs() * 1000
-            # Redelivered copies share (ts, seq): keep one, and skip rows already drained.
-            unique = {(r["t"], r["seq"]): r for r in buffer}
-            buffer = [unique[k] for k in sorted(unique) if done is None or list(k) > done]
-            ready = [r for r in buffer if r["t"] < wm]
-            buffer = [r for r in buffer if r["t"] >= wm]
-            out = []
-            for r in ready:
-                out += machine.advance(r["t"])
-                out += machine.on_row(r)
-                done = [r["t"], r["seq"]]
-            out += machine.advance(wm)
-            wake = [t for t in ([buffer[0]["t"]] if buffer else []) + [machine.deadline()] if t is not None]
-            if wake or machine.remembers():
-                state.update((json.dumps(buffer), json.dumps({**machine.dump(), "_done": done})))
-            elif state.exists:
-                state.remove()
-            if wake:
-                state.setTimeoutTimestamp(max(min(wake) // 1000, state.getCurrentWatermarkMs()))
-            # object columns keep 64-bit ids exact even when some are null
-            yield pd.DataFrame(out, columns=columns, dtype=object)
-
-        return run
-
     def output_schema_names(self):
-        return [part.strip().split(" ")[0] for part in self.output_schema.split(",")]
+        return _names(self.output_schema)
 
     def apply(self, stream: DataFrame, delay: str) -> DataFrame:
         """Run the machine per key over ``stream`` (which has ``ts`` and ``seq``),
-        with a watermark of ``delay`` on ``ts``."""
-        cols = {self.key, "ts", "seq", *self.fields.values()}
-        rows = stream.where(self.where) if self.where else stream
-        return (rows.select(*cols).withWatermark("ts", delay).groupBy(self.key)
-                .applyInPandasWithState(self.function(), self.output_schema, STATE_SCHEMA, "append",
-                                        GroupStateTimeout.EventTimeTimeout))
+        with a watermark of ``delay`` on ``ts``. The state lies in RocksDB, which this sets for
+        the session's streaming queries started from now on."""
+        spark = stream.sparkSession
+        spark.conf.set(_PROVIDER, ROCKSDB)
+        rows = (stream.where(self.where) if self.where else stream).where("ts IS NOT NULL").withWatermark("ts", delay).select(
+            F.col(self.key).alias("_key"), "ts", F.unix_micros("ts").alias("t"), "seq", *[F.col(c).alias(f) for f, c in self.fields.items()])
+        fields = ", ".join(f"{c} {rows.schema[c].dataType.simpleString()}" for c in ("t", "seq", *self.fields))
+        tick_ms = max(1, int(spark.sql(f"SELECT unix_millis(timestamp_millis(0) + INTERVAL {delay})").first()[0]) // WAKES)
+        return rows.groupBy("_key").transformWithStateInPandas(
+            KeyedProcessor(self.machine, fields, self.output_schema, tick_ms), self.output_schema, "append", "EventTime")
 
 
 RECONCILE = KeyedJob(Reconcile, "order_id string, left_ts timestamp, left_seq bigint, right_ts timestamp, "
