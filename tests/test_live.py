@@ -16,7 +16,8 @@ from tidemark.streaming.runner import StreamPaths, keep_running
 CASES = ["word_count_stream", "topic_consume", "resumable_behavior_load", "latest_url_table_upsert",
          "latest_url_kv_upsert", "hot_items_stream", "control_filter_stream", "order_payment_join_stream",
          "shipment_interval_join_stream", "union_watermarked_stream", "login_failure_runs_stream",
-         "running_totals_stream", "event_time_followup_stream", "order_delivery_monitor"]
+         "running_totals_stream", "event_time_followup_stream", "order_delivery_monitor",
+         "parcel_payment_audit"]
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.numbers import seconds_to_timestamp
+from tidemark.functions.time import plus_ms
 from tidemark.functions.time import window_start as tumbling_start
 from tidemark.operators import distinct, ranking
 from tidemark.operators.scan import prior_max
@@ -151,9 +152,7 @@ def lateness_audit(spark: SparkSession, root: str) -> DataFrame:
     seen = _lag(spark, root)
     max_prior = seconds_to_timestamp(F.col("max_prior_sec"))
     return seen.select(
-        "seq", "ts", max_prior.alias("max_prior_ts"),
-        F.timestamp_micros(F.col("max_prior_sec") * F.lit(1_000_000) - F.lit(1000)).alias("wm"),
-        "lag_ms")
+        "seq", "ts", max_prior.alias("max_prior_ts"), plus_ms(max_prior, -1).alias("wm"), "lag_ms")
 
 
 def lateness_by_hour(spark: SparkSession, root: str) -> DataFrame:

@@ -8,6 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.operators.sketches import SKETCHES, count_spans
 from tidemark.plans import clicks as _clicks
 from tidemark.plans import feeds as _feeds
 from tidemark.plans import logins as _logins
@@ -201,6 +202,23 @@ def running_totals_stream(spark: SparkSession, root: str) -> DataFrame:
     return ordered.running_totals(spark, stream_source(spark, root, "number_feed"), paths).results()
 
 
+def active_visitors_report(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct visitors of the last day and the last week at every hour with page views,
+    estimated from stored hourly sketches that the log is loaded into as it arrives."""
+    paths = StreamPaths.fresh(spark, "active_visitors_report")
+    table = VersionedTable(spark, paths.output("sketches"), SKETCHES, ["hour"])
+    stored = jobs.visitor_sketches(stream_source(spark, root, "user_behavior"), table, paths.checkpoint).results()
+    counts = count_spans(stored, {"day_visitors": 24, "week_visitors": 168})
+    return counts.select(F.timestamp_seconds(F.col("hour") * 3600).alias("hour_start"), "day_visitors", "week_visitors")
+
+
+def parcel_payment_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each scanned parcel's order was paid within the day before, longer ago or not at
+    all; parcels of unpaid orders also go to a side output."""
+    feeds = [stream_source(spark, root, name) for name in ("order_events", "shipments")]
+    return deliveries.audit_parcels(spark, *feeds, StreamPaths.fresh(spark, "parcel_payment_audit")).results()
+
+
 def order_delivery_monitor(spark: SparkSession, root: str) -> DataFrame:
     """Every order from creation through payment and its confirmation to shipment; paid orders
     that no carrier picked up within a day also go to a side output."""
@@ -295,3 +313,11 @@ s AS (SELECT p.order_id, min(ts) AS shipped_ts FROM p JOIN shipments s ON s.orde
 SELECT order_id, created_ts, paid_ts, coalesce(confirmations, 0) AS confirmations, shipped_ts,
        CASE WHEN paid_ts IS NULL THEN 'unpaid' WHEN shipped_ts IS NULL THEN 'overdue' ELSE 'shipped' END AS status
 FROM c LEFT JOIN p USING (order_id) LEFT JOIN f USING (order_id) LEFT JOIN s USING (order_id)"""
+
+PARCEL_PAYMENT_AUDIT_SQL = """
+WITH s AS (SELECT DISTINCT seq, order_id, ts FROM shipments),
+p AS (SELECT s.seq, max(e.ts) AS paid_ts FROM s JOIN order_events e ON e.order_id = s.order_id AND e.event_type = 'pay'
+      AND e.ts <= s.ts GROUP BY s.seq)
+SELECT s.seq AS parcel_seq, order_id, ts AS scan_ts, paid_ts,
+       CASE WHEN paid_ts IS NULL THEN 'unpaid' WHEN ts <= paid_ts + INTERVAL 1 DAY THEN 'in_time' ELSE 'late' END AS status
+FROM s LEFT JOIN p USING (seq)"""

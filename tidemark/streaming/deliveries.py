@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.time import plus_ms
+from tidemark.operators.scan import Agg, prefix_aggregate
 from tidemark.sinks.snapshot import VersionedTable
 from tidemark.streaming.runner import LiveJob, StreamPaths, run_available
 
@@ -70,6 +71,16 @@ class DeliveryMonitor(LiveJob):
         return self.side.read()
 
 
+@dataclass(frozen=True)
+class ParcelAudit(LiveJob):
+    """``results`` gives every parcel with its verdict; ``unpaid`` those without a payment."""
+
+    side: VersionedTable
+
+    def unpaid(self) -> DataFrame:
+        return self.side.read()
+
+
 def monitor_deliveries(spark: SparkSession, events: DataFrame, payments: DataFrame, shipments: DataFrame, paths: StreamPaths,
                        within_ms: int = DAY_MS, start=run_available) -> DeliveryMonitor:
     """Watch the orders of three streams. ``start`` may be ``keep_running``.
@@ -107,3 +118,39 @@ def monitor_deliveries(spark: SparkSession, events: DataFrame, payments: DataFra
     rows = order_facts(events, payments, shipments)
     query = start(rows.writeStream.option("checkpointLocation", paths.checkpoint).foreachBatch(process))
     return DeliveryMonitor(query, lambda: with_status(settle(facts.read(), within_ms)), overdue)
+
+
+_TRACKS = "order_id string, ts timestamp, parcel_seq bigint"  # a payment has no parcel
+
+
+def judge_parcels(tracks: DataFrame, within_ms: int = DAY_MS) -> DataFrame:
+    """Every parcel of ``tracks`` with the latest payment of its order up to its scan.
+
+    That is a running maximum over the order's payments and parcels in time, so one order
+    with many of both neither pairs them up nor is one task."""
+    seen = prefix_aggregate(tracks.withColumn("_us", F.unix_micros("ts")), ["_us"], [
+        Agg("paid_ts", "max", F.when(F.col("parcel_seq").isNull(), F.col("ts")))], keys=["order_id"])
+    status = F.when(F.col("paid_ts").isNull(), "unpaid").when(F.col("ts") <= plus_ms(F.col("paid_ts"), within_ms), "in_time").otherwise("late")
+    return seen.where("parcel_seq IS NOT NULL").select("parcel_seq", "order_id", F.col("ts").alias("scan_ts"), "paid_ts", status.alias("status"))
+
+
+def audit_parcels(spark: SparkSession, events: DataFrame, shipments: DataFrame, paths: StreamPaths, within_ms: int = DAY_MS,
+                  start=run_available) -> ParcelAudit:
+    """Judge the parcels of one stream by the payments of another. Either may be ahead of the
+    other by any time: a payment that comes late changes the verdict on its order's parcels."""
+    tracks = VersionedTable(spark, paths.output("tracks"), _TRACKS, ["order_id"])
+    unpaid = VersionedTable(spark, paths.output("unpaid"), "parcel_seq bigint, order_id string, scan_ts timestamp", ["order_id"])
+    paid = events.where(F.col("event_type") == PAID).select("order_id", "ts", F.lit(None).cast("bigint").alias("parcel_seq"))
+    rows = paid.unionByName(shipments.select("order_id", "ts", F.col("seq").alias("parcel_seq")))
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        tracks.update(batch_id + 1, lambda known: known.unionByName(batch).distinct(), batch)
+        orders = batch.select("order_id").distinct()
+        own = tracks.read(parts=tracks.touched(orders)).join(orders, "order_id", "left_semi")
+        open_now = judge_parcels(own, within_ms).where("status = 'unpaid'").select("parcel_seq", "order_id", "scan_ts")
+        unpaid.update(batch_id + 1, lambda known: known.join(orders, "order_id", "left_anti").unionByName(open_now), orders)
+        batch.unpersist()
+
+    query = start(rows.writeStream.option("checkpointLocation", paths.checkpoint).foreachBatch(process))
+    return ParcelAudit(query, lambda: judge_parcels(tracks.read(), within_ms), unpaid)

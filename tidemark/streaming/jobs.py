@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from tidemark.functions.numbers import seconds_to_timestamp
 from tidemark.functions.text import tokens
 from tidemark.functions.time import plus_ms
+from tidemark.operators import sketches
 from tidemark.sinks.snapshot import VersionedTable
 from tidemark.sources import topic as topics
 from tidemark.streaming import keyed
-from tidemark.streaming.runner import StreamPaths, run_available
+from tidemark.streaming.runner import LiveJob, StreamPaths, run_available
 
 
 def word_count(lines: DataFrame, table: VersionedTable, checkpoint: str) -> None:
@@ -87,6 +88,21 @@ def unique_visitors(log: DataFrame, out: str, checkpoint: str) -> None:
                   .option("checkpointLocation", checkpoint), out)
 
 
+def visitor_sketches(log: DataFrame, table: VersionedTable, checkpoint: str, start=run_available) -> LiveJob:
+    """Keep one sketch of the page views' users per hour in ``table`` (see ``operators.sketches``).
+    Views that arrive later are added to their hour's sketch, however late they are."""
+    years = F.col("ts_sec").between(-62_135_596_800, 253_402_300_799)  # 1 to 9999
+    views = log.where((F.col("behavior") == "pv") & F.col("user_id").isNotNull() & years).select("user_id", "ts_sec")
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        new = sketches.hourly_sketches(batch, "user_id", "ts_sec").persist()
+        table.update(batch_id + 1, lambda stored: sketches.united(stored.unionByName(new)), new)
+        new.unpersist()
+
+    query = start(views.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge))
+    return LiveJob(query, table.read)
+
+
 def latest_url_upsert(clicks: DataFrame, table: VersionedTable, checkpoint: str,
                       skip_null_urls: bool = False) -> None:
     """Keep one row per user with the URL of their newest click (largest ``seq``).
