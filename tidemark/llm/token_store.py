@@ -28,11 +28,11 @@ from tidemark.sources.tables import read_table
 
 SHARD = ("part int, shard int, start long, n_tokens long, first_rule long, doc_ids binary, doc_tokens binary, "
          "doc_symbols binary, rules binary, rule_tokens binary, symbols binary")
-SYMBOLS = 1 << 16  # ids and rules together, so a symbol takes two bytes
+SYMBOLS = 1 << 16  # ids and rules together, so a symbol takes two bytes; a larger vocabulary's take four
 ROUNDS = 8
 ROUND_RULES = 2_048
 MIN_COUNT = 16  # occurrences that pay for a rule
-_SLOTS = 1 << 20
+_SLOT_BITS = 20  # of the first, hashed count of pairs
 
 
 def _frequent_pairs(symbols: np.ndarray, limit: int, min_count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -40,26 +40,28 @@ def _frequent_pairs(symbols: np.ndarray, limit: int, min_count: int) -> tuple[np
     the pair at each such place. Pairs are counted in hashed slots first; a slot that
     reaches ``min_count`` stands for its first pair, whose own places are then counted."""
     left, right = symbols[:-1], symbols[1:]
-    code = (left.astype(np.uint64) << np.uint64(32)) | right
-    slot = ((code * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(44)).astype(np.int32)
+    kind = np.uint32 if symbols.dtype == np.uint16 else np.uint64
+    code = (left.astype(kind) << kind(8 * symbols.itemsize)) | right
+    slot = (code * kind(0x9E3779B97F4A7C15 >> (64 - 8 * code.itemsize) | 1)) >> kind(8 * code.itemsize - _SLOT_BITS)
     slot[(left == END_ID) | (right == END_ID)] = 0
-    count = np.bincount(slot, minlength=_SLOTS)
+    count = np.bincount(slot, minlength=1 << _SLOT_BITS)
     count[0] = 0
-    best = np.argsort(-count, kind="stable")[:limit]
-    best = best[count[best] >= min_count]
-    index = np.full(_SLOTS, -1, np.int32)
+    best = np.flatnonzero(count >= min_count)
+    if len(best) > limit:
+        best = best[np.argpartition(count[best], len(best) - limit)[len(best) - limit:]]
+    index = np.full(1 << _SLOT_BITS, -1, np.int32)
     index[best] = np.arange(len(best))
     pair = index[slot]
     at = np.flatnonzero(pair >= 0)
     pair, code = pair[at], code[at]
-    pairs = np.zeros(len(best), np.uint64)
+    pairs = np.zeros(len(best), kind)
     pairs[pair[::-1]] = code[::-1]
     own = code == pairs[pair]
     at, pair = at[own], pair[own]
     exact = np.bincount(pair, minlength=len(best))
     order = np.argsort(-exact, kind="stable")
     order = order[exact[order] >= min_count]
-    rank = np.full(len(best), -1)
+    rank = np.full(len(best), -1, np.int32)
     rank[order] = np.arange(len(order))
     pair = rank[pair]
     return pairs[order], at[pair >= 0], pair[pair >= 0]
@@ -83,10 +85,17 @@ def _replace(symbols: np.ndarray, at: np.ndarray, rank: np.ndarray, first: int)
     return out[keep]
 
 
+def symbol_type(first_rule: int) -> np.dtype:
+    """How symbols are stored where rules are numbered from ``first_rule`` on."""
+    return np.dtype("<u2" if first_rule < SYMBOLS else "<u4")
+
+
 def compress(ids: np.ndarray, first_rule: int, rounds: int = ROUNDS, min_count: int = MIN_COUNT,
-             symbols: int = SYMBOLS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+             symbols: int | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(symbols, rules, ids that each rule stands for). No rule crosses an END_ID."""
-    seq, rules, spans = ids.astype(np.uint32), [], np.empty(0, np.int64)
+    kind = symbol_type(first_rule)
+    symbols = symbols or (SYMBOLS if kind.itemsize == 2 else first_rule + SYMBOLS)
+    seq, rules, spans = ids.astype(kind), [], np.empty(0, np.int64)
     for _ in range(rounds):
         room = min(ROUND_RULES, symbols - first_rule - len(spans))
         if room <= 0 or len(seq) < 2:
@@ -95,7 +104,8 @@ def compress(ids: np.ndarray, first_rule: int, rounds: int = ROUNDS, min_count:
         if not len(pairs):
             break
         seq = _replace(seq, at, rank, first_rule + len(spans))
-        new = np.stack([pairs >> np.uint64(32), pairs & np.uint64(0xFFFFFFFF)], 1).astype(np.uint32)
+        width = pairs.dtype.type(8 * kind.itemsize)
+        new = np.stack([pairs >> width, pairs.astype(kind)], 1).astype(np.uint32)
         rules.append(new)
         spans = np.concatenate([spans, symbol_spans(new, first_rule, spans).sum(1)])
     return seq, (np.concatenate(rules) if rules else np.empty((0, 2), np.uint32)), spans
@@ -139,7 +149,7 @@ class Shard:
         self.doc_ids, self.doc_tokens = read("doc_ids", "<i8"), read("doc_tokens", "<i8")
         self.doc_symbols = read("doc_symbols", "<i8")
         self.rules, self.spans = read("rules", "<u4").reshape(-1, 2), read("rule_tokens", "<i8")
-        self.symbols = read("symbols", "<u2")
+        self.symbols = read("symbols", symbol_type(self.first_rule))
 
     def tokens(self) -> np.ndarray:
         return expand(self.symbols, self.rules, self.first_rule, self.spans)
@@ -169,7 +179,7 @@ def _shard_row(part: int, shard: int, start: int, doc_ids: np.ndarray, ids: np.n
             "doc_ids": doc_ids.astype("<i8").tobytes(), "doc_tokens": doc_tokens.astype("<i8").tobytes(),
             "doc_symbols": np.concatenate([[0], ends[:-1] + 1]).astype("<i8").tobytes(),
             "rules": rules.astype("<u4").tobytes(), "rule_tokens": spans.astype("<i8").tobytes(),
-            "symbols": symbols.astype("<u2").tobytes()}
+            "symbols": symbols.astype(symbol_type(first_rule)).tobytes()}
 
 
 def write_store(docs: DataFrame, path: str, tokenizer: str | None = None, doc_id: str = "doc_id",
