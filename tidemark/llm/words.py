@@ -6,6 +6,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from tidemark.llm.encoding import take_ragged
+
 LETTERS = r"[^\p{L}\p{N}]+"  # what lies between words of letters and digits
 SPACES = r"[\x09-\x0D\x20]+"
 
@@ -21,17 +23,18 @@ def word_codes(texts: pa.Array, between: str = LETTERS, ascii_case: bool = False
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
     if not len(texts):
         return np.empty(0, np.int32), np.zeros(1, np.int64), pa.array([], pa.large_string())
-    texts = (pc.ascii_lower if ascii_case else pc.utf8_lower)(texts)
-    split = pc.split_pattern(pc.replace_substring_regex(texts, between, " "), " ")
-    coded = split.flatten().dictionary_encode()
-    codes, distinct = coded.indices.to_numpy(), coded.dictionary
-    empty = pc.index(distinct, pa.scalar("", distinct.type)).as_py()
-    starts = split.offsets.to_numpy().astype(np.int64)
-    if empty >= 0:
-        real = codes != empty
-        starts = np.concatenate([[0], np.cumsum(real)])[starts]
-        codes = codes[real]
-    return codes, starts, distinct
+    # Cut at spaces first: most pieces come often, and only distinct ones are looked into.
+    cut = pc.split_pattern(texts, " ")
+    coded = cut.flatten().dictionary_encode()
+    pieces = (pc.ascii_lower if ascii_case else pc.utf8_lower)(coded.dictionary)
+    split = pc.split_pattern(pc.replace_substring_regex(pieces, between, " "), " ")
+    words = split.flatten().dictionary_encode()
+    real = (pc.binary_length(words.dictionary).to_numpy() > 0)[words.indices.to_numpy()]
+    bounds = np.concatenate([[0], np.cumsum(real)])[split.offsets.to_numpy()]
+    piece = coded.indices.to_numpy()
+    sizes = np.diff(bounds)[piece]
+    codes = take_ragged(words.indices.to_numpy()[real], bounds[:-1][piece], sizes)
+    return codes, np.concatenate([[0], np.cumsum(sizes)])[cut.offsets.to_numpy()], words.dictionary
 
 
 def look_up(distinct: pa.Array, known: pa.Array) -> np.ndarray:
