@@ -9,6 +9,7 @@ could be grouped differently, are one piece each.
 
 from __future__ import annotations
 
+import ctypes
 import os
 from functools import lru_cache
 
@@ -212,6 +213,15 @@ def encode_texts(texts: pa.Array, spec: str) -> tuple[np.ndarray, np.ndarray]:
     return flat, np.diff(np.concatenate([[0], np.cumsum(lengths)[at]]))
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system. Python workers live on between tasks and share
+    an executor's memory with the JVM."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only where the C library has it
+    if trim:
+        trim(0)
+
+
 def slices(batch: pa.RecordBatch, text: str, max_bytes: int = 4 << 20):
     """``batch`` in runs of whole rows of about ``max_bytes`` of text, so the work
     arrays stay bounded however long the texts are."""
@@ -222,3 +232,4 @@ def slices(batch: pa.RecordBatch, text: str, max_bytes: int = 4 << 20):
         if b > a:
             # Copied, as Arrow's ascii_lower misreads arrays that start inside a buffer.
             yield batch.take(pa.array(np.arange(a, b)))
+    release_memory()

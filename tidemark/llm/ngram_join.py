@@ -28,7 +28,7 @@ from tidemark.sources.tables import read_table
 
 SLOTS, BLOCK = 1 << 20, 1 << 14  # of the n-gram counts: hashed slots, and slots in one row
 FILTER_BITS = 24  # of the filters that pick rows before a shuffle
-SLICE = 6 << 20  # bytes of text whose n-grams are worked on at once
+SLICE = 3 << 20  # bytes of text whose n-grams are worked on at once
 PARTS = 8  # ranges that the suffix filter counts
 HUB_PASSES = 2
 _ODD = np.uint64(0x9E3779B97F4A7C15)

@@ -1,4 +1,4 @@
-"""Toxicity from class-conditional Kneser-Ney language models.
+"""Toxicity from class-conditional language models of words, letter by letter.
 
 Two models, of toxic and of ordinary text, give the likelihood of a word from its start
 on: letter after letter up to ``STEM`` letters, then the rest. They are fitted on labelled
@@ -16,7 +16,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
@@ -195,9 +194,10 @@ def classify(docs: DataFrame, labels: DataFrame, label: str = "toxic", folds: in
     """
     found, weights = fit(docs, labels, label, folds, fold)
 
-    @F.pandas_udf("double")
-    def score(text: pd.Series) -> pd.Series:
-        return pd.Series(curve(found.of_texts(pa.array(text, pa.large_string(), from_pandas=True)), weights))
+    @F.arrow_udf("double")
+    def score(text: pa.Array) -> pa.Array:
+        parts = slices(pa.RecordBatch.from_arrays([text], names=["text"]), "text")
+        return pa.array(np.concatenate([curve(found.of_texts(part.column("text")), weights) for part in parts] or [np.empty(0)]))
 
     return docs.withColumns({"held_out": held_out("doc_id", folds, fold), "score": score("text")}).withColumn(
         "predicted", (F.col("score") >= threshold).cast("int"))
