@@ -32,6 +32,7 @@ ADDRESS = r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1
 PLAIN_PHONE = (r"(?<!\d)(?<!\d[.-])(?:1[ .-])?(?:\d{3}-\d{3}-\d{4}|\d{3}\.\d{3}\.\d{4}|(?<!\d\d )\d{3} \d{3} \d{4}(?! \d))"
                r"(?!\d|[.-]\d)")
 WORLD_PHONE = r"(?<![\d+])\+[1-9](?:[ .()-]{0,3}\d){7,14}(?!\d)"
+COUNTRY = r"(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"  # calling codes of one, two and three digits
 MONTH = (r"(?:Jan(?:uary)?|Feb(?:ruary)?|Mar(?:ch)?|Apr(?:il)?|May|June?|July?|Aug(?:ust)?|Sep(?:tember)?|Oct(?:ober)?"
          r"|Nov(?:ember)?|Dec(?:ember)?)")
 DATE = (r"(?<![\d-])\d{4}-\d{2}-\d{2}(?![\d-])|(?<![\d/])(?:\d{1,2}/\d{1,2}/\d{4}|\d{4}/\d{2}/\d{2})(?![\d/])"
@@ -91,6 +92,20 @@ def feistel_text(value: Column, key: Column, letters: int = 26) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS // 2)), pair, step, lambda now: F.concat(now["l"], now["r"]))
 
 
+def _digits(text: Column) -> Column:
+    return F.regexp_replace(text, "[^0-9]", "")
+
+
+def _written_as(form: Column, digits: Column) -> Column:
+    """``digits`` in the places that ``form`` has for digits, so one number gets one
+    pseudonym however it is punctuated."""
+    def fill(char: Column, i: Column) -> Column:
+        place = F.length(_digits(F.substr(form, F.lit(1), i + 1)))
+        return F.when(char.rlike("[0-9]"), F.substr(digits, place, F.lit(1))).otherwise(char)
+
+    return F.array_join(F.transform(F.split(form, "(?!$)"), fill), "")
+
+
 def luhn_sum(digits: Column) -> Column:
     """The Luhn sum of a number whose last digit is the check digit."""
     def part(char: Column, i: Column) -> Column:
@@ -101,9 +116,18 @@ def luhn_sum(digits: Column) -> Column:
 
 
 def _card(value: Column, key: Column) -> Column:
-    body = feistel_text(F.substr(value, F.lit(1), F.length(value) - 1), key)
-    check = (10 - luhn_sum(F.concat(F.regexp_replace(body, "[ -]", ""), F.lit("0"))) % 10) % 10
-    return F.concat(body, check.cast("string"))
+    digits = _digits(value)
+    body = feistel_text(F.substr(digits, F.lit(1), F.length(digits) - 1), key)
+    check = (10 - luhn_sum(F.concat(body, F.lit("0"))) % 10) % 10
+    return _written_as(value, F.concat(body, check.cast("string")))
+
+
+def _phone(value: Column, key: Column) -> Column:
+    """The country code stays; the digits after it are permuted."""
+    country = F.when(value.rlike(rf"^(?:{PHONE})$"), F.regexp_extract(value, r"^[^(]*", 0)).otherwise(
+        F.regexp_extract(value, rf"^(?:\+{COUNTRY}|1[ .-])?", 0))
+    rest = F.substr(value, F.length(country) + 1, F.length(value))
+    return F.concat(country, _written_as(rest, feistel_text(_digits(rest), key)))
 
 
 def _address(value: Column, key: Column) -> Column:
@@ -137,13 +161,10 @@ def pseudonym(value: Column, key: Column) -> Column:
     """What stands for a ``value`` that ``ANY`` found; unchanged if it fails its check."""
     whole = lambda pattern: value.rlike(f"^(?:{pattern})$")
     top = F.regexp_extract(value, r"\.[A-Za-z]+$", 0)
-    country = F.when(whole(PHONE), F.regexp_extract(value, r"^[^(]*", 0)).otherwise(
-        F.regexp_extract(value, r"^(?:\+(?:[17]|\d{2,3}(?=[ .(-])|\d\d)|1[ .-])?", 0))
     mixed = value.rlike("[0-9]") & value.rlike("[A-Za-z]")
     return (F.when(F.contains(value, F.lit("@")), F.concat(
                 feistel_text(F.substr(value, F.lit(1), F.length(value) - F.length(top)), key), top))
-            .when(whole("|".join([PHONE, WORLD_PHONE, PLAIN_PHONE])), F.concat(
-                country, feistel_text(F.substr(value, F.length(country) + 1, F.length(value)), key)))
+            .when(whole("|".join([PHONE, WORLD_PHONE, PLAIN_PHONE])), _phone(value, key))
             .when(whole(ADDRESS), _address(value, key))
             .when(whole(DATE), _date(value, key))
             .when(whole(SOCIAL), feistel_text(value, key))
