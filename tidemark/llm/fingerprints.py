@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from tidemark.sources.tables import read_table
 
-K = 24
-WINDOW = 64
+K = 8
+WINDOW = 16
 _BASE = 0x9E3779B97F4A7C15 | 1
 
 
