@@ -195,6 +195,29 @@ def test_merged_watermark_across_batches(spark, data_root):
     assert_same(got, duck(root), live.UNION_WATERMARKED_STREAM_SQL)
 
 
+def test_control_filter_state_has_the_size_of_the_delay(spark):
+    """A steady feed made up here: ten clicks a minute, a control every five; each comes up to a
+    minute late. The state stops growing, and the result is that of all rows at once."""
+    minute = lambda m: f"2025-01-01 {m // 60:02d}:{m % 60:02d}"
+    url = lambda m: f"/{m // 5 % 3}"
+    source = {name: tempfile.mkdtemp(prefix=f"{name}-") for name in ("clicks", "controls")}
+    paths, sizes, want = StreamPaths(tempfile.mkdtemp(prefix="control-")), [], set()
+    for step in range(6):
+        own = range(20 * step, 20 * step + 20)
+        clicks = [(10 * m + i, "u", f"/{i % 3}", f"{minute(m)}:{6 * i:02d}") for m in own for i in range(10)]
+        want |= {c[0] for m in own for c in clicks if c[0] // 10 == m and c[2] == url(m)}
+        rows = {"clicks": (clicks, "seq long, user_name string, url string, t string"),
+                "controls": ([(m, url(m), f"{minute(m)}:00") for m in own if m % 5 == 0], "seq long, value string, t string")}
+        for name in source:
+            spark.createDataFrame(*rows[name]).selectExpr("* EXCEPT (t)", "timestamp(t) AS ts").coalesce(1).write.mode("append").parquet(source[name])
+        job = ordered.control_filter(spark, *[stream_table(spark, source[n]) for n in ("clicks", "controls")], paths, delay_ms=60_000)
+        state = [VersionedTable(spark, paths.output(n), s).read().count() for n, s in (
+            ("waiting", "seq bigint, user_name string, url string, ts timestamp"), ("controls", "seq bigint, value string, ts timestamp"))]
+        sizes.append(state)
+        assert {r.seq for r in job.results().collect()} == want
+    assert all(clicks <= 11 and controls <= 5 for clicks, controls in sizes[1:]) and sizes[1] == sizes[-1]
+
+
 BATCH = {
     "url_views_stream": clicks.url_views_arrival_window,
     "reconciliation_stream": orders.payment_reconciliation,

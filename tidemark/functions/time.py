@@ -6,21 +6,11 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 
-def millis(ms: int) -> Column:
-    """A day-time interval of ``ms`` milliseconds, for timestamp arithmetic."""
-    return F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(ms / 1000.0))
-
-
 def plus_ms(ts: Column, ms: int) -> Column:
     """``ts`` shifted by ``ms`` milliseconds (negative moves back)."""
     return F.timestamp_micros(F.unix_micros(ts) + F.lit(ms * 1000))
 
 
-def diff_ms(later: Column, earlier: Column) -> Column:
-    """Whole milliseconds from ``earlier`` to ``later`` (floor of the microsecond gap)."""
-    return F.floor((F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(1000)).cast("bigint")
-
-
 def window_start(ts: Column, size_ms: int) -> Column:
     """Start of the epoch-aligned tumbling window of ``size_ms`` holding ``ts``."""
     size_us = size_ms * 1000

@@ -55,7 +55,7 @@ def latest_url_table_upsert(spark: SparkSession, root: str) -> DataFrame:
 
 def latest_url_kv_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Each user's latest non-null URL as written to a key-value store; the store
-    here is a versioned table, and ``kv.write_latest`` serves external stores."""
+    here is a versioned table, and ``jobs.latest_url_to_store`` writes to external ones."""
     paths = StreamPaths.fresh(spark, "latest_url_kv_upsert")
     table = jobs.latest_table(spark, paths.output("store"))
     jobs.latest_url_upsert(stream_source(spark, root, "url_visits"), table, paths.checkpoint,
@@ -101,7 +101,7 @@ def control_filter_stream(spark: SparkSession, root: str) -> DataFrame:
     controls both read as streams."""
     paths = StreamPaths.fresh(spark, "control_filter_stream")
     return ordered.control_filter(spark, stream_source(spark, root, "url_visits"),
-                                  stream_source(spark, root, "url_controls"), paths)
+                                  stream_source(spark, root, "url_controls"), paths).results()
 
 
 def late_rows_stream(spark: SparkSession, root: str) -> DataFrame:

@@ -34,15 +34,6 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return numbered.select("file_name", "line_no", "value")
 
 
-def stream_lines(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Lines of text files appearing under ``path``, as a stream of
-    (``file_name``, ``value``); files are picked up once, in arrival order."""
-    reader = spark.readStream.format("text")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.load(path).select(F.input_file_name().alias("file_name"), "value")
-
-
 def read_behavior_csv(spark: SparkSession, path: str) -> DataFrame:
     """Headerless behaviour CSV lines (``user,item,category,behavior,epoch_seconds``)
     parsed with the topic's rules. Adds the four text fields, ``ts`` and ``_ok``;

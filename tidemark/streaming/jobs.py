@@ -8,13 +8,17 @@ its metadata log) or through ``foreachBatch`` into versioned tables.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.functions.numbers import seconds_to_timestamp
 from tidemark.functions.text import tokens
 from tidemark.functions.time import plus_ms
 from tidemark.operators import sketches
+from tidemark.sinks import kv
 from tidemark.sinks.snapshot import VersionedTable
 from tidemark.sources import topic as topics
 from tidemark.streaming import keyed
@@ -123,6 +127,14 @@ def latest_url_upsert(clicks: DataFrame, table: VersionedTable, checkpoint: str,
                   .option("checkpointLocation", checkpoint).foreachBatch(merge))
 
 
+def latest_url_to_store(clicks: DataFrame, connect: Callable[[], kv.KeyValueClient], checkpoint: str,
+                        start=run_available) -> StreamingQuery:
+    """Keep each user's latest URL in an external key-value store (see ``sinks.kv``). A batch
+    that is replayed writes the same versions again, which the store ignores."""
+    return start(clicks.select("user_name", "url", "seq").writeStream.option("checkpointLocation", checkpoint)
+                 .foreachBatch(lambda batch, _: kv.write_latest(batch, connect)))
+
+
 def merge_latest(current: DataFrame, newest: DataFrame) -> DataFrame:
     """Upsert ``newest`` (user_name, _url, _seq) into ``current`` (user_name, url, seq)."""
     joined = current.join(newest, "user_name", "full_outer")

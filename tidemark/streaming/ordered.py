@@ -10,7 +10,9 @@ run overwrites, and joins the result when a run ends.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators import ranking
@@ -99,51 +101,66 @@ def _top(counts: DataFrame, n: int) -> DataFrame:
     return ranked.select("window_start", "window_end", "rank", "item_id", F.col("views").cast("bigint"))
 
 
-_CONTROL_STATE = "kind string, seq bigint, user_name string, url string, ts timestamp"
+_CLICKS = "seq bigint, user_name string, url string, ts timestamp"
 
 
 def control_filter(spark: SparkSession, clicks: DataFrame, controls: DataFrame, paths: StreamPaths,
-                   delay_ms: int | None = None) -> DataFrame:
-    """Clicks whose URL equals the control value holding at their time, with both
-    feeds read as streams.
-
-    A control may arrive at any time, so clicks wait in the state and every run's end
-    judges them by the controls known by then; the order of arrival changes nothing.
-    Where controls are known to be at most ``delay_ms`` behind each other, naming it
-    lets a click be decided for good, and leave the state, once they are that far past it.
-    """
-    tagged = clicks.select(F.lit("click").alias("kind"), "seq", "user_name", "url", "ts").unionByName(
-        controls.select(F.lit("control").alias("kind"), "seq", F.lit(None).cast("string").alias("user_name"),
-                        F.col("value").alias("url"), "ts"))
-    state = VersionedTable(spark, paths.output("state"), _CONTROL_STATE)
-    out = paths.output("passed")
+                   delay_ms: int | None = None, start=run_available) -> LiveJob:
+    """Clicks whose URL equals the control value holding at their time, with both feeds read
+    as streams. ``start`` may be ``keep_running``.
+
+    A control may come at any time, so the results judge all clicks by the controls known when
+    they are read. The clicks are a log that each batch adds to and none rewrites.
 
-    def decide(pending: DataFrame, known: DataFrame) -> DataFrame:
-        ctl = known.select("seq", F.col("url").alias("value"), "ts")
-        return as_of_semi_join(pending.select("seq", "user_name", "url", "ts"), ctl, value_col="url")
+    Where no row comes more than ``delay_ms`` behind the newest of both feeds, naming that lets
+    a click be decided for good, and leave the state, once the feeds are that far past it. The
+    index of controls then keeps those that still hold for a later click, so the state has the
+    size of what arrives within the delay.
+    """
+    tagged = clicks.select(F.lit(False).alias("control"), "seq", "user_name", "url", "ts").unionByName(
+        controls.select(F.lit(True).alias("control"), "seq", F.lit(None).cast("string").alias("user_name"), F.col("value").alias("url"), "ts"))
+    index = VersionedTable(spark, paths.output("controls"), "seq bigint, value string, ts timestamp")
+    waiting = VersionedTable(spark, paths.output("waiting"), _CLICKS)
+    log, passed = paths.output("clicks"), paths.output("passed")
+
+    def decide(some: DataFrame) -> DataFrame:
+        return as_of_semi_join(some, index.read(), value_col="url")
+
+    def settled(*tables: DataFrame) -> Column:
+        """No row older than this can come any more."""
+        newest = reduce(DataFrame.unionAll, [t.select("ts") for t in tables]).agg(F.max("ts")).first()[0]
+        return F.timestamp_micros(F.unix_micros(F.lit(newest).cast("timestamp")) - F.lit((delay_ms or 0) * 1000))
+
+    def in_force(known: DataFrame, since: Column) -> DataFrame:
+        last = known.where(F.col("ts") < since).agg(F.max(F.struct("ts", "seq"))).first()[0]
+        if last is None:
+            return known
+        return known.where((F.col("ts") > F.lit(last["ts"])) | ((F.col("ts") == F.lit(last["ts"])) & (F.col("seq") >= last["seq"])))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        latest = state.latest()
-        if latest is not None and latest >= version:
-            return
-        both = state.read(latest).unionByName(batch).dropDuplicates(["kind", "seq"])
-        known = both.where(F.col("kind") == "control")
-        hw = known.agg(F.max("ts")).first()[0]
-        pending = both.where((F.col("kind") == "click") & F.col("url").isNotNull())
-        if hw is not None and delay_ms is not None:
-            ready = F.unix_micros("ts") < F.unix_micros(F.lit(hw)) - F.lit(delay_ms * 1000)
-            _publish(decide(pending.where(ready), known), out, str(batch_id))
-            pending = pending.where(~ready)
-        state.commit(known.unionByName(pending), version)
-
-    run_available(tagged.writeStream.option("checkpointLocation", paths.checkpoint).foreachBatch(process))
-    last = state.read()
-    waiting = _provisional(spark, decide(last.where(F.col("kind") == "click"), last.where(F.col("kind") == "control")).select(
-        "seq", "user_name", "url", "ts"), paths)
-    if delay_ms is None:
-        return waiting
-    return _published(spark, out, waiting.schema).unionByName(waiting).dropDuplicates(["seq"])
+        batch = batch.persist()
+        new = batch.where("control").select("seq", F.col("url").alias("value"), "ts")
+        own = batch.where("NOT control AND url IS NOT NULL").drop("control")
+        add = lambda known: known.unionByName(new).dropDuplicates(["seq"])
+        if delay_ms is None:
+            index.update(batch_id + 1, add)
+            _publish(own, log, str(batch_id))
+        else:
+            since = settled(index.read(), waiting.read())
+            index.update(batch_id + 1, lambda known: in_force(add(known), since))
+            since = settled(index.read(), waiting.read(), batch)
+            held = waiting.read().unionByName(own).dropDuplicates(["seq"])
+            ready = F.coalesce(F.col("ts") < since, F.lit(False))
+            _publish(decide(held.where(ready)), passed, str(batch_id))
+            waiting.update(batch_id + 1, lambda _: held.where(~ready))
+        batch.unpersist()
+
+    def results() -> DataFrame:
+        still = _published(spark, log, _CLICKS) if delay_ms is None else waiting.read()
+        return _published(spark, passed, _CLICKS).unionByName(decide(still.dropDuplicates(["seq"]))).dropDuplicates(["seq"])
+
+    query = start(tagged.writeStream.option("checkpointLocation", paths.checkpoint).foreachBatch(process))
+    return LiveJob(query, results)
 
 
 _LATE_STATE = "kind string, url string, window_start timestamp, window_end timestamp, n bigint, high bigint, seq bigint"
