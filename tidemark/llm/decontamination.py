@@ -31,10 +31,10 @@ from tidemark.sources.tables import read_table
 
 ITEMS = 5_000  # benchmark items that documents are read for at a time
 STEP, STEPS = 16, 3  # words in a step, and steps in a passage
-FITTED = 50_000  # documents that the latent dimensions are fitted on, about; all are searched
 RANK = 256  # latent dimensions, and the most item passages searched at a time
 COMMON = 0.05  # a word in more than this share of documents has no weight, but for an item's rarest
 LEAST = 0.1  # weight of an item's rarest words, even if every document has them
+TOGETHER = 64  # passages multiplied at once, as one small dense matrix
 WORK_BYTES = 1 << 20  # of encoded documents that are worked on at once, however long each is
 RUN = 5  # words in a row that make a candidate
 COSINE = 0.4
@@ -169,9 +169,9 @@ def decompose(encoded: DataFrame, bench: Benchmark, held: np.ndarray, n_docs: in
     of all encoded words.
 
     The right singular vectors of the passages' TF-IDF matrix A are found from A'A times a
-    random matrix, summed over all tasks. A has the passages of about ``FITTED`` documents,
-    picked by a hash; more would hardly turn the vectors. The items are passages too, and weigh as much as
-    the whole corpus, so that an item found nowhere yet has a direction of its own."""
+    random matrix, summed over all tasks. A has the passages of all documents. The items are
+    passages too, and weigh as much as the whole corpus, so that an item found nowhere yet has
+    a direction of its own."""
     size = len(bench.words) + 1
     held = np.concatenate([[0], held[np.flatnonzero(bench.numbers)]])
     answers = [np.array(sorted(set(i.tolist()), key=lambda w: (held[w], w))[:ANSWER]) for i in bench.items]
@@ -182,21 +182,23 @@ def decompose(encoded: DataFrame, bench: Benchmark, held: np.ndarray, n_docs: in
         weight[rarest] = np.maximum(full[rarest], LEAST)
     weight[0] = 0
     start = np.random.default_rng(7).standard_normal((size, min(rank, size))).astype(np.float32)
+    weighted = (weight[:, None] * start).astype(np.float32)
 
     def sketch(codes, starts, total):
-        """Add A'A times ``start``, with passages cut at every step's start."""
+        """Add A'A times ``start``, with passages cut at every step's start, but for the
+        weight of each row's word."""
         at = np.flatnonzero(weight[codes] > 0)
         if not len(at):
             return
         row = np.searchsorted(starts, at, "right") - 1
         key = row * (1 << 32) + (at - starts[row]) // (STEP * STEPS)
-        first = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
-        w = weight[codes[at]][:, None]
-        share = np.add.reduceat(w * start[codes[at]], first, axis=0)[np.cumsum(np.append(0, key[1:] != key[:-1]))]
-        order = np.argsort(codes[at], kind="stable")
-        word = codes[at][order]
-        head = np.flatnonzero(np.append(True, word[1:] != word[:-1]))
-        total[word[head]] += np.add.reduceat((w * share)[order], head, axis=0)
+        passage = np.cumsum(np.append(0, key[1:] != key[:-1]))
+        for p in range(0, passage[-1] + 1, TOGETHER):
+            lo, hi = np.searchsorted(passage, [p, p + TOGETHER])
+            used, word = np.unique(codes[at[lo:hi]], return_inverse=True)
+            times = np.bincount((passage[lo:hi] - p) * len(used) + word, minlength=TOGETHER * len(used))
+            times = times.reshape(TOGETHER, -1).astype(np.float32)
+            total[used] += times.T @ (times @ weighted[used])
 
     def multiply(batches):
         total = np.zeros(start.shape, np.float32)
@@ -206,12 +208,12 @@ def decompose(encoded: DataFrame, bench: Benchmark, held: np.ndarray, n_docs: in
                 sketch(bench.numbers[codes], starts, total)
         yield _parts(total)
 
-    picked = F.pmod(F.xxhash64("doc_id", "codes"), F.lit(1 << 20)) < int(FITTED / max(n_docs, FITTED) * (1 << 20))
-    corpus = _summed(encoded.where(picked).select("doc_id", "codes").mapInArrow(multiply, "part int, values binary"), "part int, values binary")
-    corpus = corpus.reshape(start.shape) if len(corpus) else np.zeros(start.shape)
+    corpus = _summed(encoded.select("doc_id", "codes").mapInArrow(multiply, "part int, values binary"), "part int, values binary")
+    corpus = weight[:, None] * (corpus.reshape(start.shape) if len(corpus) else np.zeros(start.shape))
     own = np.zeros(start.shape, np.float32)
     pieces = [item_passages(i) for i in bench.items]
     sketch(np.concatenate(bench.items), np.concatenate([[0], np.cumsum([len(i) for i in bench.items])]).astype(np.int64), own)
+    own *= weight[:, None]
     scale = np.linalg.norm(corpus) / max(np.linalg.norm(own), 1e-9) or 1.0
     basis = np.linalg.qr(corpus + max(scale, 1.0) * own)[0].astype(np.float32)
     vectors = weight[:, None] * basis
