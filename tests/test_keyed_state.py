@@ -69,3 +69,48 @@ def test_rows_are_rewritten_at_most_once_a_tick():
     assert handle.list.appended == n and handle.list.written <= n * keyed.WAKES and handle.list.value is None
     fired = [r["fire_ts"].value // 10**9 for r in out]
     assert fired == list(range(10, n + 10, 11)) and all(r["mean"] == 1 for r in out)
+
+
+class Counted(Held):
+    """Counts the calls, each of which costs a trip to the state store."""
+
+    calls = 0
+
+    def get(self):
+        self.calls += 1
+        return iter(self.value or [])
+
+    def appendValue(self, row):
+        self.calls += 1
+        self.value = (self.value or []) + [row]
+
+    def put(self, rows):
+        self.calls += 1
+        super().put(rows)
+
+    def clear(self):
+        self.calls += 1
+        super().clear()
+
+
+def test_many_short_lived_keys_share_their_state():
+    n, handle, lists = 1000, Handle(), {}
+    handle.getListState = lambda name, schema: lists.setdefault(name, Counted())
+    processor = keyed.GroupProcessor(keyed.OrderTimeout, "t bigint, seq bigint, own_key string, kind string",
+                                     keyed.ORDER_TIMEOUT.output_schema, 1000)
+    processor.init(handle)
+    # Orders made up here: one a second, every other one paid two seconds later, each row sent twice.
+    rows = [(i * 1_000_000, 2 * i, f"o{i}", "create") for i in range(n)]
+    rows += [((i + 2) * 1_000_000, 2 * i + 1, f"o{i}", "pay") for i in range(0, n, 2)]
+    for _ in range(2):
+        frame = pd.DataFrame(rows, columns=["t", "seq", "own_key", "kind"])
+        assert list(processor.handleInputRows((1,), iter([frame]), At(0))) == []
+    out, wakes = [], 0
+    for now in (500_500, 501_500, 2_000_000):
+        while due := [t for t in handle.timers if t <= now]:
+            handle.timers.remove(min(due))
+            wakes += 1
+            out += [r for pdf in processor.handleExpiredTimer((1,), At(now), None) for r in pdf.to_dict("records")]
+    assert sorted((r["order_id"], r["status"]) for r in out) == sorted((f"o{i}", "timeout" if i % 2 else "matched") for i in range(n))
+    assert all(state.value is None for state in lists.values()) and not handle.timers
+    assert sum(state.calls for state in lists.values()) <= 2 + 4 * wakes and wakes <= 6

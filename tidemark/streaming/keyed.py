@@ -13,6 +13,10 @@ per watermark delay, so a row is written again at most that many times before it
 A machine's state is removed only when it remembers nothing that a later row could need: a
 previous reading or an all-time sum outlives any pause.
 
+Keys that are soon forgotten, such as orders, are many and have few rows each. They share state:
+``GROUPS`` groups of keys each keep the rows of a batch as one entry of arrays, with one timer at
+a time, so what calls to the state cost depends on the groups and not on the keys or rows.
+
 The machines follow the same rules as the batch operators, so once the whole
 input is read and the watermark has passed every deadline the stream's output
 equals the batch result, whatever the batch boundaries.
@@ -29,15 +33,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 WAKES = 8
+GROUPS = 1024  # of keys that share state; a started job can't change it
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 
 
 class Machine:
     """One key's state machine: rows arrive in (ts, seq) order, times in micros.
-    ``schema`` has the columns of what ``dump`` gives and ``load`` takes."""
+    ``schema`` has the columns of what ``dump`` gives and ``load`` takes. ``forgets`` says
+    that no key remembers anything past its deadlines."""
 
     schema = ""
+    forgets = False
 
     def __init__(self, key, state: dict | None):
         self.key = key
@@ -110,6 +117,7 @@ class Reconcile(Machine):
 class OrderTimeout(Machine):
     """Each ``create`` decided by the key's next event within ``limit``."""
 
+    forgets = True
     limit = 5_000_000
     schema = "t bigint, seq bigint"
 
@@ -232,6 +240,7 @@ class EarlyWindow(Machine):
     at the window's last millisecond (see ``clicks.early_window_count``). The key
     is one (URL, window), so a key's state ends with its window."""
 
+    forgets = True
     size = 10_000_000
     schema = "url string, start bigint, n bigint, next bigint"
 
@@ -274,6 +283,24 @@ def _names(schema: str) -> list[str]:
     return [part.strip().split(" ")[0] for part in schema.split(",")]
 
 
+def _columns(pdf: pd.DataFrame, fields: str) -> tuple[list, ...]:
+    """The values of each field, with None for all that is missing."""
+    columns = (pdf[c] for c in _names(fields))
+    return tuple([None if pd.isna(v) else v for v in c.tolist()] if c.hasnans else c.tolist() for c in columns)
+
+
+def _drain(machine: Machine, rows: list[dict], done: tuple, until: int) -> tuple[list[tuple], tuple]:
+    """What ``rows`` and the deadlines before ``until`` give, and the last row done. Rows up to
+    ``done`` are copies."""
+    out = []
+    for place, row in sorted({(r["t"], r["seq"]): r for r in rows}.items()):
+        if done[0] is None or place > done:
+            out += machine.advance(row["t"])
+            out += machine.on_row(row)
+            done = place
+    return out + machine.advance(until), done
+
+
 class KeyedProcessor(StatefulProcessor):
     """Runs one machine per key over its rows in order."""
 
@@ -291,8 +318,7 @@ class KeyedProcessor(StatefulProcessor):
         self.handle.registerTimer((us // 1000 // self.tick_ms + 1) * self.tick_ms)
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        new = [row for pdf in rows for row in zip(*(pdf[c].tolist() for c in _names(self.fields)))]
-        new = [tuple(None if pd.isna(v) else v for v in row) for row in new]
+        new = [row for pdf in rows for row in zip(*_columns(pdf, self.fields))]
         self.waiting.appendList(new)
         for tick in {t // 1000 // self.tick_ms for t, *_ in new}:
             self._wake(tick * self.tick_ms * 1000)
@@ -305,13 +331,8 @@ class KeyedProcessor(StatefulProcessor):
         done = (saved.pop("done_t", None), saved.pop("done_seq", None))
         rows = [tuple(row) for row in self.waiting.get()] if self.waiting.exists() else []
         ready, rest = [r for r in rows if r[0] < until], [r for r in rows if r[0] >= until]
-        machine, out = self.machine(key[0], saved), []
-        for row in sorted({r[:2]: r for r in ready}.values(), key=lambda r: r[:2]):
-            if done[0] is None or row[:2] > done:
-                out += machine.advance(row[0])
-                out += machine.on_row(dict(zip(_names(self.fields), row)))
-                done = row[:2]
-        out += machine.advance(until)
+        machine = self.machine(key[0], saved)
+        out, done = _drain(machine, [dict(zip(_names(self.fields), r)) for r in ready], done, until)
         if ready:
             if rest:
                 self.waiting.put(rest)
@@ -329,6 +350,64 @@ class KeyedProcessor(StatefulProcessor):
             yield pd.DataFrame(out, columns=self.columns, dtype=object)
 
 
+class GroupProcessor(KeyedProcessor):
+    """Runs the machines of a group of keys, which are the column ``own_key`` of its rows. Only
+    keys that wait for a deadline or for the watermark have state."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        arrays = (part.split(maxsplit=1) for part in self.fields.split(","))
+        self.waiting = handle.getListState("waiting", ", ".join(f"{name} array<{kind}>" for name, kind in arrays))
+        key = next(part for part in self.fields.split(",") if part.split()[0] == "own_key")
+        self.machines = f"{key}, {self.machine.schema}, done_t bigint, done_seq bigint"
+        self.state = handle.getListState("machines", self.machines)
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        first = []
+        for pdf in rows:
+            new = _columns(pdf, self.fields)
+            self.waiting.appendValue(new)
+            first.append(min(new[0]))
+        # What comes later than the first is woken for when that one is drained.
+        self._wake(min(first) // 1000 // self.tick_ms * self.tick_ms * 1000)
+        return iter(())
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        until = timerValues.getCurrentWatermarkInMs() * 1000
+        names, fields = _names(self.machines), _names(self.fields)
+        saved = {row[0]: dict(zip(names, row)) for row in self.state.get()}
+        rows, ready = [r for batch in self.waiting.get() for r in zip(*batch)], {k: [] for k in saved}
+        rest = [r for r in rows if r[0] >= until]
+        for r in rows:
+            if r[0] < until:
+                row = dict(zip(fields, r))
+                ready.setdefault(row["own_key"], []).append(row)
+        waits = {dict(zip(fields, r))["own_key"] for r in rest}
+        out, kept, due = [], [], [r[0] // 1000 // self.tick_ms * self.tick_ms * 1000 for r in rest]
+        for k, own in ready.items():
+            state = saved.get(k, {})
+            machine = self.machine(k, state)
+            new, done = _drain(machine, own, (state.get("done_t"), state.get("done_seq")), until)
+            out += new
+            if machine.deadline() is not None:
+                due.append(machine.deadline())
+            if k in waits or machine.remembers():
+                left = machine.dump()
+                kept.append((k, *(left.get(c) for c in _names(self.machine.schema)), *done))
+        if rest and len(rest) < len(rows):
+            self.waiting.put([tuple(map(list, zip(*rest)))])
+        elif rows and not rest:
+            self.waiting.clear()
+        if kept:
+            self.state.put(kept)
+        elif saved:
+            self.state.clear()
+        if due:
+            self._wake(min(due))
+        if out:
+            yield pd.DataFrame(out, columns=self.columns, dtype=object)
+
+
 @dataclass(frozen=True)
 class KeyedJob:
     machine: type[Machine]
@@ -347,11 +426,15 @@ class KeyedJob:
         spark = stream.sparkSession
         spark.conf.set(_PROVIDER, ROCKSDB)
         rows = (stream.where(self.where) if self.where else stream).where("ts IS NOT NULL").withWatermark("ts", delay).select(
-            F.col(self.key).alias("_key"), "ts", F.unix_micros("ts").alias("t"), "seq", *[F.col(c).alias(f) for f, c in self.fields.items()])
-        fields = ", ".join(f"{c} {rows.schema[c].dataType.simpleString()}" for c in ("t", "seq", *self.fields))
+            F.col(self.key).alias("own_key"), "ts", F.unix_micros("ts").alias("t"), "seq", *[F.col(c).alias(f) for f, c in self.fields.items()])
+        shared = ["own_key"] if self.machine.forgets else []
+        fields = ", ".join(f"{c} {rows.schema[c].dataType.simpleString()}" for c in ("t", "seq", *shared, *self.fields))
         tick_ms = max(1, int(spark.sql(f"SELECT unix_millis(timestamp_millis(0) + INTERVAL {delay})").first()[0]) // WAKES)
-        return rows.groupBy("_key").transformWithStateInPandas(
-            KeyedProcessor(self.machine, fields, self.output_schema, tick_ms), self.output_schema, "append", "EventTime")
+        if shared:
+            rows = rows.withColumn("_group", F.pmod(F.xxhash64("own_key"), F.lit(GROUPS)))
+        processor = GroupProcessor if shared else KeyedProcessor
+        return rows.groupBy("_group" if shared else "own_key").transformWithStateInPandas(
+            processor(self.machine, fields, self.output_schema, tick_ms), self.output_schema, "append", "EventTime")
 
 
 RECONCILE = KeyedJob(Reconcile, "order_id string, left_ts timestamp, left_seq bigint, right_ts timestamp, "
