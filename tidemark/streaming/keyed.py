@@ -77,6 +77,7 @@ def _ts(us: int | None):
 class Reconcile(Machine):
     """Two feeds paired one-to-one within ``tolerance`` (see ``joins.reconcile``)."""
 
+    forgets = True
     tolerance = 5_000_000
     left = "app"
     schema = "t bigint, seq bigint, side string"
