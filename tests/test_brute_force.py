@@ -7,6 +7,7 @@ slow and simple on purpose.
 from __future__ import annotations
 
 import datetime as dt
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -248,3 +249,14 @@ def test_bloom_distinct_matches_a_sequential_filter(spark):
     want = _bloom_model(rows, capacity=20, fpp=0.2)
     assert got == want
     assert want["c"] == 0 and want["a"] < 37 and want["b"] < 60
+
+
+def test_bloom_distinct_takes_more_tasks_for_more_values(spark):
+    from tidemark.operators.distinct import bloom_distinct
+
+    # Made-up visitors, dealt ten to a task.
+    rows = [("ab"[i % 2], f"u{i}", i // 3, i) for i in range(400)]
+    df = spark.createDataFrame(rows, "g string, value string, ts bigint, seq bigint")
+    counted = bloom_distinct(df, ["g"], "value", order=["ts", "seq"], capacity=200, fpp=0.2, task_values=10)
+    assert "_bit, 40)" in re.sub(r"#\d+L?", "", counted._jdf.queryExecution().executedPlan().toString())
+    assert {r["g"]: r["uv"] for r in counted.collect()} == _bloom_model(rows, capacity=200, fpp=0.2)

@@ -11,6 +11,10 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.sinks.tables import materialize
+
+TASK_VALUES = 1 << 18  # values whose bits one task sorts
+
 
 def exact_distinct(df: DataFrame, group: list[str], value: str, name: str = "uv") -> DataFrame:
     return df.groupBy(*group).agg(F.count_distinct(F.col(value)).alias(name))
@@ -32,7 +36,8 @@ def bloom_parameters(capacity: int, fpp: float) -> tuple[int, int]:
 
 
 def bloom_distinct(df: DataFrame, group: list[str], value: str, order: list[str],
-                   name: str = "uv", capacity: int = 100_000, fpp: float = 0.01) -> DataFrame:
+                   name: str = "uv", capacity: int = 100_000, fpp: float = 0.01,
+                   task_values: int = TASK_VALUES) -> DataFrame:
     """Count values a per-group Bloom filter has not seen, offered in ``order``.
 
     A value adds one when at least one of its bits was unset before its first offer,
@@ -40,12 +45,17 @@ def bloom_distinct(df: DataFrame, group: list[str], value: str, order: list[str]
     of its bits. So: first offer per (group, value); ``k`` bit positions each by
     double hashing; the earliest value per (group, bit); count distinct winners.
     Every step is a grouped aggregate; nothing holds a whole filter in one task.
-    The count never exceeds the exact one.
+    The count never exceeds the exact one. Each value has ``k`` rows then, so the first
+    offers are written and counted, and dealt into tasks of about ``task_values`` values.
     """
     bits, k = bloom_parameters(capacity, fpp)
     v = F.col(value).cast("string")
     # First offer per (group, value); null values only mark that the group exists.
-    first = df.groupBy(*group, value).agg(F.min(F.struct(*order)).alias("_first"))
+    spark = df.sparkSession
+    # Written first, so that no task sorts for what made the offers and for their least at once.
+    offers = materialize(spark, df.select(*dict.fromkeys([*group, value, *order])), "offers")
+    first = materialize(spark, offers.groupBy(*group, value).agg(F.min(F.struct(*order)).alias("_first")), "first_offers")
+    tasks = max(spark.sparkContext.defaultParallelism, -(-first.count() // task_values))
     # Both hashes are reduced first so the arithmetic stays far from 64-bit overflow.
     h1 = F.pmod(F.xxhash64(v), F.lit(bits))
     h2 = F.pmod(F.xxhash64(F.concat(v, F.lit("#2"))), F.lit(bits))
@@ -56,6 +66,6 @@ def bloom_distinct(df: DataFrame, group: list[str], value: str, order: list[str]
     # result (with 0), without a second pass to list the groups.
     bits = F.when(F.col(value).isNotNull(), F.array_distinct(positions)).otherwise(
         F.array(F.lit(None).cast("bigint")))
-    per_bit = (first.withColumn("_bit", F.explode(bits))
+    per_bit = (first.repartition(tasks).withColumn("_bit", F.explode(bits)).repartition(tasks, *group, "_bit")
                .groupBy(*group, "_bit").agg(F.min_by(F.col(value), F.col("_first")).alias("_winner")))
     return per_bit.groupBy(*group).agg(F.count_distinct("_winner").cast("bigint").alias(name))
