@@ -1,9 +1,11 @@
 """Exact similarity join of documents on their sets of word n-grams.
 
 Two sets link when they share at least ``percent`` of their union. N-grams are ordered
-from rare to common, so two such sets must meet in a short prefix, and only n-grams met in
-prefixes are joined. Length, positional and suffix filters drop pairs that can't reach the
-bound, and each pair left is verified once on its whole sets.
+from rare to common, so two such sets must meet in a short prefix. A prefix that is half as
+long again must hold several n-grams of the other set, so a set that shares fewer with all
+others together is done with before any pairs are made. Only n-grams met in prefixes are
+joined. Length, positional and suffix filters drop pairs that can't reach the bound, and
+each pair left is verified once on its whole sets.
 
 What is wanted of a group of many near copies is that it is one component, not all its
 pairs. So the sets that share a prefix n-gram are first compared with one of them, for a few
@@ -27,7 +29,7 @@ from tidemark.sinks.tables import materialize
 from tidemark.sources.tables import read_table
 
 SLOTS, BLOCK = 1 << 20, 1 << 14  # of the n-gram counts: hashed slots, and slots in one row
-FILTER_BITS = 24  # of the filters that pick rows before a shuffle
+FILTER_BITS = (24, 28)  # least and most, as powers of two, of the filters that pick rows before a shuffle
 SLICE = 3 << 20  # bytes of text whose n-grams are worked on at once
 PARTS = 8  # ranges that the suffix filter counts
 HUB_PASSES = 2
@@ -123,42 +125,79 @@ def frequency_classes(blocks: DataFrame) -> np.ndarray:
     return out
 
 
-def _prefix_rows(docs: DataFrame, n: int, percent: int, classes: np.ndarray) -> DataFrame:
-    """The rarest n-grams of every set, as many as two sets that link must meet in."""
+def _spare(size: np.ndarray, percent: int) -> np.ndarray:
+    """How many n-grams a set may have that a set linked with it has not."""
+    return size * (100 - percent) // 100
+
+
+def _in_common(size: np.ndarray, percent: int) -> np.ndarray:
+    """How many n-grams two linked sets, the smaller one of ``size``, share in their prefixes."""
+    return _spare(size, percent) // 2 + 1
+
+
+def _prefixes(docs: DataFrame, n: int, percent: int, classes: np.ndarray) -> DataFrame:
+    """The rarest n-grams of every set, from rare to common. If two sets link, the first that
+    they share have all others that they share behind them, so they lie in both prefixes."""
     def run(batches):
         for batch in batches:
             for part in slices(batch, "text", SLICE):
                 grams, starts = gram_sets(part.column("text"), n)
                 ids, size, row = _set_ids(grams, starts), np.diff(starts), row_of(starts)
-                order = np.lexsort((grams, classes[_slot(grams)], row))
-                place = np.arange(len(grams)) - starts[:-1][row]
-                keep = place < (size - -(-size * percent // 100) + 1)[row]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(grams[order][keep].view(np.int64)), pa.array(ids[row[keep]]), pa.array(size[row[keep]].astype(np.int32)),
-                     pa.array(place[keep].astype(np.int32))], names=["gram", "set_id", "size", "place"])
+                # Equally common ones by their low bits: filters go by the top bits, which must stay mixed.
+                order = np.lexsort((grams.astype(np.uint32), classes[_slot(grams)], row))
+                length = np.minimum(size, _spare(size, percent) + _in_common(size, percent))
+                keep = np.arange(len(grams)) - starts[:-1][row] < length[row]
+                ends = np.concatenate([[0], np.cumsum(length)]).astype(np.int32)
+                yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(size.astype(np.int32)), pa.ListArray.from_arrays(
+                    pa.array(ends), pa.array(grams[order][keep].view(np.int64)))], names=["set_id", "size", "grams"])
 
-    return docs.select("text").mapInArrow(run, "gram long, set_id long, size int, place int")
+    return docs.select("text").mapInArrow(run, "set_id long, size int, grams array<long>")
 
 
-def hashed_filter(keys: DataFrame) -> np.ndarray:
-    """A table of fixed size with a bit for every key; other keys may share it. Keys are
-    64-bit integers whose top bits are well mixed."""
-    slot = F.shiftrightunsigned(F.col(keys.columns[0]), 64 - FILTER_BITS) + 1
+def _met_prefixes(prefixes: DataFrame, percent: int, shared: np.ndarray) -> DataFrame:
+    """(set_id, size, least, gram, place) of the n-grams that ``shared`` has, once for every set
+    with at least ``least`` of them. All other sets link with none."""
+    def run(batches):
+        for batch in batches:
+            size, grams = batch.column("size").to_numpy(), batch.column("grams")
+            starts, values = grams.offsets.to_numpy() - grams.offsets[0].as_py(), grams.flatten().to_numpy()
+            met = in_filter(shared, values)
+            n = np.diff(np.concatenate([[0], np.cumsum(met)])[starts])
+            least = _in_common(-(-size.astype(np.int64) * percent // 100), percent)  # of the smallest set that may link
+            enough = (n >= least) & (size > 0)
+            row = row_of(starts)
+            keep = met & enough[row]
+            place = (np.arange(len(values)) - starts[:-1][row])[keep]
+            found = pa.StructArray.from_arrays([pa.array(values[keep]), pa.array(place.astype(np.int32))], ["gram", "place"])
+            ends = np.concatenate([[0], np.cumsum(n[enough])]).astype(np.int32)
+            rows = pa.array(np.flatnonzero(enough))
+            yield pa.RecordBatch.from_arrays([batch.column("set_id").take(rows), batch.column("size").take(rows), pa.array(
+                least[enough].astype(np.int32)), pa.ListArray.from_arrays(pa.array(ends), found)], names=["set_id", "size", "least", "met"])
+
+    rows = prefixes.mapInArrow(run, "set_id long, size int, least int, met array<struct<gram: long, place: int>>")
+    return rows.groupBy("set_id").agg(*[F.any_value(c).alias(c) for c in ("size", "least", "met")]).select(
+        "set_id", "size", "least", F.inline("met"))
+
+
+def hashed_filter(keys: DataFrame, bits: int = FILTER_BITS[0]) -> np.ndarray:
+    """A table of 2 ** ``bits`` bits with one for every key; other keys may share it. Keys
+    are 64-bit integers whose top bits are well mixed."""
+    slot = F.shiftrightunsigned(F.col(keys.columns[0]), 64 - bits) + 1
     rows = keys.groupBy(F.bitmap_bucket_number(slot).alias("bucket")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")).collect()
-    table = np.zeros((1 << FILTER_BITS) // 8, np.uint8)
-    for bucket, bits in rows:
-        table[4096 * (bucket - 1):4096 * bucket] = np.frombuffer(bytes(bits), np.uint8)
+    table = np.zeros((1 << bits) // 8, np.uint8)
+    for bucket, found in rows:
+        table[4096 * (bucket - 1):4096 * bucket] = np.frombuffer(bytes(found), np.uint8)
     return table
 
 
 def in_filter(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    slot = (keys.view(np.uint64) >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
+    slot = (keys.view(np.uint64) >> np.uint64(65 - (len(table) * 8).bit_length())).astype(np.int64)
     return (table[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1 == 1
 
 
 def _whole_sets(docs: DataFrame, n: int, wanted: np.ndarray) -> DataFrame:
-    """(set_id, grams) once for every set that ``wanted`` has; 32 bits of each n-gram."""
+    """(set_id, grams) for every text whose set ``wanted`` has; 32 bits of each n-gram."""
     def run(batches):
         for batch in batches:
             for part in slices(batch, "text", SLICE):
@@ -169,8 +208,7 @@ def _whole_sets(docs: DataFrame, n: int, wanted: np.ndarray) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(ids[keep]), pa.array(
                     [short[starts[k]:starts[k + 1]].tobytes() for k in keep.tolist()], pa.binary())], names=["set_id", "grams"])
 
-    return docs.select("text").mapInArrow(run, "set_id long, grams binary").groupBy("set_id").agg(
-        F.any_value("grams").alias("grams"))
+    return docs.select("text").mapInArrow(run, "set_id long, grams binary")
 
 
 def alike(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
@@ -201,8 +239,9 @@ def _pairs(rows: DataFrame) -> DataFrame:
 
 
 def _verify(spark: SparkSession, pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs that link. A few pairs are sent to the sets; many meet them by a shuffle."""
-    few = broadcast_if_small(pairs)
+    """The pairs that link. Only sets that a pair names are shuffled, each once."""
+    named = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+    sets = sets.join(broadcast_if_small(named), "set_id", "left_semi").groupBy("set_id").agg(F.any_value("grams").alias("grams"))
 
     def run(batches):
         for batch in batches:
@@ -210,7 +249,7 @@ def _verify(spark: SparkSession, pairs: DataFrame, sets: DataFrame, percent: int
             good = [alike(np.frombuffer(x, np.uint32), np.frombuffer(y, np.uint32), percent) for x, y in zip(a, b)]
             yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
 
-    one = sets.join(few, F.col("set_id") == F.col("a")).select("a", "b", F.col("grams").alias("_a"))
+    one = sets.join(broadcast_if_small(pairs), F.col("set_id") == F.col("a")).select("a", "b", F.col("grams").alias("_a"))
     both = one.join(sets, F.col("b") == F.col("set_id")).select("a", "b", "_a", F.col("grams").alias("_b"))
     return materialize(spark, both.mapInArrow(run, "a long, b long"), "ngram_links")
 
@@ -226,27 +265,26 @@ def similar_documents(spark: SparkSession, docs: DataFrame, n: int = 5, percent:
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     summary = materialize(spark, summarize(rows, n), "ngram_summary")
     classes = frequency_classes(summary.where("block IS NOT NULL").select("block", "counts"))
-    prefixes = materialize(spark, _prefix_rows(rows, n, percent, classes), "ngram_prefixes")
-    met = prefixes.groupBy("gram").agg(F.min("set_id").alias("_low"), F.max("set_id").alias("_high")).where("_low < _high")
-    shared = hashed_filter(met.select("gram"))
-
-    def pick(batches):
-        for batch in batches:
-            yield batch.filter(pa.array(in_filter(shared, batch.column("gram").to_numpy())))
-
+    prefixes = materialize(spark, _prefixes(rows, n, percent, classes), "ngram_prefixes")
+    met = prefixes.select("set_id", F.explode("grams").alias("gram")).groupBy("gram").agg(
+        F.min("set_id").alias("_low"), F.max("set_id").alias("_high")).where("_low < _high")
+    # The filter grows with the n-grams, so that few are picked by chance.
+    total = summary.agg(F.sum("n_grams")).first()[0] or 0
+    bits = min(max(int(total).bit_length() - 3, FILTER_BITS[0]), FILTER_BITS[1])
+    picked = materialize(spark, _met_prefixes(prefixes, percent, hashed_filter(met.select("gram"), bits)), "ngram_picked")
     # What shares a bit of the filter by chance goes here, before any set is read for it,
-    # and so do n-grams that only two sets share, too unlike in size or place to link there.
-    picked = materialize(spark, prefixes.mapInArrow(pick, prefixes.schema).distinct(), "ngram_picked")
-    size, rest = F.col("size"), F.col("size") - F.col("place")
-    met = picked.groupBy("gram").agg(F.count("size").alias("_n"), F.sum(size).alias("_sum"), F.min(size).alias("_least"),
-                                     F.min(rest).alias("_rest")).where("_n > 1").where(
-        (F.col("_n") > 2) | (F.col("_least") * 100 >= (F.col("_sum") - F.col("_least")) * percent)
-        & (F.col("_rest") * (100 + percent) >= F.col("_sum") * percent))
+    # and so do n-grams that only two sets share, too unlike in size to link.
+    size = F.col("size")
+    met = picked.groupBy("gram").agg(F.count("size").alias("_n"), F.sum(size).alias("_sum"), F.min(size).alias("_least")).where(
+        "_n > 1").where((F.col("_n") > 2) | (F.col("_least") * 100 >= (F.col("_sum") - F.col("_least")) * percent))
     candidates = picked.join(met, "gram", "left_semi")
+    # One shared n-gram is enough to make a pair, so the longer prefix has done its work.
+    short = F.col("place") * 100 <= size * (100 - percent)
     # An original shares its whole prefix with its edited copies; a copy has n-grams of its own.
-    own = candidates.groupBy("set_id").agg((F.count("gram") * 16 / F.first(
-        F.col("size") - F.ceil(F.col("size") * percent / 100) + 1)).cast("int").alias("central"))
-    candidates = materialize(spark, candidates.join(own, "set_id"), "ngram_candidates")
+    own = candidates.groupBy("set_id").agg(F.count("gram").alias("_n"), F.first("least").alias("_least"), (
+        F.count_if(short) * 16 / (F.floor(F.first(size) * (100 - percent) / 100) + 1)).cast("int").alias("central")).where(
+        "_n >= _least").select("set_id", "central")
+    candidates = materialize(spark, candidates.where(short).drop("least").join(own, "set_id"), "ngram_candidates")
     sets = materialize(spark, _whole_sets(rows, n, hashed_filter(candidates.select("set_id"))), "ngram_sets")
     labelled, links, checked, found = candidates.withColumn("component", F.col("set_id")), None, None, None
     for turn in range(HUB_PASSES + 1):
