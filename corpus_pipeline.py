@@ -26,7 +26,7 @@ from tidemark.sinks.tables import materialize
 from tidemark.sources.tables import read_table
 
 
-BATCH_BYTES = 6 << 20  # of rows that are handed to Python at once
+BATCH_BYTES = 2 << 20  # of rows that are handed to Python at once
 _BATCH_KEY = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]

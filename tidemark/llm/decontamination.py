@@ -35,7 +35,8 @@ RANK = 256  # latent dimensions, and the most item passages searched at a time
 COMMON = 0.05  # a word in more than this share of documents has no weight, but for an item's rarest
 LEAST = 0.1  # weight of an item's rarest words, even if every document has them
 TOGETHER = 64  # passages multiplied at once, as one small dense matrix
-WORK_BYTES = 1 << 20  # of encoded documents that are worked on at once, however long each is
+WORK_BYTES = 1 << 18  # of encoded documents that are worked on at once
+SUMMED = 1024  # steps whose words' vectors are gathered at once, however long a document is
 RUN = 5  # words in a row that make a candidate
 COSINE = 0.4
 COVERED = 0.6  # of an item's words, in order
@@ -139,7 +140,11 @@ def passages(codes: np.ndarray, starts: np.ndarray, weight: np.ndarray, vectors:
     row = np.searchsorted(starts, at, "right") - 1
     step = (at - starts[row]) // STEP
     first = np.flatnonzero(np.append(True, (row[1:] != row[:-1]) | (step[1:] != step[:-1])))
-    total = np.add.reduceat(vectors[codes[at]], first, axis=0)
+    total, ends = np.empty((len(first), vectors.shape[1]), vectors.dtype), np.append(first[1:], len(at))
+    for i in range(0, len(first), SUMMED):
+        some = first[i:i + SUMMED]
+        words = codes[at[some[0]:ends[i + len(some) - 1]]]
+        np.add.reduceat(vectors[words], some - some[0], axis=0, out=total[i:i + SUMMED])
     row, step = row[first], step[first]
     whole = total.copy()
     for j in range(1, STEPS):
@@ -152,9 +157,9 @@ def document_frequencies(encoded: DataFrame, size: int) -> np.ndarray:
     """By word number below ``size``: how many documents have the word."""
     def count(batches):
         seen, rows = np.zeros(size), max(1, (1 << 24) // size)
-        for batch in batches:
-            for i in range(0, batch.num_rows, rows):
-                codes, starts = _read(batch.slice(i, rows))
+        for part in (part for batch in batches for part in slices(batch, "codes", WORK_BYTES)):
+            for i in range(0, part.num_rows, rows):
+                codes, starts = _read(part.slice(i, rows))
                 has = np.zeros((len(starts) - 1) * size, bool)
                 has[row_of(starts) * size + codes] = True
                 seen += has.reshape(-1, size).sum(0)
