@@ -25,6 +25,7 @@ _WHITE = r"[\s\v\x{85}\p{Z}\x{1c}-\x{1f}]"
 _PLAIN = (r"^ ?[!-~\x{A1}-\x{52F}\x{2010}-\x{2027}\x{2030}-\x{205E}\x{3001}-\x{3003}\x{3041}-\x{3096}\x{30A1}-\x{30FA}"
           r"\x{4E00}-\x{9FA5}\x{AC00}-\x{D7A3}\x{FF01}-\x{FF5E}]+$")
 _WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\n"
+_WORD = r"^ ?\p{L}+$"
 _GROUP = 20_000  # words encoded in one call
 
 
@@ -57,13 +58,20 @@ def byte_letters() -> dict[int, str]:
 
 @lru_cache(maxsize=2)
 def _word_encoder(spec: str):
-    """The same vocabulary for words that are already cut and written in byte letters."""
+    """The same vocabulary for words that are already cut and written in byte letters, and
+    the number of bytes of each id."""
     from tokenizers import Tokenizer, pre_tokenizers
 
     tokenizer = Tokenizer.from_str(spec)
-    tokenizer.pre_tokenizer = pre_tokenizers.Split(byte_letters()[10], "isolated")
+    letters = byte_letters()
+    # Where every byte has an entry, the bytes of the ids tell words apart, and line breaks can go.
+    whole = all(tokenizer.token_to_id(letter) is not None for letter in letters.values())
+    tokenizer.pre_tokenizer = pre_tokenizers.Split(letters[10], "removed" if whole else "isolated")
     tokenizer.encode_special_tokens = True
-    return tokenizer
+    sizes = np.zeros(tokenizer.get_vocab_size(), np.int64)
+    for token, i in tokenizer.get_vocab().items():
+        sizes[i] = len(token)
+    return tokenizer, sizes if whole else None
 
 
 def _ragged(values: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -89,12 +97,17 @@ def _lines(pieces: pa.Array) -> str:
 
 def _encode_words(spec: str, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Ids of ``words`` end to end, and the number of ids of each."""
-    tokenizer, letters = _word_encoder(spec), byte_letters()
+    (tokenizer, sizes), letters = _word_encoder(spec), byte_letters()
     line_break = tokenizer.token_to_id(letters[10])
     ids, counts = [np.empty(0, np.uint32)], [np.empty(0, np.int64)]
     for i in range(0, len(words), _GROUP):
         text = _lines(words[i:i + _GROUP]).encode().decode("latin-1").translate(letters)
         coded = np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+        if sizes is not None:
+            ends = np.cumsum(pc.binary_length(words[i:i + _GROUP]).to_numpy())
+            counts.append(np.diff(np.searchsorted(np.cumsum(sizes[coded]), ends) + 1, prepend=0))
+            ids.append(coded)
+            continue
         between = np.flatnonzero(coded == line_break)
         counts.append(np.diff(np.concatenate([[-1], between, [len(coded)]])) - 1)
         ids.append(np.delete(coded, between))
@@ -107,16 +120,20 @@ def _encode_plain(spec: str, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
     if not len(pieces):
         return np.empty(0, np.uint32), np.empty(0, np.int64)
-    coded = pa.array(regex.findall(_WORDS, _lines(pieces)), pa.large_string()).dictionary_encode()
+    # Most pieces are one word of letters; only the others are cut.
+    alone = pc.match_substring_regex(pieces, _WORD).to_numpy(zero_copy_only=False)
+    single, several = np.flatnonzero(alone), np.flatnonzero(~alone)
+    cut = pa.array(regex.findall(_WORDS, _lines(pieces.take(pa.array(several)))), pa.large_string())
+    coded = pa.concat_arrays([pieces.take(pa.array(single)), cut]).dictionary_encode()
     codes, words = coded.indices.to_numpy(), coded.dictionary
-    between = pc.index(words, pa.scalar("\n", words.type)).as_py()
-    real = codes != between
-    piece = np.cumsum(~real)[real]
+    real = codes != pc.index(words, pa.scalar("\n", words.type)).as_py()
+    own = real[len(single):]
+    piece = np.concatenate([single, several[np.cumsum(~own)[own]]])
+    codes = codes[real][np.argsort(piece, kind="stable")]
     # The separator has a place among the words, but no piece refers to it.
     ids, counts = _encode_words(spec, pc.if_else(pc.equal(words, "\n"), "a", words))
-    codes = codes[real]
     return (take_ragged(ids, (np.cumsum(counts) - counts)[codes], counts[codes]),
-            np.bincount(piece, counts[codes], len(pieces)).astype(np.int64))
+            np.bincount(np.sort(piece, kind="stable"), counts[codes], len(pieces)).astype(np.int64))
 
 
 def encode_pieces(pieces: pa.Array, spec: str) -> tuple[np.ndarray, np.ndarray]:
@@ -134,19 +151,23 @@ def encode_pieces(pieces: pa.Array, spec: str) -> tuple[np.ndarray, np.ndarray]:
 
 
 class _Known:
-    """Short pieces that this worker has encoded before. At ``LIMIT`` of them, of
-    ``LONGEST`` bytes at most, the arrays take some 40 MB."""
+    """Short pieces that this worker has encoded before. They are found by their hashes, kept in
+    order, as Arrow's look-up would hash them all again for every batch. At ``LIMIT`` of
+    them, of ``LONGEST`` bytes at most, the arrays take some 50 MB."""
 
     LIMIT, LONGEST = 500_000, 40
 
     def __init__(self) -> None:
-        self.pieces = pa.array([], pa.large_string())
-        self.ids, self.counts = np.empty(0, np.uint32), np.empty(0, np.int64)
+        self.pieces = pa.array([""], pa.large_string())  # without ids
+        self.ids, self.counts = np.empty(0, np.uint32), np.zeros(1, np.int64)
+        self.hashes, self.order = np.array([hash("")]), np.zeros(1, np.int64)
 
     def encode(self, pieces: pa.Array, spec: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """An array of ids, and where in it each of the distinct ``pieces`` starts and how
         many ids it has."""
-        place = pc.fill_null(pc.index_in(pieces, value_set=self.pieces), -1).to_numpy().astype(np.int64)
+        hashes = np.fromiter(map(hash, pieces.to_numpy(zero_copy_only=False)), np.int64, len(pieces))
+        place = self.order[np.searchsorted(self.hashes, hashes).clip(max=len(self.hashes) - 1)]
+        place[~pc.equal(pieces, self.pieces.take(pa.array(place))).to_numpy(zero_copy_only=False)] = -1
         new = np.flatnonzero(place < 0)
         fresh = pieces.take(pa.array(new))
         ids, counts = encode_pieces(fresh, spec)
@@ -158,6 +179,10 @@ class _Known:
             short = np.flatnonzero(pc.binary_length(fresh).to_numpy() <= self.LONGEST)[:room]
             own = len(self.counts) + short
             self.pieces = pa.concat_arrays([self.pieces, fresh.take(pa.array(short))])
+            every = np.append(self.hashes, hashes[new[short]])
+            order = np.append(self.order, len(self.counts) + np.arange(len(short)))
+            by_hash = np.argsort(every, kind="stable")
+            self.hashes, self.order = every[by_hash], order[by_hash]
             self.ids = np.concatenate([self.ids, take_ragged(all_ids, starts[own], all_counts[own])])
             self.counts = np.concatenate([self.counts, all_counts[own]])
         return all_ids, starts[place], all_counts[place]

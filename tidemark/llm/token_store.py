@@ -43,7 +43,10 @@ def _frequent_pairs(symbols: np.ndarray, limit: int, min_count: int) -> tuple[np
     kind = np.uint32 if symbols.dtype == np.uint16 else np.uint64
     code = (left.astype(kind) << kind(8 * symbols.itemsize)) | right
     slot = (code * kind(0x9E3779B97F4A7C15 >> (64 - 8 * code.itemsize) | 1)) >> kind(8 * code.itemsize - _SLOT_BITS)
-    slot[(left == END_ID) | (right == END_ID)] = 0
+    ends = np.flatnonzero(symbols == END_ID)
+    slot = slot.astype(np.intp)  # converted once, for all that it indexes
+    slot[ends[ends < len(slot)]] = 0
+    slot[ends[ends > 0] - 1] = 0
     count = np.bincount(slot, minlength=1 << _SLOT_BITS)
     count[0] = 0
     best = np.flatnonzero(count >= min_count)
@@ -51,9 +54,9 @@ def _frequent_pairs(symbols: np.ndarray, limit: int, min_count: int) -> tuple[np
         best = best[np.argpartition(count[best], len(best) - limit)[len(best) - limit:]]
     index = np.full(1 << _SLOT_BITS, -1, np.int32)
     index[best] = np.arange(len(best))
-    pair = index[slot]
+    pair = index.take(slot)
     at = np.flatnonzero(pair >= 0)
-    pair, code = pair[at], code[at]
+    pair, code = pair[at].astype(np.intp), code[at]
     pairs = np.zeros(len(best), kind)
     pairs[pair[::-1]] = code[::-1]
     own = code == pairs[pair]
