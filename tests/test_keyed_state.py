@@ -114,3 +114,45 @@ def test_many_short_lived_keys_share_their_state():
     assert sorted((r["order_id"], r["status"]) for r in out) == sorted((f"o{i}", "timeout" if i % 2 else "matched") for i in range(n))
     assert all(state.value is None for state in lists.values()) and not handle.timers
     assert sum(state.calls for state in lists.values()) <= 2 + 4 * wakes and wakes <= 6
+
+
+class CountedMap:
+    def __init__(self):
+        self.value, self.calls = {}, 0
+
+    def getValue(self, key):
+        self.calls += 1
+        return self.value.get(key)
+
+    def updateValue(self, key, value):
+        self.calls += 1
+        self.value[key] = value
+
+    def removeKey(self, key):
+        self.calls += 1
+        del self.value[key]
+
+
+def test_users_that_are_remembered_cost_nothing_until_they_come_again():
+    n, handle, waiting, users = 1000, Handle(), Counted(), CountedMap()
+    handle.getListState = lambda name, schema: waiting
+    handle.getMapState = lambda name, key, schema: users
+    processor = keyed.TimelessGroupProcessor(keyed.FailedLogins, "t bigint, seq bigint, own_key bigint, outcome string",
+                                             keyed.FAILED_LOGINS.output_schema, 1000)
+    processor.init(handle)
+
+    def drain(rows, now):
+        frame = pd.DataFrame(rows, columns=["t", "seq", "own_key", "outcome"])
+        assert list(processor.handleInputRows((1,), iter([frame]), At(0))) == []
+        found = []
+        while due := [t for t in handle.timers if t <= now]:
+            handle.timers.remove(min(due))
+            found += [r for pdf in processor.handleExpiredTimer((1,), At(now), None) for r in pdf.to_dict("records")]
+        return [(r["user_id"], r["first_seq"]) for r in found]
+
+    # Attempts made up here: everyone fails twice.
+    assert drain([(i * 1000, i, i % n, "fail") for i in range(2 * n)], 10_000) == []
+    assert len(users.value) == n and waiting.calls <= 5 and users.calls <= 2 * n
+    before = waiting.calls + users.calls
+    assert drain([(20_000_000, 2 * n, 7, "fail"), (21_000_000, 2 * n + 1, 8, "success")], 30_000) == [(7, 7)]
+    assert waiting.calls + users.calls - before <= 7 and len(users.value) == n - 1

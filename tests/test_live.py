@@ -2,6 +2,7 @@
 restarts or replays neither lose nor repeat rows."""
 
 import os
+import random
 import tempfile
 
 import pytest
@@ -304,6 +305,19 @@ def test_a_key_remembers_across_a_pause(spark):
         assert right(spark.read.parquet(paths.output()).collect()), job.machine
 
 
+def test_odd_login_attempts(spark):
+    """Attempts made up here, each logged twice: without a user, of users with large ids, with odd outcomes."""
+    draw, roots = random.Random(3), [tempfile.mkdtemp(prefix="logins-") for _ in range(2)]
+    users, outcomes = [None, *range(5), *range(1 << 60, (1 << 60) + 5)], ["fail"] * 6 + [None, "FAIL", "", "success"]
+    rows = spark.createDataFrame([(i, draw.choice(users), draw.choice(outcomes), 600 * draw.randrange(300)) for i in range(600)],
+                                 "seq long, user_id long, outcome string, s long").selectExpr(
+        "seq", "user_id", "outcome", "timestamp_seconds(1735689600 + s) AS ts")
+    for root, own in zip(roots, (rows, rows.unionByName(rows))):
+        own.coalesce(1).write.parquet(f"{root}/login_events.parquet")
+    want = rows_of_spark(logins.login_failure_detection(spark, roots[0]))
+    assert len(want) > 20 and rows_of_spark(live.login_failure_stream(spark, roots[1])) == want
+
+
 def test_hot_items_are_published_once(spark, data_root):
     """A run that ends between messages leaves open windows; later runs publish each window once."""
     log = spark.read.parquet(f"{data_root}/odd/feed_messages.parquet").where("topic = 'user-behavior'")

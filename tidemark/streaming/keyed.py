login_failure_stream: let users share state in groups

Symptom: the job used 7,760 task seconds per input GB, 5,596 of them CPU time in Python, over 208,555 attempts of 16,323 users.
Evidence: every user had its own list of waiting attempts and one timer for each 90 minutes with an attempt, about 62,500 timers, and each timer cost several calls between Python and the state store.
Fix: attempts wait in 1,024 groups, as those of orders do. What is remembered of a user is read and written only when attempts of that user are drained. Attempts without a user no longer spoil the ids of users beside them. Jobs already started need a new checkpoint.
Effect: at 1 GB of input CPU 1769 -> 665 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 26 -> 7 s, peak JVM execution memory of a task 38 -> 42 MB; at 6 GB of input CPU 8221 -> 1225 s, shuffle 0.28 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 80 -> 10 s, peak JVM execution memory of a task 42 -> 50 MB; with hot keys, at 1 GB of input CPU 1932 -> 713 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 101 -> 9 s, peak JVM execution memory of a task 50 -> 50 MB.

@@ -16,6 +16,8 @@ previous reading or an all-time sum outlives any pause.
 Keys that are soon forgotten, such as orders, are many and have few rows each. They share state:
 ``GROUPS`` groups of keys each keep the rows of a batch as one entry of arrays, with one timer at
 a time, so what calls to the state cost depends on the groups and not on the keys or rows.
+Users are many too, but some are remembered for good. Their rows wait in such groups, and what is
+remembered of a user is read and written only when rows of that user are drained.
 
 The machines follow the same rules as the batch operators, so once the whole
 input is read and the watermark has passed every deadline the stream's output
@@ -34,6 +36,7 @@ from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 WAKES = 8
 GROUPS = 1024  # of keys that share state; a started job can't change it
+KEYLESS = -1  # the group of the rows whose key is missing
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 
@@ -41,10 +44,11 @@ _PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 class Machine:
     """One key's state machine: rows arrive in (ts, seq) order, times in micros.
     ``schema`` has the columns of what ``dump`` gives and ``load`` takes. ``forgets`` says
-    that no key remembers anything past its deadlines."""
+    that no key remembers anything past its deadlines, ``timeless`` that there are none."""
 
     schema = ""
     forgets = False
+    timeless = False
 
     def __init__(self, key, state: dict | None):
         self.key = key
@@ -188,6 +192,7 @@ class FailedLogins(Machine):
     """Three adjacent failed attempts (overlapping matches). What is kept are the last two
     failures, if no other attempt came after them."""
 
+    timeless = True
     schema = "first bigint, first_seq bigint, second bigint, second_seq bigint"
 
     def load(self, state):
@@ -359,9 +364,23 @@ class GroupProcessor(KeyedProcessor):
         self.handle = handle
         arrays = (part.split(maxsplit=1) for part in self.fields.split(","))
         self.waiting = handle.getListState("waiting", ", ".join(f"{name} array<{kind}>" for name, kind in arrays))
-        key = next(part for part in self.fields.split(",") if part.split()[0] == "own_key")
-        self.machines = f"{key}, {self.machine.schema}, done_t bigint, done_seq bigint"
-        self.state = handle.getListState("machines", self.machines)
+        self.key = next(part for part in self.fields.split(",") if part.split()[0] == "own_key")
+        self.machines = f"{self.machine.schema}, done_t bigint, done_seq bigint"
+        self._open(handle)
+
+    def _open(self, handle: StatefulProcessorHandle) -> None:
+        self.state = handle.getListState("machines", f"{self.key}, {self.machines}")
+
+    def _saved(self, ready: dict) -> dict:
+        """The state of the keys that have rows ``ready`` or may have a deadline."""
+        return {own: state for own, *state in self.state.get()}
+
+    def _save(self, kept: dict, saved: dict) -> None:
+        """Replace what ``_saved`` gave by ``kept``."""
+        if kept:
+            self.state.put([(own, *state) for own, state in kept.items()])
+        elif saved:
+            self.state.clear()
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
         first = []
@@ -376,39 +395,54 @@ class GroupProcessor(KeyedProcessor):
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
         until = timerValues.getCurrentWatermarkInMs() * 1000
         names, fields = _names(self.machines), _names(self.fields)
-        saved = {row[0]: dict(zip(names, row)) for row in self.state.get()}
-        rows, ready = [r for batch in self.waiting.get() for r in zip(*batch)], {k: [] for k in saved}
+        rows, ready = [r for batch in self.waiting.get() for r in zip(*batch)], {}
         rest = [r for r in rows if r[0] >= until]
+        own = fields.index("own_key")
         for r in rows:
             if r[0] < until:
-                row = dict(zip(fields, r))
-                ready.setdefault(row["own_key"], []).append(row)
-        waits = {dict(zip(fields, r))["own_key"] for r in rest}
-        out, kept, due = [], [], [r[0] // 1000 // self.tick_ms * self.tick_ms * 1000 for r in rest]
-        for k, own in ready.items():
-            state = saved.get(k, {})
-            machine = self.machine(k, state)
-            new, done = _drain(machine, own, (state.get("done_t"), state.get("done_seq")), until)
+                ready.setdefault(r[own], []).append(r)
+        waits = {r[own] for r in rest}
+        saved = self._saved(ready)
+        out, kept, due = [], {}, [r[0] // 1000 // self.tick_ms * self.tick_ms * 1000 for r in rest]
+        for k in saved | ready:
+            state = dict(zip(names, saved.get(k, ())))
+            machine = self.machine(None if key[0] == KEYLESS else k, state)
+            new, done = _drain(machine, [dict(zip(fields, r)) for r in ready.get(k, [])], (state.get("done_t"), state.get("done_seq")), until)
             out += new
             if machine.deadline() is not None:
                 due.append(machine.deadline())
             if k in waits or machine.remembers():
                 left = machine.dump()
-                kept.append((k, *(left.get(c) for c in _names(self.machine.schema)), *done))
+                kept[k] = (*(left.get(c) for c in _names(self.machine.schema)), *done)
         if rest and len(rest) < len(rows):
             self.waiting.put([tuple(map(list, zip(*rest)))])
         elif rows and not rest:
             self.waiting.clear()
-        if kept:
-            self.state.put(kept)
-        elif saved:
-            self.state.clear()
+        self._save(kept, saved)
         if due:
             self._wake(min(due))
         if out:
             yield pd.DataFrame(out, columns=self.columns, dtype=object)
 
 
+class TimelessGroupProcessor(GroupProcessor):
+    """A group whose keys have no deadlines and may be remembered for good. Keys without rows to
+    drain are left alone, however many there are."""
+
+    def _open(self, handle: StatefulProcessorHandle) -> None:
+        self.state = handle.getMapState("machines", self.key, self.machines)
+
+    def _saved(self, ready: dict) -> dict:
+        found = ((own, self.state.getValue((own,))) for own in ready)
+        return {own: state for own, state in found if state is not None}
+
+    def _save(self, kept: dict, saved: dict) -> None:
+        for own, state in kept.items():
+            self.state.updateValue((own,), state)
+        for own in saved.keys() - kept.keys():
+            self.state.removeKey((own,))
+
+
 @dataclass(frozen=True)
 class KeyedJob:
     machine: type[Machine]
@@ -428,12 +462,16 @@ class KeyedJob:
         spark.conf.set(_PROVIDER, ROCKSDB)
         rows = (stream.where(self.where) if self.where else stream).where("ts IS NOT NULL").withWatermark("ts", delay).select(
             F.col(self.key).alias("own_key"), "ts", F.unix_micros("ts").alias("t"), "seq", *[F.col(c).alias(f) for f, c in self.fields.items()])
-        shared = ["own_key"] if self.machine.forgets else []
+        processor = GroupProcessor if self.machine.forgets else TimelessGroupProcessor if self.machine.timeless else KeyedProcessor
+        shared = ["own_key"] if issubclass(processor, GroupProcessor) else []
         fields = ", ".join(f"{c} {rows.schema[c].dataType.simpleString()}" for c in ("t", "seq", *shared, *self.fields))
         tick_ms = max(1, int(spark.sql(f"SELECT unix_millis(timestamp_millis(0) + INTERVAL {delay})").first()[0]) // WAKES)
         if shared:
-            rows = rows.withColumn("_group", F.pmod(F.xxhash64("own_key"), F.lit(GROUPS)))
-        processor = GroupProcessor if shared else KeyedProcessor
+            # A missing key would turn all whole numbers beside it into floats on the way to Python.
+            none = F.col("own_key").isNull()
+            rows = rows.withColumns({
+                "_group": F.when(none, KEYLESS).otherwise(F.pmod(F.xxhash64("own_key"), F.lit(GROUPS))),
+                "own_key": F.when(none, F.lit(0).cast(rows.schema["own_key"].dataType)).otherwise(F.col("own_key"))})
         return rows.groupBy("_group" if shared else "own_key").transformWithStateInPandas(
             processor(self.machine, fields, self.output_schema, tick_ms), self.output_schema, "append", "EventTime")
 
