@@ -329,3 +329,18 @@ def test_hot_items_are_published_once(spark, data_root):
         final = spark.read.parquet(paths.output("windows"))
         assert final.count() == final.select("window_start", "rank").distinct().count()
     assert_same(ordered.hot_items_topic(spark, stream_table(spark, source), paths), duck(f"{data_root}/odd"), live.HOT_ITEMS_STREAM_SQL)
+
+
+def test_hot_items_parse_their_messages_once(spark, monkeypatch):
+    """The steps that read the views several times get them parsed. The messages are made up here."""
+    given, scan = [], ordered.prefix_aggregate
+    monkeypatch.setattr(ordered, "prefix_aggregate", lambda df, *args, **kwargs: given.append(df) or scan(df, *args, **kwargs))
+    source, paths = tempfile.mkdtemp(prefix="hot-"), StreamPaths(tempfile.mkdtemp(prefix="hot-"))
+    values = ["1,10,5,pv,1735689600", "2,10,5,pv,1735689660", "2,11,5,buy,1735689661", "3,10,5,pv,soon", None]
+    spark.createDataFrame([("user-behavior", 0, i, i, v) for i, v in enumerate(values)],
+                          "topic string, kpartition int, koffset long, s long, value string").selectExpr(
+        "topic", "kpartition", "koffset", "timestamp_seconds(s) AS ktimestamp", "value").write.mode("append").parquet(source)
+    got = ordered.hot_items_topic(spark, stream_table(spark, source), paths).collect()
+    assert len(got) == 12 and {(r["rank"], r["item_id"], r["views"]) for r in got} == {(1, "10", 2)}
+    assert spark.read.parquet(paths.output("quarantine")).count() == 2
+    assert given and not any("value" in df._jdf.queryExecution().optimizedPlan().toString() for df in given)

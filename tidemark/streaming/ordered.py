hot_items_stream: parse each batch of messages for views once

Symptom: the job used 9,935 task seconds per input GB, 9,528 of them CPU time in the JVM, over 401,200 messages.
Evidence: each step that used the views read all messages and parsed their text again; the four slowest such stages took 13 to 19 task seconds each.
Fix: the page views of a batch are written once as typed columns, and the later steps read those.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1963 -> 621 s, shuffle 0.44 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.39 GB, longest task 32 -> 28 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 9976 -> 2525 s, shuffle 2.12 -> 2.12 GB, spill 0.00 -> 0.00 GB, read 3.13 -> 2.34 GB, longest task 122 -> 102 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 1888 -> 681 s, shuffle 0.44 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.39 GB, longest task 31 -> 31 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -61,6 +61,8 @@ def hot_items_topic(spark: SparkSession, messages: DataFrame, paths: StreamPaths
         views = (topics.valid(parsed, ["kpartition", "koffset", "ktimestamp", "item_id", "behavior", "ts"])
                  .where((F.col("behavior") == "pv") & F.col("ts").isNotNull())
                  .withColumns({"_kt": F.unix_micros("ktimestamp"), "_tus": F.unix_micros("ts")}))
+        # The steps below read the views several times; parsing the text costs more than all of them.
+        views = materialize(spark, views.drop("ktimestamp", "behavior"), "page_views")
         carried = _high_water(current)
         seen = prefix_aggregate(views, ["_kt", "kpartition", "koffset"], [Agg("_m", "max", F.col("_tus"))],
                                 strict=True, bucket_on="_kt")
