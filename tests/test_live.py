@@ -316,6 +316,8 @@ def test_odd_login_attempts(spark):
         own.coalesce(1).write.parquet(f"{root}/login_events.parquet")
     want = rows_of_spark(logins.login_failure_detection(spark, roots[0]))
     assert len(want) > 20 and rows_of_spark(live.login_failure_stream(spark, roots[1])) == want
+    want = rows_of_spark(logins.login_failure_runs(spark, roots[0]))
+    assert rows_of_spark(live.login_failure_runs_stream(spark, roots[1])) == want
 
 
 def test_hot_items_are_published_once(spark, data_root):
